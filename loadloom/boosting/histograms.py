@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from loadloom.boosting.settings import BASE_SCORE
 
-# Cells of recently used nodes are remembered, up to this many times the size of the block.
+# Successive trees often share nodes, so a block remembers their cells, up to this many times its size.
 _REMEMBERED = 12
 
 
@@ -84,22 +84,20 @@ class Block:
     def forget(self) -> None:
         """Drop everything that can be worked out again."""
         self._members: dict[Path, np.ndarray] = {}
-        self._remembered = 0
         self._errors = self._gradients = None
 
     def add(self, leaves: Sequence[tuple[Path, float]]) -> None:
         """Raise the prediction of each leaf's cells by its value."""
         for path, value in leaves:
             np.subtract.at(self.residuals, self._cells_at(path), value)
+        if leaves:
             self._errors = self._gradients = None
+            if sum(map(len, self._members.values())) > _REMEMBERED * len(self.counts):
+                self._members.clear()
 
     def measure(self, request: Request) -> Totals:
         """This block's share of the answer to a request."""
-        if self._remembered > _REMEMBERED * len(self.counts) and request.leaves:
-            self.add(request.leaves)
-            self.forget()
-        else:
-            self.add(request.leaves)
+        self.add(request.leaves)
         if self._errors is None:
             self._errors = self.spread + self._by_side(self.counts * self.residuals**2)
         return Totals(self._histograms(request.paths, request.quantum), *self._errors)
@@ -108,16 +106,17 @@ class Block:
         return np.array([values[: self.first_test].sum(), values[self.first_test :].sum()])
 
     def _cells_at(self, path: Path) -> np.ndarray:
-        if not path:
-            return np.arange(len(self.counts))
+        if not self._members:
+            self._members[()] = np.arange(len(self.counts))
         if path not in self._members:
             parent, (question, _) = path[:-1], path[-1]
             cells = self._cells_at(parent)
             bins = self.binned[question.feature].take(cells)
-            left = (bins <= question.last_bin) & ((bins > 0) | question.missing_left)
+            left = bins <= question.last_bin
+            if not question.missing_left:
+                left &= bins > 0
             self._members[(*parent, (question, True))] = cells.compress(left)
             self._members[(*parent, (question, False))] = cells.compress(~left)
-            self._remembered += len(cells)
         return self._members[path]
 
     def _histograms(self, paths: Sequence[Path], quantum: float) -> np.ndarray:
@@ -126,7 +125,8 @@ class Block:
             return histograms
         if self._gradients is None:
             counts, residuals = self.counts[: self.first_test], self.residuals[: self.first_test]
-            self._gradients = np.rint(counts * residuals / quantum) * quantum + counts * 1j
+            self._gradients = np.empty(self.first_test, complex)
+            self._gradients.real, self._gradients.imag = np.rint(counts * residuals / quantum) * quantum, counts
 
         if paths[0] == ():
             gradients, slots = self._gradients, self.binned[:, : self.first_test]

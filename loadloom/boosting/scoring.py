@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadloom.boosting.settings import BASE_SCORE
-from loadloom.limits import GROUP_ROWS, tasks_for
-from loadloom.operators.skew import join_summary
+from loadloom.limits import GROUP_ROWS
+from loadloom.operators.skew import cogroup_widely, join_summary
 from loadloom.sources.scratch import checkpoint
 
 
@@ -52,13 +52,11 @@ def _shards_with_trees(
     """Co-group ``columns`` of the rows with their model. Rows are dealt out by a hash of all their columns."""
     spark, shard_keys = rows.sparkSession, [*keys, "_shard"]
     sizes = checkpoint(rows.groupBy(*keys).agg(F.ceil(F.count("*") / GROUP_ROWS.of(spark)).alias("_shards")))
-    tasks = tasks_for(spark, sizes.agg(F.sum("_shards")).first()[0] or 1)
     dealt = join_summary(rows, sizes, keys).select(
         *columns, F.pmod(F.xxhash64(*rows.columns), F.col("_shards")).alias("_shard")
     )
-    copies = trees.join(sizes.select(*keys, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard")), list(keys))
-    dealt, copies = (side.repartition(tasks, *shard_keys).groupBy(*shard_keys) for side in (dealt, copies))
-    return dealt.cogroup(copies)
+    shards = sizes.select(*keys, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard"))
+    return cogroup_widely(dealt, trees.join(shards, list(keys)), shard_keys, shards.count())
 
 
 def predict(rows: DataFrame, trees: DataFrame, keys: Sequence[str], name: str = "prediction") -> DataFrame:

@@ -21,8 +21,8 @@ from loadloom.boosting.growth import boost, run_together
 from loadloom.boosting.histograms import Bins, Block
 from loadloom.boosting.settings import Settings
 from loadloom.boosting.sharded import ShardedCells
-from loadloom.limits import FIT_TASK_BYTES, GROUP_ROWS, tasks_for
-from loadloom.operators.skew import join_summary
+from loadloom.limits import FIT_TASK_BYTES, GROUP_ROWS
+from loadloom.operators.skew import cogroup_widely, join_summary
 from loadloom.sources.folders import Folder
 from loadloom.sources.scratch import scratch_path
 from loadloom.sources.tables import TREE_NODES
@@ -80,7 +80,7 @@ def fit(training: TrainingSet, settings: Settings) -> Fit:
     if n_small:
         small = trainable.where(~is_large)
         part = TrainingSet(keys, training.features, join_summary(training.cells, small.select(*keys), keys), small)
-        _fit_in_tasks(part, settings, schema, tasks_for(spark, n_small)).write.parquet(store.path)
+        _fit_in_tasks(part, settings, schema, n_small).write.parquet(store.path)
     if n_large:
         large = trainable.where(is_large).toLocalIterator()
         while layouts := [row.asDict(recursive=True) for row in islice(large, _SHARDED_AT_ONCE)]:
@@ -88,7 +88,7 @@ def fit(training: TrainingSet, settings: Settings) -> Fit:
     return Fit(keys, store.create().read(schema))
 
 
-def _fit_in_tasks(training: TrainingSet, settings: Settings, schema: StructType, tasks: int) -> DataFrame:
+def _fit_in_tasks(training: TrainingSet, settings: Settings, schema: StructType, n_models: int) -> DataFrame:
     keys, features, arrow_schema = training.keys, training.features, to_arrow_schema(schema)
 
     def fit_model(cells: pa.Table, layouts: pa.Table) -> pa.Table:
@@ -99,8 +99,7 @@ def _fit_in_tasks(training: TrainingSet, settings: Settings, schema: StructType,
         (trees,) = run_together({0: booster}, lambda requests: {0: block.measure(requests[0])}).values()
         return pa.Table.from_pylist([layout | tree for tree in trees], arrow_schema)
 
-    cells, layouts = (side.repartition(tasks, *keys).groupBy(*keys) for side in (training.cells, training.layouts))
-    return cells.cogroup(layouts).applyInArrow(fit_model, schema)
+    return cogroup_widely(training.cells, training.layouts, keys, n_models).applyInArrow(fit_model, schema)
 
 
 def _fit_sharded(

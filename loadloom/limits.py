@@ -37,12 +37,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def tasks_for(spark: SparkSession, groups: int) -> int:
-    """How many tasks to give compute-heavy work on this many groups.
-
-    Adaptive execution sizes partitions by bytes and would queue such groups up behind each other.
-    Several partitions per group make it unlikely that two share a task.
-    """
-    return 4 * min(groups, 4 * shuffle_partitions(spark))

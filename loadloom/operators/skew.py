@@ -6,7 +6,7 @@ and send only the crowded groups down a second plan that gives the same rows.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from loadloom.limits import BROADCAST_ROWS, GROUP_ROWS, shuffle_partitions
@@ -77,3 +77,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     if summary.count() <= BROADCAST_ROWS.of(rows.sparkSession):
         return _extend(rows, F.broadcast(summary), keys, how)
     return join_lookup(rows, summary, keys, how)
+
+
+def cogroup_widely(left: DataFrame, right: DataFrame, keys: Sequence[str], groups: int) -> PandasCogroupedOps:
+    """Co-group two tables for compute-heavy work on about this many groups.
+
+    Adaptive execution sizes partitions by bytes and would queue such groups up behind each other.
+    Several fixed partitions per group make it unlikely that two share a task.
+    """
+    tasks = 4 * min(max(groups, 1), 4 * shuffle_partitions(left.sparkSession))
+    # Spark refuses a co-group whose sides share column identities, so the right side gets new ones.
+    first, second = (side.repartition(tasks, *keys).groupBy(*keys) for side in (left, right.toDF(*right.columns)))
+    return first.cogroup(second)

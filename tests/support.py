@@ -1,5 +1,6 @@
 """Helpers for building input tables and comparing results."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
@@ -66,7 +67,22 @@ def run_sql(sql, data_dir, **more_tables):
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
         for name, table in more_tables.items():
             connection.register(name, table)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
+
+
+def run_queries(spark, data_dir, queries):
+    """Run queries at the same time, since on small data each keeps only one core busy.
+
+    Returns a finished future of an Arrow table per query, so that a failure shows in that query's test.
+    """
+    with ThreadPoolExecutor(6) as threads:
+        return {query: threads.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+
+
+def run_selected(request, spark, data_dir):
+    """:func:`run_queries` for the ``query`` parameters of the selected tests that use the calling fixture."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    return run_queries(spark, data_dir, [item.callspec.params["query"] for item in users][::-1])
 
 
 def _in_order(table):

@@ -6,7 +6,7 @@ import pkgutil
 import pytest
 
 from loadloom import plans
-from tests.support import TINY_LIMITS, assert_same_rows, run_sql, with_limits
+from tests.support import TINY_LIMITS, assert_same_rows, run_selected, run_sql, with_limits
 
 
 def _stated_queries():
@@ -17,27 +17,43 @@ def _stated_queries():
         for name, sql in vars(importlib.import_module(f"loadloom.plans.{topic}_sql")).items():
             query = getattr(queries, name.lower(), None)
             if name.isupper() and not name.startswith("_") and getattr(query, "__module__", None) == queries.__name__:
-                yield pytest.param(query, sql, id=query.__name__)
+                yield query, sql
 
 
-each_query = pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
+STATEMENTS = dict(_stated_queries())
+each_query = pytest.mark.parametrize("query", STATEMENTS)
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, medium_data):
+    return run_selected(request, spark, medium_data)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_data):
+    with with_limits(spark, TINY_LIMITS):
+        return run_selected(request, spark, awkward_data)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_data):
+    return run_selected(request, spark, empty_data)
 
 
 @each_query
-def test_on_sample_data(spark, medium_data, query, sql):
-    expected = run_sql(sql, medium_data)
+def test_on_sample_data(sample_results, medium_data, query):
+    expected = run_sql(STATEMENTS[query], medium_data)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, medium_data), expected)
+    assert_same_rows(sample_results[query].result(), expected)
 
 
 @each_query
-def test_on_awkward_data_with_every_large_group_split(spark, awkward_data, query, sql):
-    expected = run_sql(sql, awkward_data)
+def test_on_awkward_data_with_every_large_group_split(awkward_results, awkward_data, query):
+    expected = run_sql(STATEMENTS[query], awkward_data)
     assert expected.num_rows > 0
-    with with_limits(spark, TINY_LIMITS):
-        assert_same_rows(query(spark, awkward_data), expected)
+    assert_same_rows(awkward_results[query].result(), expected)
 
 
 @each_query
-def test_on_empty_tables(spark, empty_data, query, sql):
-    assert_same_rows(query(spark, empty_data), run_sql(sql, empty_data))
+def test_on_empty_tables(empty_results, empty_data, query):
+    assert_same_rows(empty_results[query].result(), run_sql(STATEMENTS[query], empty_data))
