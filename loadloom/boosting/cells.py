@@ -83,7 +83,8 @@ def _cuts(training_cells: DataFrame, keys: Sequence[str], bits: dict[str, int])
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share_below = (F.sum("weight").over(ordered) - F.col("weight")) / F.sum("weight").over(whole)
     is_exact = F.count("*").over(whole) <= _EXACT_VALUES
-    binned = weights.withColumn("bin", F.when(is_exact, F.col("value")).otherwise(F.floor(share_below * _QUANTILE_BINS)))
+    quantile = F.floor(share_below * _QUANTILE_BINS)
+    binned = weights.withColumn("bin", F.when(is_exact, F.col("value")).otherwise(quantile))
     midpoint = F.lag("value").over(ordered) / 2 + F.col("value") / 2
     edges = binned.withColumn("threshold", F.when(F.col("bin") != F.lag("bin").over(ordered), midpoint))
     return (

@@ -33,7 +33,7 @@ def boost(bins: Bins, n_train: int, n_test: int, settings: Settings) -> Booster:
     level = 0.0
     if settings.start_at_mean:
         level = _node_totals(totals.histograms, bins)[0].real / n_train
-        totals = yield Request([((), level)], [()], quantum)
+        totals = yield Request([[((), level)]], [()], quantum)
 
     stops_early = settings.patience is not None and n_test > 0
     trees, best = [], 0
@@ -41,7 +41,7 @@ def boost(bins: Bins, n_train: int, n_test: int, settings: Settings) -> Booster:
         nodes = yield from _grow_tree(totals.histograms, bins, settings, quantum)
         leaves = [(node.path, _leaf_value(node, settings)) for node in nodes if node.question is None]
         quantum = _quantum(totals, n_train)
-        totals = yield Request(leaves, [()], quantum)
+        totals = yield Request([leaves], [()], quantum)
         trees.append(
             {
                 "tree_id": len(trees),

@@ -5,6 +5,7 @@ are accumulated in a single pass.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, fields
 from typing import NamedTuple
 
 import numpy as np
@@ -12,9 +13,6 @@ import pyarrow as pa
 
 from loadloom.boosting.settings import BASE_SCORE
 
-# Successive trees often share nodes, so a block remembers their cells, up to this many times its size.
-_REMEMBERED = 12
-
 
 class Question(NamedTuple):
     """A split on binned values: bins 1 to ``last_bin`` go left. Bin 0 holds the missing values."""
@@ -26,16 +24,17 @@ class Question(NamedTuple):
 
 # A node is named by the questions that lead to it, each with whether the answer is "left".
 Path = tuple[tuple[Question, bool], ...]
+Leaves = Sequence[tuple[Path, float]]
 
 
 class Request(NamedTuple):
-    """Add ``leaves`` to the predictions, then build histograms for the nodes at ``paths``.
+    """Add ``new_trees`` to the predictions, then build histograms for the nodes at ``paths``.
 
     Residual sums are rounded to multiples of ``quantum``, which is chosen so that adding them is exact.
     The histograms, and so the trees, are then the same for any order and any division into blocks.
     """
 
-    leaves: Sequence[tuple[Path, float]] = ()
+    new_trees: Sequence[Leaves] = ()
     paths: Sequence[Path] = ()
     quantum: float = 1.0
 
@@ -68,73 +67,86 @@ class Bins:
         return assigned
 
 
+@dataclass
 class Block:
     """Some or all cells of one model, binned, with their current residuals. Training cells come first."""
 
-    def __init__(self, cells: pa.Table, bins: Bins):
-        cells = cells.sort_by([(name, "ascending") for name in ("_is_test", *bins.features)])
-        self.starts, self.width = bins.starts, bins.widths.sum()
-        self.binned = bins.assign(cells)
-        self.counts = cells["_n"].to_numpy().astype(float)
-        self.residuals = cells["_mean"].to_numpy() - BASE_SCORE
-        self.first_test = len(cells) - np.count_nonzero(cells["_is_test"].to_numpy())
-        self.spread = self._by_side(cells["_m2"].to_numpy())
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop everything that can be worked out again."""
-        self._members: dict[Path, np.ndarray] = {}
-        self._errors = self._gradients = None
+    binned: np.ndarray
+    counts: np.ndarray
+    residuals: np.ndarray
+    first_test: int
+    spread: np.ndarray
+    widths: np.ndarray
+
+    def __post_init__(self) -> None:
+        self._forget()
 
-    def add(self, leaves: Sequence[tuple[Path, float]]) -> None:
-        """Raise the prediction of each leaf's cells by its value."""
-        for path, value in leaves:
-            np.subtract.at(self.residuals, self._cells_at(path), value)
-        if leaves:
-            self._errors = self._gradients = None
-            if sum(map(len, self._members.values())) > _REMEMBERED * len(self.counts):
-                self._members.clear()
+    @classmethod
+    def of(cls, cells: pa.Table, bins: Bins) -> "Block":
+        """Bin cells that nothing has been predicted for yet."""
+        cells = cells.sort_by([(name, "ascending") for name in ("_is_test", *bins.features)])
+        first_test = len(cells) - np.count_nonzero(cells["_is_test"].to_numpy())
+        counts, residuals = cells["_n"].to_numpy().astype(float), cells["_mean"].to_numpy() - BASE_SCORE
+        spread = _by_side(cells["_m2"].to_numpy(), first_test)
+        return cls(bins.assign(cells), counts, residuals, first_test, spread, bins.widths)
+
+    def arrays(self) -> tuple:
+        """The plain values from which ``Block(*arrays)`` makes this block again."""
+        return tuple(getattr(self, field.name) for field in fields(self))
+
+    def add(self, leaves: Leaves) -> None:
+        """Add one tree, given by all of its leaves, to the predictions."""
+        reached = np.zeros(len(self.counts), np.min_scalar_type(len(leaves)))
+        for number, (path, _) in enumerate(leaves):
+            reached += self._inside(path).view(np.uint8) * reached.dtype.type(number)
+        self.residuals = self.residuals - np.array([value for _, value in leaves]).take(reached)
+        self._forget()
 
     def measure(self, request: Request) -> Totals:
         """This block's share of the answer to a request."""
-        self.add(request.leaves)
+        for leaves in request.new_trees:
+            self.add(leaves)
         if self._errors is None:
-            self._errors = self.spread + self._by_side(self.counts * self.residuals**2)
+            self._errors = self.spread + _by_side(self.counts * self.residuals**2, self.first_test)
         return Totals(self._histograms(request.paths, request.quantum), *self._errors)
 
-    def _by_side(self, values: np.ndarray) -> np.ndarray:
-        return np.array([values[: self.first_test].sum(), values[self.first_test :].sum()])
+    def _forget(self) -> None:
+        self._masks = {(): np.ones(len(self.counts), bool)}
+        self._errors = self._gradients = None
 
-    def _cells_at(self, path: Path) -> np.ndarray:
-        if not self._members:
-            self._members[()] = np.arange(len(self.counts))
-        if path not in self._members:
+    def _inside(self, path: Path) -> np.ndarray:
+        """Which cells reach a node."""
+        if path not in self._masks:
             parent, (question, _) = path[:-1], path[-1]
-            cells = self._cells_at(parent)
-            bins = self.binned[question.feature].take(cells)
-            left = bins <= question.last_bin
+            bins = self.binned[question.feature]
+            left = self._inside(parent) & (bins <= question.last_bin)
             if not question.missing_left:
                 left &= bins > 0
-            self._members[(*parent, (question, True))] = cells.compress(left)
-            self._members[(*parent, (question, False))] = cells.compress(~left)
-        return self._members[path]
+            self._masks[(*parent, (question, True))] = left
+            self._masks[(*parent, (question, False))] = self._inside(parent) ^ left
+        return self._masks[path]
 
     def _histograms(self, paths: Sequence[Path], quantum: float) -> np.ndarray:
-        histograms = np.zeros((len(paths), self.width), complex)
+        width, training = self.widths.sum(), slice(self.first_test)
+        histograms = np.zeros((len(paths), width), complex)
         if not paths:
             return histograms
         if self._gradients is None:
-            counts, residuals = self.counts[: self.first_test], self.residuals[: self.first_test]
             self._gradients = np.empty(self.first_test, complex)
-            self._gradients.real, self._gradients.imag = np.rint(counts * residuals / quantum) * quantum, counts
+            self._gradients.real = np.rint(self.counts[training] * self.residuals[training] / quantum) * quantum
+            self._gradients.imag = self.counts[training]
 
         if paths[0] == ():
-            gradients, slots = self._gradients, self.binned[:, : self.first_test]
+            gradients, slots = self._gradients, self.binned[:, training]
         else:
-            nodes = [cells[: cells.searchsorted(self.first_test)] for cells in map(self._cells_at, paths)]
+            nodes = [np.flatnonzero(self._inside(path)[training]) for path in paths]
             cells = np.concatenate(nodes)
-            offsets = np.repeat(np.arange(len(paths)) * self.width, [len(node) for node in nodes])
+            offsets = np.repeat(np.arange(len(paths)) * width, [len(node) for node in nodes])
             gradients, slots = self._gradients.take(cells), (offsets + bins.take(cells) for bins in self.binned)
-        for start, feature_slots in zip(self.starts, slots, strict=True):
+        for start, feature_slots in zip(self.widths.cumsum() - self.widths, slots, strict=True):
             np.add.at(histograms.ravel()[start:], feature_slots, gradients)
         return histograms
+
+
+def _by_side(values: np.ndarray, first_test: int) -> np.ndarray:
+    return np.array([values[:first_test].sum(), values[first_test:].sum()])

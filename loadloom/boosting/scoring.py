@@ -9,12 +9,14 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadloom.boosting.settings import BASE_SCORE
-from loadloom.limits import GROUP_ROWS
+from loadloom.limits import SHARD_ROWS
+from loadloom.operators.grids import explode_steps
 from loadloom.operators.skew import cogroup_widely, join_summary
 from loadloom.sources.scratch import checkpoint
 
@@ -51,12 +53,13 @@ def _shards_with_trees(
 ) -> PandasCogroupedOps:
     """Co-group ``columns`` of the rows with their model. Rows are dealt out by a hash of all their columns."""
     spark, shard_keys = rows.sparkSession, [*keys, "_shard"]
-    sizes = checkpoint(rows.groupBy(*keys).agg(F.ceil(F.count("*") / GROUP_ROWS.of(spark)).alias("_shards")))
+    sizes = checkpoint(rows.groupBy(*keys).agg(F.ceil(F.count("*") / SHARD_ROWS.of(spark)).alias("_shards")))
     dealt = join_summary(rows, sizes, keys).select(
         *columns, F.pmod(F.xxhash64(*rows.columns), F.col("_shards")).alias("_shard")
     )
-    shards = sizes.select(*keys, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard"))
-    return cogroup_widely(dealt, trees.join(shards, list(keys)), shard_keys, shards.count())
+    copies = explode_steps(trees.join(sizes, list(keys)), F.col("_shards"), "_shard")
+    (n_shards,) = sizes.agg(F.sum("_shards")).first()
+    return cogroup_widely(dealt, copies, shard_keys, n_shards or 0)
 
 
 def predict(rows: DataFrame, trees: DataFrame, keys: Sequence[str], name: str = "prediction") -> DataFrame:
@@ -85,7 +88,7 @@ def error_curve(
     def errors_of_shard(shard: pa.Table, model: pa.Table) -> pa.Table:
         parts = []
         for value in shard[side].unique():
-            part = shard.filter(pa.compute.field(side) == value)
+            part = shard.filter(pc.equal(shard[side], value))
             actual = part[label].to_numpy()
             squared = [np.square(actual - predicted).sum() for predicted in _staged_predictions(part, model)]
             parts.append(

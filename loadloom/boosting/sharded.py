@@ -9,7 +9,6 @@ planning each as a query doubles its latency, and DataFrames have no tree-shaped
 
 import math
 import pickle
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
 
@@ -17,9 +16,9 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from loadloom.boosting.histograms import Bins, Block, Request, Totals
+from loadloom.boosting.histograms import Bins, Block, Leaves, Request, Totals
 
-# New leaves are sent along with every job until this many trees have piled up. Then they are folded
+# New trees are sent along with every job until this many have piled up. Then they are folded
 # into the cached residuals, and every so many folds the lineage is cut with a checkpoint.
 _TREES_PER_FOLD = 4
 _FOLDS_PER_CHECKPOINT = 12
@@ -31,27 +30,21 @@ def _pack(bins: Mapping[int, Bins], batches: Iterator[pa.RecordBatch]) -> Iterat
     if batches := list(batches):
         cells = pa.Table.from_batches(batches)
         model = cells["_model"][0].as_py()
-        yield pa.record_batch({"block": [pickle.dumps((model, vars(Block(cells, bins[model]))))]})
+        yield pa.record_batch({"block": [pickle.dumps((model, Block.of(cells, bins[model]).arrays()))]})
 
 
-def _revive(state: dict) -> Block:
-    block = object.__new__(Block)
-    vars(block).update(state)
-    return block
+def _fold(new_trees: Mapping[int, list[Leaves]], stored: tuple[int, tuple]) -> Iterator[tuple[int, tuple]]:
+    model, arrays = stored
+    if model in new_trees:
+        block = Block(*arrays)
+        for leaves in new_trees[model]:
+            block.add(leaves)
+        yield model, block.arrays()
 
 
-def _fold(leaves: Mapping[int, list], stored: tuple[int, dict]) -> Iterator[tuple[int, dict]]:
-    model, state = stored
-    if model in leaves:
-        block = _revive(state)
-        block.add(leaves[model])
-        block.forget()
-        yield model, vars(block)
-
-
-def _measure(requests: Mapping[int, Request], stored: tuple[int, dict]) -> dict[int, tuple]:
-    model, state = stored
-    return {model: tuple(_revive(state).measure(requests[model]))} if model in requests else {}
+def _measure(requests: Mapping[int, Request], stored: tuple[int, tuple]) -> dict[int, tuple]:
+    model, arrays = stored
+    return {model: tuple(Block(*arrays).measure(requests[model]))} if model in requests else {}
 
 
 def _add(first: dict[int, tuple], second: dict[int, tuple]) -> dict[int, tuple]:
@@ -71,30 +64,29 @@ class ShardedCells:
         packed = shards.mapInArrow(partial(_pack, bins), "block binary")
         self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
         self._depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), _FAN_IN)))
-        self._unfolded = defaultdict(list)
+        self._unfolded: dict[int, list[Leaves]] = {}
         self._folds = 0
 
     def measure(self, requests: Mapping[int, Request]) -> dict[int, Totals]:
         """The totals of every requesting model, from one Spark job."""
-        for model, request in requests.items():
-            if request.leaves:
-                self._unfolded[model].append(request.leaves)
-        leaves = {model: [leaf for tree in self._unfolded[model] for leaf in tree] for model in requests}
-
+        self._unfolded = {
+            model: [*self._unfolded.get(model, ()), *request.new_trees] for model, request in requests.items()
+        }
         previous = self._blocks
         if max(map(len, self._unfolded.values())) >= _TREES_PER_FOLD:
-            self._fold_in(leaves)
-            leaves = dict.fromkeys(requests, ())
-        requests = {model: request._replace(leaves=leaves[model]) for model, request in requests.items()}
-        sums = self._blocks.map(partial(_measure, requests)).treeReduce(_add, self._depth)
+            self._fold_in()
+        complete = {
+            model: request._replace(new_trees=self._unfolded.get(model, ())) for model, request in requests.items()
+        }
+        sums = self._blocks.map(partial(_measure, complete)).treeReduce(_add, self._depth)
         if previous is not self._blocks:
             previous.unpersist()
         return {model: Totals(*fields) for model, fields in sums.items()}
 
-    def _fold_in(self, leaves: Mapping[int, list]) -> None:
-        """Derive blocks that include ``leaves``, and let go of the models that have finished."""
-        self._blocks = self._blocks.flatMap(partial(_fold, leaves)).persist(StorageLevel.MEMORY_AND_DISK)
-        self._unfolded.clear()
+    def _fold_in(self) -> None:
+        """Derive blocks that include the trees so far, and let go of the models that have finished."""
+        self._blocks = self._blocks.flatMap(partial(_fold, self._unfolded)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._unfolded = {}
         self._folds += 1
         if self._folds % _FOLDS_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()

@@ -21,7 +21,7 @@ from loadloom.boosting.growth import boost, run_together
 from loadloom.boosting.histograms import Bins, Block
 from loadloom.boosting.settings import Settings
 from loadloom.boosting.sharded import ShardedCells
-from loadloom.limits import FIT_TASK_BYTES, GROUP_ROWS
+from loadloom.limits import FIT_TASK_BYTES, SHARD_ROWS
 from loadloom.operators.skew import cogroup_widely, join_summary
 from loadloom.sources.folders import Folder
 from loadloom.sources.scratch import scratch_path
@@ -69,7 +69,7 @@ class Fit:
 def fit(training: TrainingSet, settings: Settings) -> Fit:
     """Fit every model that has training rows. The result is stored, so using it never fits again."""
     spark, keys = training.cells.sparkSession, training.keys
-    schema = StructType([*training.layouts.select(*keys).schema, *StructType.fromDDL(_GROWN)])
+    schema = _keyed(training, _GROWN)
     store = Folder(spark, scratch_path(spark, "fit"))
 
     cells_per_task = max(1, FIT_TASK_BYTES.of(spark) // (8 * len(training.cells.columns)))
@@ -88,13 +88,17 @@ def fit(training: TrainingSet, settings: Settings) -> Fit:
     return Fit(keys, store.create().read(schema))
 
 
+def _keyed(training: TrainingSet, columns: str) -> StructType:
+    return StructType([*training.layouts.select(*training.keys).schema, *StructType.fromDDL(columns)])
+
+
 def _fit_in_tasks(training: TrainingSet, settings: Settings, schema: StructType, n_models: int) -> DataFrame:
     keys, features, arrow_schema = training.keys, training.features, to_arrow_schema(schema)
 
     def fit_model(cells: pa.Table, layouts: pa.Table) -> pa.Table:
         (layout,) = layouts.to_pylist()
         bins = Bins(features, layout["cuts"])
-        block = Block(cells, bins)
+        block = Block.of(cells, bins)
         booster = boost(bins, layout["n_train"], layout["n_test"], settings)
         (trees,) = run_together({0: booster}, lambda requests: {0: block.measure(requests[0])}).values()
         return pa.Table.from_pylist([layout | tree for tree in trees], arrow_schema)
@@ -119,13 +123,13 @@ def _shards(training: TrainingSet, layouts: Sequence[dict], cells_per_task: int)
     """Deal each model's cells out to partitions of its own: enough to bound them and to use the cluster."""
     spark, keys = training.cells.sparkSession, list(training.keys)
     even_share = math.ceil(sum(layout["n_cells"] for layout in layouts) / spark.sparkContext.defaultParallelism)
-    size = min(cells_per_task, max(even_share, GROUP_ROWS.of(spark)))
+    size = min(cells_per_task, max(even_share, SHARD_ROWS.of(spark)))
     counts = [math.ceil(layout["n_cells"] / size) for layout in layouts]
     firsts = list(accumulate(counts, initial=0))
 
     places = spark.createDataFrame(
         [(*map(layout.get, keys), model, firsts[model], counts[model]) for model, layout in enumerate(layouts)],
-        StructType([*training.layouts.select(*keys).schema, *StructType.fromDDL("_model int, _first int, _shards int")]),
+        _keyed(training, "_model int, _first int, _shards int"),
     )
     shard = F.col("_first") + F.pmod(F.xxhash64(*training.features), F.col("_shards"))
     # `places` has at most _SHARDED_AT_ONCE rows.

@@ -47,10 +47,11 @@ def all_queries() -> dict[str, Query]:
     """Every public function of :mod:`loadloom.plans` that turns ``(spark, data_dir)`` into a DataFrame."""
     found = {}
     for topic in pkgutil.iter_modules(plans.__path__):
-        for name, function in inspect.getmembers(importlib.import_module(f"{plans.__name__}.{topic.name}"), inspect.isfunction):
+        module = importlib.import_module(f"{plans.__name__}.{topic.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             signature = inspect.signature(function)
             takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-            is_own = function.__module__.startswith(plans.__name__) and not name.startswith("_")
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
             if is_own and takes_folder and signature.return_annotation is DataFrame:
                 found[name] = function
     return found
@@ -100,8 +101,8 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _year_ahead(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go from delivered meter files to a backtested forecast."""
-    settings = _settings(SEASONAL, args), _settings(FINAL, args)
-    forecast.publish_year_ahead(Folder(spark, args.landing), args.output, _horizon(args), args.floor, _folds(args), *settings)
+    landing, settings = Folder(spark, args.landing), (_settings(SEASONAL, args), _settings(FINAL, args))
+    forecast.publish_year_ahead(landing, args.output, _horizon(args), args.floor, _folds(args), *settings)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:

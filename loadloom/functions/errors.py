@@ -1,4 +1,4 @@
-"""Forecast errors per row, and aggregates over them. Rows that lack either value are skipped."""
+"""Forecast errors per row, and the scores that aggregate them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,22 +16,46 @@ def rel_error(actual: Column | str, predicted: Column | str) -> Column:
     return F.try_divide(abs_error(actual, predicted), F.abs(actual))
 
 
-def mse(actual: Column | str, predicted: Column | str) -> Column:
-    """Aggregate: mean squared error."""
-    error = column(actual) - column(predicted)
-    return F.avg(error * error)
-
-
 def rmse(actual: Column | str, predicted: Column | str) -> Column:
-    """Aggregate: root mean squared error."""
-    return F.sqrt(mse(actual, predicted))
+    """Aggregate: root mean squared error of the rows that have both values."""
+    miss = abs_error(actual, predicted)
+    return F.sqrt(F.avg(miss * miss))
 
 
 def mae(actual: Column | str, predicted: Column | str) -> Column:
-    """Aggregate: mean absolute error."""
+    """Aggregate: mean absolute error of the rows that have both values."""
     return F.avg(abs_error(actual, predicted))
 
 
-def mape(actual: Column | str, predicted: Column | str) -> Column:
-    """Aggregate: mean absolute percentage error over the rows whose actual value is not 0."""
-    return 100 * F.avg(rel_error(actual, predicted))
+def error_terms(actual: Column | str, predicted: Column | str) -> dict[str, Column]:
+    """What one prediction contributes to :func:`scores_from_terms`. Terms can be added up in any grouping."""
+    miss = abs_error(actual, predicted)
+    return {
+        "n_scored": F.lit(1).cast("long"),
+        "n_zero": (column(actual) == 0).cast("long"),
+        "actual": column(actual),
+        "predicted": column(predicted),
+        "absolute": miss,
+        "squared": miss * miss,
+        "relative": rel_error(actual, predicted),
+    }
+
+
+def scores_from_terms(*names: str, **renamed: str) -> list[Column]:
+    """Aggregates over :func:`error_terms`: the scores ``names``, then any given as ``column=score``.
+
+    The scores are ``n_scored``, ``mean_actual``, ``mean_predicted``, ``mse``, ``rmse``, ``mae``, ``mape`` in
+    percent, and ``n_zero``, the number of zero actuals that MAPE skips.
+    """
+    n_scored, n_zero = F.sum("n_scored"), F.sum("n_zero")
+    scores = {
+        "n_scored": n_scored,
+        "n_zero": n_zero,
+        "mean_actual": F.sum("actual") / n_scored,
+        "mean_predicted": F.sum("predicted") / n_scored,
+        "mse": F.sum("squared") / n_scored,
+        "rmse": F.sqrt(F.sum("squared") / n_scored),
+        "mae": F.sum("absolute") / n_scored,
+        "mape": 100 * F.try_divide(F.sum("relative"), n_scored - n_zero),
+    }
+    return [scores[name].alias(name) for name in names] + [scores[name].alias(to) for to, name in renamed.items()]

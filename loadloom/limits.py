@@ -21,7 +21,7 @@ class Limit:
 
 
 # A group up to this many rows is never split. Larger ones are cut into blocks of this size.
-GROUP_ROWS = Limit("spark.loadloom.groupRows", 100_000)
+GROUP_ROWS = Limit("spark.loadloom.groupRows", 200_000)
 
 # Rows of a narrow summary table that may be broadcast.
 BROADCAST_ROWS = Limit("spark.loadloom.broadcastRows", 500_000)
@@ -29,6 +29,12 @@ BROADCAST_ROWS = Limit("spark.loadloom.broadcastRows", 500_000)
 # Readings per day up to which a clock-time frame is simply re-aggregated for every row.
 SPARSE_DAY_ROWS = Limit("spark.loadloom.sparseDayRows", 100)
 
+# Forecasts of one instant up to which they are simply joined with its readings.
+PAIRED_FORECASTS = Limit("spark.loadloom.pairedForecasts", 500)
+
+# Rows that are scored together with one copy of their model, and the fewest worth a task in a fit.
+SHARD_ROWS = Limit("spark.loadloom.shardRows", 100_000)
+
 # Training data that one task may hold. A larger model is fitted across many tasks.
 FIT_TASK_BYTES = Limit("spark.loadloom.fitTaskBytes", 256 * 2**20)
 

@@ -25,7 +25,8 @@ def downsample(readings: DataFrame, buckets: int = 1500, series: Series = LOAD)
     time, value = F.col(series.time), F.col(series.value)
     placed = join_summary(readings, series_extent(readings, series), series.keys)
     elapsed, span = seconds_between("first_ts", time), seconds_between("first_ts", "last_ts")
-    bucket = F.when(span == 0, 0).otherwise(F.least(F.call_function("div", elapsed * buckets, span), F.lit(buckets - 1)))
+    share = F.when(span == 0, 0).otherwise(F.call_function("div", elapsed * buckets, span))
+    bucket = F.least(share, F.lit(buckets - 1))
     order = F.struct(*series.order)
     return placed.groupBy(*series.keys, bucket.cast("int").alias("bucket_no")).agg(
         F.count("*").alias("n_readings"),

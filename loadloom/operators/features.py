@@ -12,7 +12,7 @@ from loadloom.operators.cleaning import latest_per_instant
 from loadloom.operators.grids import future_grid, series_extent
 from loadloom.operators.lags import cycle_and_phase, with_seasonal_lags, with_seasonal_lags_from
 from loadloom.operators.rolling import with_rolling
-from loadloom.operators.skew import join_summary
+from loadloom.operators.skew import as_join_side, join_summary
 from loadloom.series import LOAD, Series
 from loadloom.sources.scratch import checkpoint
 
@@ -44,7 +44,7 @@ def with_yearly_features_from(points: DataFrame, history: DataFrame, series: Ser
     """
     points, keys = checkpoint(points), [*series.keys, "_phase"]
     _, phase = cycle_and_phase(series.time)
-    wanted = points.withColumn("_phase", phase).select(*keys).distinct()
+    wanted = as_join_side(points.withColumn("_phase", phase).select(*keys).distinct())
     reachable = history.withColumn("_phase", phase).join(wanted, keys, "left_semi")
     return with_calendar(checkpoint(with_seasonal_lags_from(points, reachable, series)), series)
 

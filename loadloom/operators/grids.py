@@ -60,11 +60,11 @@ def regular_hours(readings: DataFrame, series: Series = LOAD) -> DataFrame:
             "rise": F.lead(value).over(ordered) - value,
         }
     )
-    observed = ahead == 0
+    observed, interpolated = ahead == 0, value + F.col("rise") * ahead / F.col("length")
     return explode_steps(stretches, F.col("length"), "ahead", spread=False).select(
         *series.keys,
         hour_start(F.col("hour") + ahead).alias("hour_start"),
         F.when(observed, F.col("n_readings")).otherwise(0).alias("n_readings"),
         F.when(observed, value).alias(series.value),
-        F.when(observed, value).otherwise(value + F.col("rise") * ahead / F.col("length")).alias(f"filled_{series.value}"),
+        F.when(observed, value).otherwise(interpolated).alias(f"filled_{series.value}"),
     )

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadloom.limits import GROUP_ROWS
+from loadloom.limits import GROUP_ROWS, shuffle_partitions
 from loadloom.operators.skew import by_group_size
 from loadloom.sources.scratch import checkpoint
 
@@ -30,6 +30,11 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     return checkpoint(rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), "_row": row}))
 
 
+def _deal_out(rows: DataFrame, piece: str) -> DataFrame:
+    """Give consecutively numbered pieces to the partitions in turn. Hashing would let several collide."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), piece)
+
+
 def with_table_position(rows: DataFrame, order: Order, name: str = "pos") -> DataFrame:
     """Sort the whole table and add each row's position, from 0. The result stays in that order."""
     slices = _sorted_slices(rows, order)
@@ -83,7 +88,7 @@ def with_running(
         # Each slice opens with one extra row that stands for all slices before it.
         openers = totals.select(*keys, "_slice", F.lit(-1).alias("_row"), *carried)
         opened = slices.unionByName(openers, allowMissingColumns=True)
-        running = opened.withColumns(over_earlier([*keys, "_slice"], ["_row"]))
+        running = _deal_out(opened, "_slice").withColumns(over_earlier([*keys, "_slice"], ["_row"]))
         return running.where(F.col("_row") >= 0).drop("_slice", "_row")
 
     return by_group_size(rows, keys, lambda part: part.withColumns(over_earlier(keys, order)), crowded)
@@ -109,7 +114,8 @@ def with_row_frames(
         size = max(GROUP_ROWS.of(part.sparkSession), reach)
         home, furthest = F.expr(f"_pos div {size}"), F.expr(f"(_pos + {reach}) div {size}")
         numbered = with_table_position(part, [*keys, *order], "_pos")
-        blocks = numbered.withColumn("_block", F.explode(F.sequence(home, furthest)))
+        copies = numbered.withColumn("_block", F.explode(F.sequence(home.cast("int"), furthest.cast("int"))))
+        blocks = _deal_out(copies, "_block")
         framed = blocks.withColumns(dict(columns(Window.partitionBy(*keys, "_block").orderBy("_pos"))))
         return framed.where(F.col("_block") == home).drop("_pos", "_block")
 
@@ -125,7 +131,9 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, r
     return ranked.where(F.col(rank) <= count)
 
 
-def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str = "rank_no") -> DataFrame:
+def last_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str = "rank_no"
+) -> DataFrame:
     """The last ``count`` rows of each group, ranked from 1 in ascending order."""
     tail = first_rows(rows, keys, [F.desc(name) for name in order], count, rank)
     return first_rows(tail, keys, order, count, rank)

@@ -18,12 +18,12 @@ def distinct_forecasts(forecasts: DataFrame, *also: str) -> DataFrame:
     return usable(forecasts, FORECASTS).select(*FORECASTS.columns, "provider", *also).distinct()
 
 
-def pair_up(readings: DataFrame, forecasts: DataFrame, *also: str, how: str = "inner") -> DataFrame:
-    """Each reading beside each forecast of its instant.
+def pair_up(readings: DataFrame, forecasts: DataFrame, how: str = "inner") -> DataFrame:
+    """Each reading beside each forecast of its instant, for when the single pairs are wanted.
 
     Both sides enter the join straight from a shuffle, which lets adaptive execution split a crowded instant.
     """
-    return readings.join(distinct_forecasts(forecasts, *also), LOAD.instant, how)
+    return readings.join(distinct_forecasts(forecasts), LOAD.instant, how)
 
 
 def latest_forecasts(forecasts: DataFrame) -> DataFrame:

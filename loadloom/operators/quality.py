@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.defaults import OUTLIER_FLOOR_MW
@@ -89,19 +89,21 @@ def coverage(readings: DataFrame, series: Series = LOAD) -> DataFrame:
 def feature_correlations(rows: DataFrame, features: Sequence[str], series: Series = LOAD) -> DataFrame:
     """Per series and feature: how often it is present, and its Pearson correlation with the value.
 
-    The correlation is null if either side is constant. All features share one aggregation.
+    The correlation is null if either side is constant where the feature is present.
     """
-
-    def figures(feature: str) -> Column:
-        spread = F.sqrt(F.regr_sxx(series.value, feature)) * F.sqrt(F.regr_syy(series.value, feature))
-        value = F.when(F.col(feature).isNotNull(), F.col(series.value))
-        both_vary = (F.min(feature) < F.max(feature)) & (F.min(value) < F.max(value))
-        return F.struct(
-            F.lit(feature).alias("feature"),
-            F.count(feature).alias("n_present"),
-            (F.count("*") - F.count(feature)).alias("n_missing"),
-            F.when(both_vary, F.try_divide(F.regr_sxy(series.value, feature), spread)).alias("correlation"),
-        )
-
-    wide = rows.groupBy(*series.keys).agg(F.array(*map(figures, features)).alias("figures"))
-    return wide.select(*series.keys, F.inline("figures"))
+    pairs = rows.select(
+        *series.keys,
+        series.value,
+        F.posexplode(F.array(*(F.col(name).cast("double") for name in features))).alias("feature_no", "x"),
+    )
+    x = F.col("x")
+    y = F.when(x.isNotNull(), F.col(series.value))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    figures = pairs.groupBy(*series.keys, "feature_no").agg(
+        F.lit(list(features))[F.col("feature_no")].alias("feature"),
+        F.count(x).alias("n_present"),
+        F.count_if(x.isNull()).alias("n_missing"),
+        F.when(both_vary, correlation).alias("correlation"),
+    )
+    return figures.drop("feature_no")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.clock import DAY, HOUR, day_number, duration, months
 from loadloom.functions.date_text import typed_date
 from loadloom.operators.grids import explode_steps
+from loadloom.operators.skew import as_join_side
 from loadloom.series import LOAD, Series
 
 STEPS = ("hour", "day", "month")
@@ -18,7 +19,8 @@ def with_bounds(requests: DataFrame) -> DataFrame:
     """
     start, end = F.col("start_ts"), F.col("end_ts")
     bounded = requests.withColumns({"start_ts": typed_date("start_text"), "end_ts": typed_date("end_text")})
-    return bounded.withColumn("status", F.when(start <= end, "ok").when(start > end, "reversed").otherwise("unreadable"))
+    status = F.when(start <= end, "ok").when(start > end, "reversed").otherwise("unreadable")
+    return bounded.withColumn("status", status)
 
 
 def without_grid(bounded: DataFrame) -> DataFrame:
@@ -51,12 +53,13 @@ def range_grids(bounded: DataFrame) -> DataFrame:
 
 
 def rows_in_ranges(rows: DataFrame, bounded: DataFrame, series: Series = LOAD) -> DataFrame:
-    """Pair each request with the rows of its series strictly between its bounds.
+    """Each row once for every ``request_id`` of its series whose bounds it lies strictly between.
 
     Bounds are midnights, so a request is just a list of days, and an equi-join on the day replaces a
     range join that would compare every request of a series with every one of its rows.
     """
     days = explode_steps(bounded, F.datediff("end_ts", "start_ts"), "_day")
-    days = days.withColumn("_day", day_number("start_ts") + F.col("_day"))
+    day = (day_number("start_ts") + F.col("_day")).alias("_day")
+    days = as_join_side(days.select("request_id", *series.keys, "start_ts", day))
     matched = rows.withColumn("_day", day_number(series.time)).join(days, [*series.keys, "_day"])
-    return matched.where(F.col(series.time) > F.col("start_ts")).drop("_day")
+    return matched.where(F.col(series.time) > F.col("start_ts")).drop("_day", "start_ts")

@@ -79,6 +79,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return join_lookup(rows, summary, keys, how)
 
 
+def as_join_side(table: DataFrame) -> DataFrame:
+    """Compute and count a narrow table, and mark it for broadcast only within ``BROADCAST_ROWS``.
+
+    Spark judges an exploded table by the size it had before, and would broadcast it however large it is.
+    """
+    table = checkpoint(table)
+    return table.hint("broadcast" if table.count() <= BROADCAST_ROWS.of(table.sparkSession) else "merge")
+
+
 def cogroup_widely(left: DataFrame, right: DataFrame, keys: Sequence[str], groups: int) -> PandasCogroupedOps:
     """Co-group two tables for compute-heavy work on about this many groups.
 

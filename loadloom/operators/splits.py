@@ -87,6 +87,19 @@ class RowFolds:
         used = (into_test < -self.gap) | ((into_test >= 0) & (into_test < self._block()))
         return folds.where(used).withColumn("is_test", into_test >= 0).drop("n_rows")
 
+    def layout(self, rows: DataFrame, series: Series = LOAD) -> DataFrame:
+        """Per series and fold: how many rows train and test, and from when to when."""
+        sides = self.assign(rows.select(*series.keys, *series.order), series)
+        figures = []
+        for side, is_on_side in (("train", ~F.col("is_test")), ("test", F.col("is_test"))):
+            time = F.when(is_on_side, F.col(series.time))
+            figures += [
+                F.count(time).alias(f"n_{side}"),
+                F.min(time).alias(f"first_{side}_ts"),
+                F.max(time).alias(f"last_{side}_ts"),
+            ]
+        return sides.groupBy(*series.keys, "fold").agg(*figures)
+
 
 @dataclass(frozen=True)
 class ClockFolds:

@@ -11,7 +11,8 @@ from loadloom.operators import accuracy
 from loadloom.operators.cleaning import clean, usable
 from loadloom.operators.distributions import sketched_quantiles
 from loadloom.operators.lags import with_seasonal_lags
-from loadloom.operators.providers import horizon_class, pair_up
+from loadloom.operators.pair_errors import duel_terms, pair_error_terms
+from loadloom.operators.providers import distinct_forecasts, horizon_class, pair_up
 from loadloom.operators.splits import RowFolds, from_cutoff
 from loadloom.sources.tables import read_readings, read_table
 
@@ -19,8 +20,13 @@ _PROVIDER_ZONE = ("provider", "zone_id")
 _SEASONS = ("hour", "dayofweek", "month")
 
 
-def _pairs(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
-    return pair_up(usable(read_readings(spark, data_dir)), read_table(spark, data_dir, "outside_forecasts"), *also)
+def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "outside_forecasts")
+
+
+def _terms(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    readings = usable(read_readings(spark, data_dir))
+    return pair_error_terms(readings, distinct_forecasts(_forecasts(spark, data_dir), *also))
 
 
 def _with_naive(history: DataFrame) -> DataFrame:
@@ -32,7 +38,7 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole load history, with every provider's forecast and its error beside each reading."""
     readings = read_readings(spark, data_dir).withColumn("mw", finite_or_null("mw"))
     has_time = F.col("ts").isNotNull()
-    paired = pair_up(readings.where(has_time), read_table(spark, data_dir, "outside_forecasts"), how="left")
+    paired = pair_up(readings.where(has_time), _forecasts(spark, data_dir), how="left")
     # Readings without a time can match nothing, and would pile up on one join key per zone.
     return paired.unionByName(readings.where(~has_time), allowMissingColumns=True).select(
         "reading_id",
@@ -49,13 +55,12 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE, RMSE, MAE and MAPE of each provider in each zone."""
-    scores = accuracy.scores(_pairs(spark, data_dir), _PROVIDER_ZONE, "predicted_mw")
-    return scores.withColumnRenamed("n_scored", "n_pairs")
+    return accuracy.scores(_terms(spark, data_dir), _PROVIDER_ZONE).withColumnRenamed("n_scored", "n_pairs")
 
 
 def daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean absolute error of each provider per zone and calendar day."""
-    daily = accuracy.daily_scores(_pairs(spark, data_dir), _PROVIDER_ZONE, "predicted_mw")
+    daily = accuracy.daily_scores(_terms(spark, data_dir), _PROVIDER_ZONE)
     return daily.withColumnRenamed("n_scored", "n_pairs")
 
 
@@ -67,37 +72,27 @@ def worst_best_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's errors by how far ahead the forecast was made."""
-    return (
-        _pairs(spark, data_dir, "issued_at")
-        .groupBy("provider", horizon_class().alias("horizon"))
-        .agg(
-            F.count("*").alias("n_pairs"),
-            errors.mae("mw", "predicted_mw").alias("mae"),
-            errors.rmse("mw", "predicted_mw").alias("rmse"),
-        )
-    )
+    horizons = _terms(spark, data_dir, "issued_at").groupBy("provider", horizon_class().alias("horizon"))
+    return horizons.agg(*errors.scores_from_terms(n_pairs="n_scored", mae="mae", rmse="rmse"))
 
 
 def error_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which hours, weekdays and months each provider forecasts too high, too low or badly."""
-    measures = {"mean_mw": "mw", "mean_predicted_mw": "predicted_mw", "mae": errors.abs_error("mw", "predicted_mw")}
-    sums = (
-        _pairs(spark, data_dir)
-        .withColumns(calendar_parts("ts", _SEASONS))
-        .groupBy("provider", *_SEASONS)
-        .agg(F.count("*").alias("n_pairs"), *(F.sum(value).alias(name) for name, value in measures.items()))
-    )
-    return (
-        sums.unpivot(["provider", "n_pairs", *measures], list(_SEASONS), "calendar_part", "part_value")
-        .groupBy("provider", "calendar_part", "part_value")
-        .agg(F.sum("n_pairs").alias("n_pairs"), *((F.sum(name) / F.sum("n_pairs")).alias(name) for name in measures))
+    terms = _terms(spark, data_dir)
+    seasons = terms.withColumns(calendar_parts("ts", _SEASONS))
+    seasons = seasons.unpivot(terms.columns, list(_SEASONS), "calendar_part", "part_value")
+    scores = errors.scores_from_terms(
+        n_pairs="n_scored", mean_mw="mean_actual", mean_predicted_mw="mean_predicted", mae="mae"
     )
+    return seasons.groupBy("provider", "calendar_part", "part_value").agg(*scores)
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate typical and tail error of each provider, month by month."""
-    misses = _pairs(spark, data_dir).select(
-        "provider", F.trunc("ts", "month").alias("month_start"), errors.abs_error("mw", "predicted_mw").alias("error")
+    misses = pair_up(usable(read_readings(spark, data_dir)), _forecasts(spark, data_dir)).select(
+        "provider",
+        F.trunc("ts", "month").alias("month_start"),
+        errors.abs_error("mw", "predicted_mw").alias("error"),
     )
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = sketched_quantiles(misses, ["provider", "month_start"], "error", shares, rank_error=0.0008)
@@ -107,24 +102,21 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each provider beats repeating last year's load, on the readings that both can forecast."""
     history = _with_naive(clean(read_readings(spark, data_dir))).where(F.col("naive").isNotNull())
-    mae, naive_mae = errors.mae("mw", "predicted_mw"), errors.mae("mw", "naive")
-    return (
-        pair_up(history, read_table(spark, data_dir, "outside_forecasts"))
-        .groupBy("provider")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.count_if(errors.abs_error("mw", "predicted_mw") < errors.abs_error("mw", "naive")).alias("n_wins"),
-            mae.alias("mae"),
-            naive_mae.alias("naive_mae"),
-            F.try_divide(mae, naive_mae).alias("mae_ratio"),
-        )
+    duels = duel_terms(history, distinct_forecasts(_forecasts(spark, data_dir)), rival="naive")
+    n_pairs, own, naive = F.sum("n_scored"), F.sum("absolute"), F.sum("rival_absolute")
+    return duels.groupBy("provider").agg(
+        n_pairs.alias("n_pairs"),
+        F.sum("n_wins").alias("n_wins"),
+        (own / n_pairs).alias("mae"),
+        (naive / n_pairs).alias("naive_mae"),
+        F.try_divide(own, naive).alias("mae_ratio"),
     )
 
 
 def naive_worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten days of the test range on which last year's load was the worst forecast, over all zones."""
     tested = _with_naive(clean(read_readings(spark, data_dir))).where(from_cutoff(HOLDOUT_CUTOFF))
-    worst = accuracy.worst_days(accuracy.daily_scores(tested, [], "naive"), [])
+    worst = accuracy.worst_days(accuracy.daily_scores(accuracy.with_error_terms(tested, "naive"), []), [])
     return worst.select("rank_no", "load_date", "n_scored", "mae")
 
 

@@ -88,3 +88,12 @@ FUTURE_FEATURES_CSV = f"""
 WITH {CLEAN}, future AS ({future_hours(0, 363 * 24)})
 SELECT zone_id, ts, {CALENDAR_COLUMNS}, lag1, lag2, lag3, true AS is_future FROM ({yearly_lags("future")})
 """
+
+APPEND_FUTURE = f"""
+WITH {CLEAN},
+timeline AS (
+    SELECT *, false AS is_future FROM clean
+    UNION ALL
+    SELECT NULL, zone_id, ts, NULL, true FROM ({future_hours(0, 363 * 24)}))
+{yearly_lags("timeline")}
+"""

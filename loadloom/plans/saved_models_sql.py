@@ -39,6 +39,18 @@ SELECT reading_id, zone_id, ts, mw, prediction, abs(mw - prediction) AS abs_erro
 FROM clean LEFT JOIN history_predicted USING (zone_id, ts)
 """
 
+SAVED_MODEL_WORST_DAYS = f"""
+WITH daily AS (
+    SELECT zone_id, ts::DATE AS load_date, count(*) AS n_scored, avg(abs_error) AS mae
+    FROM ({SAVED_MODEL_SCORING}) WHERE ts >= TIMESTAMP '2015-01-01' AND prediction IS NOT NULL GROUP BY ALL),
+ranked AS (
+    SELECT *, 'worst' AS side, row_number() OVER (PARTITION BY zone_id ORDER BY mae DESC, load_date) AS place
+    FROM daily
+    UNION ALL
+    SELECT *, 'best', row_number() OVER (PARTITION BY zone_id ORDER BY mae, load_date) FROM daily)
+SELECT zone_id, side, place::INT AS rank_no, load_date, n_scored, mae FROM ranked WHERE place <= 10
+"""
+
 SAVED_MODEL_FORECAST = f"""
 WITH RECURSIVE {CLEAN}, {NODES},
 grid AS ({future_hours(0, 363 * 24)}), future AS ({yearly_lags("grid")}), {walk_trees("future")}

@@ -71,12 +71,18 @@ def week_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's clean readings in five expanding training sets, each followed by a gap and a test block."""
     history, folds = clean(read_readings(spark, data_dir)), RowFolds()
-    report_rows(folds.too_short(history), Folder(spark, scratch_path(spark, "short-zones")), "zones too short for folds")
+    report = Folder(spark, scratch_path(spark, "short-zones"))
+    report_rows(folds.too_short(history), report, "zones too short for folds")
     return folds.assign(history.drop("mw")).select(
         "fold", "reading_id", "zone_id", "pos", side_name(F.col("is_test")).alias("side")
     )
 
 
+def fold_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each zone's walk-forward folds lie on the clock, which differs by zone since they count rows."""
+    return RowFolds().layout(clean(read_readings(spark, data_dir)))
+
+
 def hour_based_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each zone has on either side of five yearly folds that are the same for all zones."""
     return ClockFolds().layout(clean(read_readings(spark, data_dir)))

@@ -25,6 +25,16 @@ FROM timed JOIN weeks ON ts > week_start AND ts < week_start + INTERVAL 7 DAY
 
 WALK_FORWARD_FOLDS = f"WITH {CLEAN}, {ROW_FOLDS} SELECT fold, reading_id, zone_id, pos, side FROM folds"
 
+FOLD_LAYOUT = f"""
+WITH {CLEAN}, {ROW_FOLDS},
+sides AS (
+    SELECT zone_id, fold, side, count(*) AS n, min(ts) AS first_ts, max(ts) AS last_ts FROM folds GROUP BY ALL)
+SELECT zone_id, fold,
+       train.n AS n_train, train.first_ts AS first_train_ts, train.last_ts AS last_train_ts,
+       test.n AS n_test, test.first_ts AS first_test_ts, test.last_ts AS last_test_ts
+FROM sides train JOIN sides test USING (zone_id, fold) WHERE train.side = 'train' AND test.side = 'test'
+"""
+
 HOUR_BASED_FOLDS = f"""
 WITH {CLEAN},
 in_every_fold AS (SELECT *, unnest(range(5))::INT AS fold FROM clean),

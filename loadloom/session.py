@@ -1,5 +1,6 @@
 """A Spark session for running the jobs. The library also works with any other session."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,6 +14,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets Spark drop a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A whole job generates more classes than the default cache of 100 holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column expression dominates the planning of wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +34,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.files.openCostInBytes": str(512 * 2**10),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),
+            # Saves about 40 ms per Python task, which adds up over the many short jobs of a sharded fit.
+            "spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower(),
         }
     return SparkSession.builder.appName("loadloom").config(map=options | dict(settings or {})).getOrCreate()
 

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import date_of
-from loadloom.functions.errors import abs_error
 from loadloom.operators.cleaning import usable
+from loadloom.operators.pair_errors import pair_error_terms
 from loadloom.operators.providers import distinct_forecasts
 from loadloom.series import LOAD
 from loadloom.sources.folders import Folder
 from loadloom.sources.growing_tables import AppendTable, KeyedTable, touched_by
+from loadloom.sources.scratch import checkpoint
 from loadloom.streaming.job import StreamJob
 
 _PLACE = ["zone_id", "load_date", "ts"]
-_SUMS = ("n_pairs", "absolute", "squared")
+_SUMS = ("n_scored", "absolute", "squared")
 
 
 def one_feed(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -32,30 +33,37 @@ class DailyError(StreamJob):
         super().__init__(folder)
         place = "zone_id bigint, load_date date, ts timestamp_ntz"
         self.readings = AppendTable(folder / "readings", f"{place}, mw double")
-        self.forecasts = AppendTable(folder / "forecasts", f"{place}, forecast_id bigint, provider string, predicted_mw double")
+        self.forecasts = AppendTable(
+            folder / "forecasts", f"{place}, forecast_id bigint, provider string, predicted_mw double"
+        )
         self.sums = KeyedTable(
             folder / "errors",
-            "provider string, load_date date, n_pairs bigint, absolute double, squared double",
+            "provider string, load_date date, n_scored bigint, absolute double, squared double",
             keys=["provider", "load_date"],
         )
 
     def process(self, batch: DataFrame, delivery: str) -> None:
         batch = batch.withColumn("load_date", date_of("ts"))
         touched = touched_by(batch, _PLACE, prune_by="load_date")
-        old_readings, old_forecasts = (touched(table.read(without=delivery)) for table in (self.readings, self.forecasts))
+        old_readings = touched(self.readings.read(without=delivery)).drop("load_date")
+        old_forecasts = checkpoint(touched(self.forecasts.read(without=delivery)))
+        unseen = distinct_forecasts(batch, "load_date").join(old_forecasts, "forecast_id", "left_anti")
         self.readings.append(usable(batch), delivery)
-        self.forecasts.append(distinct_forecasts(batch, "load_date").join(old_forecasts, "forecast_id", "left_anti"), delivery)
+        self.forecasts.append(unseen, delivery)
 
-        readings, forecasts = self.readings.read_delivery(delivery), self.forecasts.read_delivery(delivery)
-        pairs = readings.join(old_forecasts.unionByName(forecasts), _PLACE).unionByName(old_readings.join(forecasts, _PLACE))
-        error = abs_error("mw", "predicted_mw")
-        added = pairs.select(*self.sums.keys, F.lit(1).alias("n_pairs"), error.alias("absolute"), (error * error).alias("squared"))
+        readings = self.readings.read_delivery(delivery).drop("load_date")
+        forecasts = self.forecasts.read_delivery(delivery)
+        added = pair_error_terms(readings, old_forecasts.unionByName(forecasts))
+        added = added.unionByName(pair_error_terms(old_readings, forecasts))
         so_far = self.sums.read_part(touched_by(batch, ["load_date"]))
-        totals = so_far.unionByName(added).groupBy(*self.sums.keys).agg(*(F.sum(name).alias(name) for name in _SUMS))
-        self.sums.merge(totals, delivery, unique=True)
+        days = so_far.unionByName(added.select(*so_far.columns)).groupBy(*self.sums.keys)
+        self.sums.merge(days.agg(*(F.sum(name).alias(name) for name in _SUMS)), delivery, unique=True)
 
     def result(self) -> DataFrame:
-        n_pairs = F.col("n_pairs")
+        n_pairs = F.col("n_scored")
         return self.sums.read().select(
-            *self.sums.keys, n_pairs, (F.col("absolute") / n_pairs).alias("mae"), F.sqrt(F.col("squared") / n_pairs).alias("rmse")
+            *self.sums.keys,
+            n_pairs.alias("n_pairs"),
+            (F.col("absolute") / n_pairs).alias("mae"),
+            F.sqrt(F.col("squared") / n_pairs).alias("rmse"),
         )

@@ -24,7 +24,8 @@ class ForecastRequests(StreamJob):
     def __init__(self, folder: Folder, readings: DataFrame, trees: DataFrame):
         super().__init__(folder)
         self.history, self.trees = clean(readings), trees
-        self.answers = AppendTable(folder / "answers", "request_id bigint, ts timestamp_ntz, zone_id bigint, prediction double")
+        schema = "request_id bigint, ts timestamp_ntz, zone_id bigint, prediction double"
+        self.answers = AppendTable(folder / "answers", schema)
 
     def process(self, batch: DataFrame, delivery: str) -> None:
         if self.answers.has(delivery):
@@ -33,7 +34,7 @@ class ForecastRequests(StreamJob):
         asked = checkpoint(range_grids(hourly).select("request_id", *LOAD.instant))
         hours = with_yearly_features_from(asked.select(*LOAD.instant).distinct(), self.history)
         predicted = predict(hours, self.trees, LOAD.keys).select(*LOAD.instant, "prediction")
-        self.answers.append(join_lookup(asked, predicted, LOAD.instant), delivery)
+        self.answers.append(join_lookup(asked, predicted, LOAD.instant, "left"), delivery)
 
     def result(self) -> DataFrame:
         return self.answers.read()

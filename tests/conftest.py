@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from loadloom.session import build_session
+from loadloom.sources.folders import Folder
 from tests import made_up
 from tests.support import write_tables
 
@@ -24,6 +25,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def folder(spark, tmp_path):
+    return Folder(spark, str(tmp_path))
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
@@ -44,6 +50,11 @@ def awkward_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def seasonal_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("seasonal"), **made_up.seasonal_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

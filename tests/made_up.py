@@ -50,11 +50,37 @@ def seasonal_load(zone, start, hours, step=HOUR, first_id=0, level=30000.0):
         yield first_id + index, zone, ts, mw, ts + DAY
 
 
+def seasonal_tables():
+    """Load that can be forecast, from 2009 to 2018, with odd and repeated readings and some unfit zones."""
+    chance = random.Random(11)
+    starts = [datetime(2009, month, 5) + year * YEAR for year in range(10) for month in (1, 7)]
+    spans = {1: starts, 2: starts[6:], 3: starts[:4], 4: starts[-2:]}
+    rows = [
+        (zone, ts, mw + chance.gauss(0, 600))
+        for zone, stretches in spans.items()
+        for start in stretches
+        for _, _, ts, mw, _ in seasonal_load(zone, start, 60, level=29000 + 1000 * zone)
+    ]
+    files = [
+        (zone, zone, "load.csv", "Datetime,A_MW\n" + "".join(f"{ts},{mw:.1f}\n" for z, ts, mw in rows if z == zone))
+        for zone in (2, 4)
+    ]
+    rows += [(*chance.choice(rows)[:2], odd) for odd in ODD_VALUES] + chance.sample(rows, 30)
+    rows.sort(key=lambda row: row[1])
+    rows += [(1, None, 30000.0), (5, starts[-1], 25000.0), (6, starts[0], 900.0), (7, starts[0], None)]
+    return {
+        "load_readings": [(2 * number, *row, starts[-1]) for number, row in enumerate(rows)],
+        "load_files": files * 2,
+        "saved_trees": [(1, 1, [split("hour", 12, 1, 2), leaf(34000), leaf(26000)])],
+    }
+
+
 def awkward_tables():
     """Small versions of all tables, full of the rows that break careless code."""
     chance = random.Random(7)
     readings = _readings(chance)
-    instants = [(zone, ts) for _, zone, ts, _, _ in readings] + [(99, datetime(2016, 1, 1)), (1, datetime(2019, 3, 30, 23))]
+    instants = [(zone, ts) for _, zone, ts, _, _ in readings]
+    instants += [(99, datetime(2016, 1, 1)), (1, datetime(2019, 3, 30, 23))]
     return {
         "load_readings": readings,
         "load_files": _files(),
@@ -82,8 +108,10 @@ def _readings(chance):
     dense = [datetime(2015, 3, 7, 18) + timedelta(microseconds=chance.randrange(40 * 3600 * 10**6)) for _ in range(150)]
     rows += [(2, ts - back, _value(chance)) for ts in dense for back in (timedelta(0), 6 * HOUR, YEAR)]
     rows += [(3, datetime(2014, 12, 30) + step * HOUR / 2, 30000.1) for step in range(120)]
-    rows += [(-4, datetime(1969, 12, 31, 20, 30) + hour * HOUR - back * YEAR, _value(chance)) for hour in range(9) for back in (0, 1)]
-    rows += [(5, datetime(2016, 5, 1) + minutes * HOUR / 60, 900.0 + minutes) for minutes in (0, 60, 121, 150, 150, 210, 600)]
+    around_1970 = [datetime(1969, 12, 31, 20, 30) + hour * HOUR for hour in range(9)]
+    rows += [(-4, ts - back * YEAR, _value(chance)) for ts in around_1970 for back in (0, 1)]
+    low_minutes = (0, 60, 121, 150, 150, 210, 600)
+    rows += [(5, datetime(2016, 5, 1) + minutes * HOUR / 60, 900.0 + minutes) for minutes in low_minutes]
     rows += [(6, datetime(2018, 8, 3), 25000.0), (7, datetime(2018, 8, 3), None)]
     chance.shuffle(rows)
     return [(3 * index - 50, *row, datetime(2017, 1, 1) + index * HOUR) for index, row in enumerate(rows)]
@@ -110,7 +138,8 @@ def _forecasts(chance, instants):
     for number in range(700):
         (zone, ts), lead = chance.choice(instants), chance.choice(leads)
         issued_at = None if lead is None else (ts or datetime(2015, 1, 1)) - lead
-        rows.append((number, chance.choice(["north", "North", "north ", "süd"]), zone, ts, issued_at, _value(chance, 0.1)))
+        provider = chance.choice(["north", "North", "north ", "süd"])
+        rows.append((number, provider, zone, ts, issued_at, _value(chance, 0.1)))
     return _with_copies(chance, rows)
 
 
@@ -131,7 +160,7 @@ def _files():
         "0000-01-01 00:00:00,1",
         "2016-2-29 1:00:00,1",
         "2016-02-29T01:00:00,x",
-        "２016-02-29 01:00:00,1",
+        "\uff12016-02-29 01:00:00,1",
         " 2016-02-29 01:00:00,1",
         "2016-02-29 01:00:00,1 ",
         "2016-02-29 01:00:00,1.",
@@ -139,7 +168,7 @@ def _files():
         "2016-02-29 01:00:00,nan",
         '2016-02-29 01:00:00,"1"',
         "2016-02-29 01:00:00,1\r2",
-        "2016-02-29 01:00:00,1 ",
+        "2016-02-29 01:00:00,1\u2028",
         "2016-02-29 01:00:00,1,2",
         "2016-02-29 01:00:00",
         ",",
@@ -149,7 +178,7 @@ def _files():
     year = [f"{ts},{mw:.1f}" for _, _, ts, mw, _ in seasonal_load(2, datetime(2015, 1, 1), 600, 26 * HOUR)]
     contents = [
         (1, "Datetime,A_MW\n" + "\n".join(lines) + "\n"),
-        (1, "﻿Datetime,A_MW\r\n" + "\r\n".join(lines[2:])),
+        (1, "\ufeffDatetime,A_MW\r\n" + "\r\n".join(lines[2:])),
         (1, "2016-03-13 09:00:00,5\n2016-03-13 10:00:00,6\n2016-03-13 11:00:00,7\r"),
         (1, "\n2016-03-13 02:00:00,\n"),
         (2, "Datetime,B_MW\n" + "\n".join(year)),
@@ -181,7 +210,7 @@ def _requests():
         ("02-29-2015", "1-Mar-2015"),
         ("01-Foo-2015", "01-June-2015"),
         ("\t2015-01-01", "2015-01-02\n"),
-        ("２015-01-01", "0000-01-01"),
+        ("\uff12015-01-01", "0000-01-01"),
         ("2015-01-01 00:00:00", "2015-1-2"),
         ("", None),
         ("x" * 5000, "2015-01-01"),
@@ -227,7 +256,9 @@ def _trees(chance):
 
 
 def _staff(chance):
-    jobs = ["DRAFTER", "CLERK", "clerk", " CLERK", "PLANNER", "ANALYST", "ÁGENT", "ÁGENT", "АGENT", "", None]
+    jobs = ["DRAFTER", "CLERK", "clerk", " CLERK", "PLANNER", "ANALYST", "", None]
+    # A combining accent, a precomposed accent and a Cyrillic look-alike.
+    jobs += ["A\u0301GENT", "\u00c1GENT", "\u0410GENT"]
     people = [
         (
             chance.choice([" KIM  ", "LEE", "", None]),

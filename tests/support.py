@@ -44,7 +44,13 @@ _COLUMNS = {
 }
 
 # Limits so low that a few hundred rows take every plan meant for oversized groups.
-TINY_LIMITS = {limits.GROUP_ROWS: 30, limits.BROADCAST_ROWS: 2, limits.SPARSE_DAY_ROWS: 3}
+TINY_LIMITS = {
+    limits.GROUP_ROWS: 30,
+    limits.BROADCAST_ROWS: 2,
+    limits.SPARSE_DAY_ROWS: 3,
+    limits.PAIRED_FORECASTS: 1,
+    limits.SHARD_ROWS: 700,
+}
 
 
 def write_tables(folder, **tables):
@@ -93,7 +99,8 @@ def _in_order(table):
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Both tables have the same columns, types and rows, in any order. Null, NaN and 0 must match exactly."""
     actual, expected = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
