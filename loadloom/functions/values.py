@@ -1,4 +1,4 @@
-"""Tests for usable numbers."""
+"""Small helpers for numeric columns."""
 
 import math
 
@@ -23,3 +23,8 @@ def is_finite(value: Column | str) -> Column:
 def finite_or_null(value: Column | str) -> Column:
     """The value if it is an ordinary number, else null."""
     return F.when(is_finite(value), column(value))
+
+
+def lot(*identity: Column | str) -> Column:
+    """A number between 0 and 1 that looks random, but is the same for the same identity wherever it is drawn."""
+    return F.xxhash64(*identity) / 2.0**64 + 0.5

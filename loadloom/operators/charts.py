@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import seconds_between
+from loadloom.functions.values import lot
 from loadloom.operators.grids import series_extent
 from loadloom.operators.ordering import first_rows, last_rows
 from loadloom.operators.skew import join_summary
@@ -47,10 +48,10 @@ def equal_sample(readings: DataFrame, size: int = 500, seed: int = 0, series: Se
     stands for.
     """
     sizes = readings.groupBy(*series.keys).agg(F.count("*").alias("n_rows"))
-    lots = join_summary(readings, sizes, series.keys).withColumn("lot", F.xxhash64(F.lit(seed), *series.arrival))
+    lots = join_summary(readings, sizes, series.keys).withColumn("lot", lot(F.lit(seed), *series.arrival))
     # About this many lots per series pass. The chance of fewer than `size` is below exp(-100).
     finalists = 2 * size + 200
-    lots = lots.where(F.col("lot") / 2.0**64 + 0.5 <= finalists / F.col("n_rows"))
+    lots = lots.where(F.col("lot") <= finalists / F.col("n_rows"))
     drawn = first_rows(lots, series.keys, ["lot", *series.arrival], size)
     return drawn.select(
         *series.keys,

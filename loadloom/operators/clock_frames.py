@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.defaults import FRAME_SIZES
 from loadloom.functions import moments
 from loadloom.functions.clock import hour_number, hour_start, seconds_between
 from loadloom.limits import SPARSE_DAY_ROWS
-from loadloom.operators.skew import join_lookup, join_summary
+from loadloom.operators.skew import at_full_width, join_lookup, join_summary
 from loadloom.series import LOAD, Series
+from loadloom.sources.scratch import checkpoint
 
 _STATISTICS = ("count", "mean", "std", "max", "min")
 _MICROS_PER_HOUR = 3_600_000_000
@@ -39,7 +40,8 @@ def with_clock_frames(readings: DataFrame, hours: Sequence[int] = FRAME_SIZES, s
 def _sliding(rows: DataFrame, hours: Sequence[int], series: Series) -> DataFrame:
     ordered = Window.partitionBy(*series.keys).orderBy("_micros")
     aggregates = zip(_STATISTICS, (F.count, F.avg, F.stddev_samp, F.max, F.min), strict=True)
-    return rows.withColumn("_micros", F.col("_hour") * _MICROS_PER_HOUR + F.col("_offset")).withColumns(
+    rows = at_full_width(rows.withColumn("_micros", F.col("_hour") * _MICROS_PER_HOUR + F.col("_offset")), series.keys)
+    return rows.withColumns(
         {
             f"{statistic}_{n}": aggregate(series.value).over(ordered.rangeBetween(1 - n * _MICROS_PER_HOUR, 0))
             for statistic, aggregate in aggregates
@@ -50,10 +52,10 @@ def _sliding(rows: DataFrame, hours: Sequence[int], series: Series) -> DataFrame
 
 def _from_pieces(rows: DataFrame, hours: Sequence[int], series: Series) -> DataFrame:
     """Merge each frame from the tail of its first hour, the whole hours after it and the head of its last."""
-    place = [*series.keys, "_hour", "_offset"]
-    instants = rows.groupBy(*place).agg(moments.summarize(series.value).alias("part"))
-    pieces = _partial_hours(instants, hours, series).join(_whole_hours(instants, hours, series), place[:-1])
-    frames = pieces.withColumns({f"frame_{n}": moments.merge("head", f"whole_{n}") for n in hours})
+    hour = ["_hour", *series.keys]
+    instants = checkpoint(_instants(rows, series))
+    frames = _with_earlier_tails(instants, hours, series).join(_whole_hours(instants, hours, series), hour)
+    frames = frames.withColumns({f"frame_{n}": moments.merge("head", f"whole_{n}") for n in hours})
     frames = frames.withColumns({f"frame_{n}": moments.merge(f"frame_{n}", f"tail_{n}") for n in hours})
 
     statistics = []
@@ -61,33 +63,44 @@ def _from_pieces(rows: DataFrame, hours: Sequence[int], series: Series) -> DataF
         frame = F.col(f"frame_{n}")
         values = (frame["n"], moments.mean(frame), moments.sample_deviation(frame), frame["high"], frame["low"])
         statistics += [value.alias(f"{name}_{n}") for name, value in zip(_STATISTICS, values, strict=True)]
-    return join_lookup(rows, frames.select(*place, *statistics), place)
+    return join_lookup(rows, frames.select(*hour, "_offset", *statistics), [*hour, "_offset"])
+
+
+def _growing_within_hour(series: Series, *order: Column | str) -> WindowSpec:
+    return Window.partitionBy("_hour", *series.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _instants(rows: DataFrame, series: Series) -> DataFrame:
+    """Per instant, the summaries of its hour up to it (``head``) and from it on (``tail``), itself included."""
+    parts = rows.groupBy("_hour", *series.keys, "_offset").agg(moments.summarize(series.value).alias("part"))
+    head = moments.pool("part", _growing_within_hour(series, "_offset"))
+    tail = moments.pool("part", _growing_within_hour(series, F.desc("_offset")))
+    return parts.withColumns({"head": head, "tail": tail})
 
 
 def _whole_hours(instants: DataFrame, hours: Sequence[int], series: Series) -> DataFrame:
     """Per hour, the summary of the N - 1 hours before it. A series has at most one row per calendar hour."""
-    hourly = instants.groupBy(*series.keys, "_hour").agg(moments.pool("part").alias("part"))
+    first_of_hour = instants.where(F.col("head.n") == F.col("part.n"))
     ordered = Window.partitionBy(*series.keys).orderBy("_hour")
-    nothing = F.lit(None).cast(hourly.schema["part"].dataType)
+    nothing = F.lit(None).cast(instants.schema["tail"].dataType)
     wholes = (
-        (moments.pool("part", ordered.rangeBetween(1 - n, -1)) if n > 1 else nothing).alias(f"whole_{n}")
+        (moments.pool("tail", ordered.rangeBetween(1 - n, -1)) if n > 1 else nothing).alias(f"whole_{n}")
         for n in hours
     )
-    return hourly.select(*series.keys, "_hour", *wholes)
+    return first_of_hour.select("_hour", *series.keys, *wholes)
 
 
-def _partial_hours(instants: DataFrame, hours: Sequence[int], series: Series) -> DataFrame:
-    """Per instant, the summary of its hour so far, and of the rest of the hour that lies N hours back.
+def _with_earlier_tails(instants: DataFrame, hours: Sequence[int], series: Series) -> DataFrame:
+    """Per instant, its ``head`` and the tail of the next instant after the same point N hours earlier.
 
-    Every instant is copied N hours ahead, so both summaries are running aggregates within one hour.
-    An instant on the hour is in nobody's tail and needs no copies.
+    Every tail is copied N hours ahead, where it is handed down to the instants before it. The tail of an
+    instant on the hour is nobody's and needs no copies.
     """
     shift = F.col("shift")
     shifts = F.when(F.col("_offset") > 0, F.lit([0, *hours])).otherwise(F.lit([0]))
-    copies = instants.withColumn("shift", F.explode(shifts)).withColumn("_hour", F.col("_hour") + shift)
-    copies = copies.withColumns({f"part_{n}": F.when(shift == n, F.col("part")) for n in (0, *hours)})
-
-    growing = Window.partitionBy(*series.keys, "_hour").rowsBetween(Window.unboundedPreceding, 0)
-    head = moments.pool("part_0", growing.orderBy("_offset"))
-    tails = {f"tail_{n}": moments.pool(f"part_{n}", growing.orderBy(F.desc("_offset"), shift)) for n in hours}
-    return copies.withColumns({"head": head, **tails}).where(shift == 0)
+    copies = instants.withColumn("shift", F.explode(shifts)).withColumns(
+        {"_hour": F.col("_hour") + shift, "head": F.when(shift == 0, F.col("head"))}
+    )
+    later = _growing_within_hour(series, F.desc("_offset"), shift)
+    tails = {f"tail_{n}": F.last(F.when(shift == n, F.col("tail")), ignorenulls=True).over(later) for n in hours}
+    return copies.withColumns(tails).where(shift == 0)

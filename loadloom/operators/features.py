@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from loadloom.defaults import FRAME_SIZES, HORIZON, YEAR, YEARLY_LAGS
 from loadloom.functions.calendar import CALENDAR_PARTS, calendar_parts
-from loadloom.functions.clock import duration
+from loadloom.functions.clock import day_number
 from loadloom.operators.cleaning import latest_per_instant
 from loadloom.operators.grids import future_grid, series_extent
-from loadloom.operators.lags import cycle_and_phase, with_seasonal_lags, with_seasonal_lags_from
+from loadloom.operators.lags import with_seasonal_lags, with_seasonal_lags_from
 from loadloom.operators.rolling import with_rolling
-from loadloom.operators.skew import as_join_side, join_summary
+from loadloom.operators.skew import as_join_side
 from loadloom.series import LOAD, Series
 from loadloom.sources.scratch import checkpoint
 
@@ -40,12 +40,14 @@ def with_yearly_features(history: DataFrame, series: Series = LOAD) -> DataFrame
 def with_yearly_features_from(points: DataFrame, history: DataFrame, series: Series = LOAD) -> DataFrame:
     """Compute and store the yearly features of a few points in time, given a much larger history.
 
-    Only the readings that lie whole years from a point are kept for the lookup.
+    Before the lookup, the history is narrowed to the days and the minutes past the hour that lags fall on.
+    That list is much shorter than the points, so it can usually be broadcast.
     """
-    points, keys = checkpoint(points), [*series.keys, "_phase"]
-    _, phase = cycle_and_phase(series.time)
-    wanted = as_join_side(points.withColumn("_phase", phase).select(*keys).distinct())
-    reachable = history.withColumn("_phase", phase).join(wanted, keys, "left_semi")
+    points = checkpoint(points)
+    slot = {"_day": day_number(series.time), "_minute": F.minute(series.time), "_second": F.second(series.time)}
+    years_back = F.explode(F.array(*(F.col("_day") - back * YEAR.days for back, _ in enumerate(YEARLY_LAGS, 1))))
+    wanted = points.withColumns(slot).select(*series.keys, *slot).withColumn("_day", years_back).distinct()
+    reachable = history.withColumns(slot).join(as_join_side(wanted), wanted.columns, "left_semi")
     return with_calendar(checkpoint(with_seasonal_lags_from(points, reachable, series)), series)
 
 
@@ -80,17 +82,7 @@ def history_and_future(history: DataFrame, horizon: timedelta = HORIZON, series:
 
 
 def future_rows(history: DataFrame, horizon: timedelta = HORIZON, series: Series = LOAD) -> DataFrame:
-    """Only the hourly future, with ``step_no`` and yearly features.
-
-    Readings that no lag can reach, because they are too old or off the hourly grid, are not shuffled.
-    """
+    """Only the hourly future, with ``step_no`` and yearly features."""
     check_horizon(horizon)
-    extent = checkpoint(series_extent(history, series))
-    time, last = F.col(series.time), F.col("last_ts")
-    reachable = join_summary(history, extent, series.keys).where(
-        (time >= last - duration(YEAR * len(YEARLY_LAGS)))
-        & (F.minute(time) == F.minute(last))
-        & (F.second(time) == F.second(last))
-    )
-    future = future_grid(extent, horizon, series=series)
-    return with_calendar(checkpoint(with_seasonal_lags_from(future, reachable, series)), series)
+    future = future_grid(series_extent(history, series), horizon, series=series)
+    return with_yearly_features_from(future, history, series)

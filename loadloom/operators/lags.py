@@ -67,21 +67,26 @@ def with_seasonal_lags(
     and ``sized_by`` names a cheaper table in which to search.
     """
     cycle, phase = cycle_and_phase(series.time, period)
-    keys = [*series.keys, "_phase"]
+    # Spark sorts on a prefix of the first key, so the most varied one leads.
+    keys = ["_phase", *series.keys]
+    can_serve = F.col(series.value).isNotNull() & F.col(series.time).isNotNull()
+    latest = F.max_by(series.value, F.when(can_serve, series.recency))
 
-    def by_window(part: DataFrame) -> DataFrame:
+    def lags_of(aggregate: Column) -> dict[str, Column]:
         same_phase = Window.partitionBy(*keys).orderBy("_cycle")
-        latest = F.max_by(series.value, F.when(F.col(series.value).isNotNull(), series.recency))
-        return part.withColumns(
-            {name: latest.over(same_phase.rangeBetween(-back, -back)) for back, name in enumerate(names, 1)}
-        )
+        return {name: aggregate.over(same_phase.rangeBetween(-back, -back)) for back, name in enumerate(names, 1)}
+
+    def per_row(part: DataFrame) -> DataFrame:
+        return part.withColumns(lags_of(latest))
 
-    def by_joins(part: DataFrame) -> DataFrame:
-        return with_lags(part, part, {name: duration(period * back) for back, name in enumerate(names, 1)}, series)
+    def per_instant(part: DataFrame) -> DataFrame:
+        instants = part.groupBy(*keys, "_cycle").agg(latest.alias("_latest"))
+        instants = instants.withColumns(lags_of(F.max("_latest"))).drop("_latest")
+        return join_summary(part, instants, [*keys, "_cycle"], "left")
 
     phased = rows.drop(*names).withColumns({"_cycle": cycle, "_phase": phase})
     measured = None if sized_by is None else sized_by.withColumn("_phase", phase)
-    lagged = by_group_size(phased, keys, by_window, by_joins, measured) if has_repeats else by_window(phased)
+    lagged = by_group_size(phased, keys, per_row, per_instant, measured) if has_repeats else per_row(phased)
     return lagged.drop("_cycle", "_phase")
 
 

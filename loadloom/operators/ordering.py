@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.limits import GROUP_ROWS, shuffle_partitions
-from loadloom.operators.skew import by_group_size
+from loadloom.operators.skew import at_full_width, by_group_size
 from loadloom.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -108,7 +108,7 @@ def with_row_frames(
     """
 
     def ordinary(part: DataFrame) -> DataFrame:
-        return part.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
+        return at_full_width(part, keys).withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
 
     def crowded(part: DataFrame) -> DataFrame:
         size = max(GROUP_ROWS.of(part.sparkSession), reach)

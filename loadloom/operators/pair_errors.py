@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions import moments
 from loadloom.functions.errors import abs_error, error_terms
+from loadloom.functions.values import lot
 from loadloom.limits import PAIRED_FORECASTS
 from loadloom.operators.ordering import with_running
 from loadloom.operators.skew import join_summary
@@ -72,10 +73,13 @@ def duel_terms(readings: DataFrame, forecasts: DataFrame, rival: str) -> DataFra
 
 
 def _by_pile_size(readings: DataFrame, forecasts: DataFrame, by_join: Pairing, by_sorting: Pairing) -> DataFrame:
-    """Sort the instants with more than about ``PAIRED_FORECASTS`` forecasts, and join all others."""
+    """Sort the instants with more than about ``PAIRED_FORECASTS`` forecasts, and join all others.
+
+    The sizes are estimates. They only pick the plan; both plans count every pair.
+    """
     limit = PAIRED_FORECASTS.of(forecasts.sparkSession)
     fraction = min(1.0, _SIGHTINGS / limit)
-    sizes = forecasts.select(*LOAD.instant).sample(fraction, seed=0).groupBy(*LOAD.instant).count()
+    sizes = forecasts.where(lot("forecast_id") <= fraction).groupBy(*LOAD.instant).count()
     piles = checkpoint(sizes.where(F.col("count") > limit * fraction).drop("count"))
     if piles.isEmpty():
         return by_join(readings, forecasts)

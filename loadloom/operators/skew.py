@@ -88,6 +88,11 @@ def as_join_side(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if table.count() <= BROADCAST_ROWS.of(table.sparkSession) else "merge")
 
 
+def at_full_width(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` for work that is heavy for its size, keeping adaptive execution from merging partitions."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def cogroup_widely(left: DataFrame, right: DataFrame, keys: Sequence[str], groups: int) -> PandasCogroupedOps:
     """Co-group two tables for compute-heavy work on about this many groups.
 

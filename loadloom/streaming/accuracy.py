@@ -9,11 +9,9 @@ from loadloom.operators.pair_errors import pair_error_terms
 from loadloom.operators.providers import distinct_forecasts
 from loadloom.series import LOAD
 from loadloom.sources.folders import Folder
-from loadloom.sources.growing_tables import AppendTable, KeyedTable, touched_by
-from loadloom.sources.scratch import checkpoint
+from loadloom.sources.growing_tables import AppendTable, KeyedTable, touched_by, within_range_of
 from loadloom.streaming.job import StreamJob
 
-_PLACE = ["zone_id", "load_date", "ts"]
 _SUMS = ("n_scored", "absolute", "squared")
 
 
@@ -44,9 +42,9 @@ class DailyError(StreamJob):
 
     def process(self, batch: DataFrame, delivery: str) -> None:
         batch = batch.withColumn("load_date", date_of("ts"))
-        touched = touched_by(batch, _PLACE, prune_by="load_date")
-        old_readings = touched(self.readings.read(without=delivery)).drop("load_date")
-        old_forecasts = checkpoint(touched(self.forecasts.read(without=delivery)))
+        is_near = within_range_of(batch, "load_date")
+        old_readings = self.readings.read(without=delivery).where(is_near).drop("load_date")
+        old_forecasts = self.forecasts.read(without=delivery).where(is_near)
         unseen = distinct_forecasts(batch, "load_date").join(old_forecasts, "forecast_id", "left_anti")
         self.readings.append(usable(batch), delivery)
         self.forecasts.append(unseen, delivery)

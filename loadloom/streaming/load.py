@@ -11,23 +11,20 @@ from loadloom.operators.ordering import first_rows
 from loadloom.operators.rolling import MODEL_STATISTICS, rolling_columns
 from loadloom.series import LOAD
 from loadloom.sources.folders import Folder
-from loadloom.sources.growing_tables import KeyedTable, touched_by
+from loadloom.sources.growing_tables import AppendTable, KeyedTable, touched_by, within_range_of
 from loadloom.streaming.job import StreamJob
 
 
 class DailyLoad(StreamJob):
     """Each zone's daily mean, low and peak load. A restated instant replaces what was counted before.
 
-    A minimum cannot be taken back, so the days that a batch touches are recomputed from their instants.
+    A minimum cannot be taken back, so the days that a batch touches are recomputed from their readings.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.instants = KeyedTable(
-            folder / "instants",
-            "zone_id bigint, load_date date, ts timestamp_ntz, reading_id bigint, mw double",
-            keys=["zone_id", "load_date", "ts"],
-            version=["reading_id"],
+        self.readings = AppendTable(
+            folder / "readings", "zone_id bigint, load_date date, ts timestamp_ntz, reading_id bigint, mw double"
         )
         self.days = KeyedTable(
             folder / "days",
@@ -37,10 +34,11 @@ class DailyLoad(StreamJob):
         )
 
     def process(self, batch: DataFrame, delivery: str) -> None:
-        arrived = clean(batch)
-        self.instants.merge(latest_per_instant(arrived).withColumn("load_date", date_of("ts")), delivery, unique=True)
-        touched = touched_by(arrived.withColumn("load_date", date_of("ts")), self.days.keys, prune_by="load_date")
-        days = self.instants.read_part(touched).groupBy(*self.days.keys)
+        self.readings.append(clean(batch).withColumn("load_date", date_of("ts")), delivery)
+        arrived = self.readings.read_delivery(delivery)
+        near = self.readings.read().where(within_range_of(arrived, "load_date"))
+        instants = latest_per_instant(near.transform(touched_by(arrived, self.days.keys)))
+        days = instants.groupBy("zone_id", date_of("ts").alias("load_date"))
         figures = days.agg(
             F.count("*").alias("n_instants"),
             F.avg("mw").alias("mean_mw"),

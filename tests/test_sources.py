@@ -95,7 +95,7 @@ def test_the_newest_version_wins_and_removals_are_remembered(spark, folder, comp
     for name, rows in deliveries:
         table.merge(table_of(spark, *rows), name, removed=F.col("value") == "gone")
     assert sorted(table.read().collect()) == [(1, 2, "newer"), (3, 5, "first"), (4, 0, "first"), (5, 1, "added")]
-    wanted = touched_by(table_of(spark, (1, 0, ""), (2, 0, "")), ["key"], prune_by="key")
+    wanted = touched_by(table_of(spark, (1, 0, ""), (2, 0, "")), ["key"])
     assert table.read_part(wanted).collect() == [(1, 2, "newer")]
 
 
