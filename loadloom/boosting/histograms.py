@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from loadloom.boosting.settings import BASE_SCORE
 
@@ -84,11 +85,11 @@ class Block:
     @classmethod
     def of(cls, cells: pa.Table, bins: Bins) -> "Block":
         """Bin cells that nothing has been predicted for yet."""
-        cells = cells.sort_by([(name, "ascending") for name in ("_is_test", *bins.features)])
+        order = pc.sort_indices(cells, [(name, "ascending") for name in ("_is_test", *bins.features)]).to_numpy()
+        counts, means, spreads = (cells[name].to_numpy().astype(float)[order] for name in ("_n", "_mean", "_m2"))
         first_test = len(cells) - np.count_nonzero(cells["_is_test"].to_numpy())
-        counts, residuals = cells["_n"].to_numpy().astype(float), cells["_mean"].to_numpy() - BASE_SCORE
-        spread = _by_side(cells["_m2"].to_numpy(), first_test)
-        return cls(bins.assign(cells), counts, residuals, first_test, spread, bins.widths)
+        binned = bins.assign(cells).take(order, axis=1)
+        return cls(binned, counts, means - BASE_SCORE, first_test, _by_side(spreads, first_test), bins.widths)
 
     def arrays(self) -> tuple:
         """The plain values from which ``Block(*arrays)`` makes this block again."""

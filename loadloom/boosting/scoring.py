@@ -5,7 +5,8 @@ dealt into shards of bounded size, and every shard is co-grouped with a copy of
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import cache, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,34 +18,48 @@ from pyspark.sql.types import StructType
 from loadloom.boosting.settings import BASE_SCORE
 from loadloom.limits import SHARD_ROWS
 from loadloom.operators.grids import explode_steps
-from loadloom.operators.skew import cogroup_widely, join_summary
+from loadloom.operators.skew import cogroup_in_turn, join_summary
 from loadloom.sources.scratch import checkpoint
 
+# The trees of a model keep asking the same questions, so this many recent answers are kept per shard.
+_REMEMBERED_QUESTIONS = 256
+
+
+def _node_lists(trees: pa.Table) -> Iterator[dict[str, np.ndarray]]:
+    """Each tree in ``tree_id`` order, as one array per field of its nodes."""
+    lists = trees.sort_by("tree_id")["nodes"].combine_chunks()
+    nodes = lists.flatten()
+    fields = {field.name: nodes.field(field.name).to_numpy(zero_copy_only=False) for field in nodes.type}
+    for start, end in pairwise(lists.offsets.to_pylist()):
+        yield {name: values[start:end] for name, values in fields.items()}
+
 
 def _staged_predictions(rows: pa.Table, trees: pa.Table) -> Iterator[np.ndarray]:
-    """The predictions after each tree, in ``tree_id`` order. The same array is updated and yielded again.
+    """The predictions after each tree. The same array is updated and yielded again.
 
     A row goes left if its feature is below the threshold; a missing feature follows ``missing_left``.
     """
 
     @cache
-    def feature(name: str) -> np.ndarray:
-        return rows[name].to_numpy().astype(float)
+    def values_of(feature: str) -> np.ndarray:
+        return rows[feature].to_numpy().astype(float)
+
+    @lru_cache(_REMEMBERED_QUESTIONS)
+    def goes_left(feature: str, threshold: float, missing_left: bool) -> np.ndarray:
+        return ~(values_of(feature) >= threshold) if missing_left else values_of(feature) < threshold
 
     predictions = np.full(len(rows), BASE_SCORE)
-    for nodes in trees.sort_by("tree_id")["nodes"].to_pylist():
-        leaf = np.zeros(len(rows), np.min_scalar_type(len(nodes)))
+    for tree in _node_lists(trees):
+        leaf = np.zeros(len(rows), np.min_scalar_type(len(tree["feature"])))
         pending = [(0, np.ones(len(rows), bool))]
         while pending:
-            position, here = pending.pop()
-            node = nodes[position]
-            if node["feature"] is None:
-                leaf += here.view(np.uint8) * leaf.dtype.type(position)
-                continue
-            values = feature(node["feature"])
-            left = here & (~(values >= node["threshold"]) if node["missing_left"] else values < node["threshold"])
-            pending += [(node["left_child"], left), (node["right_child"], here ^ left)]
-        predictions += np.array([node["leaf_value"] for node in nodes], float).take(leaf)
+            node, here = pending.pop()
+            if tree["feature"][node] is None:
+                leaf += here.view(np.uint8) * leaf.dtype.type(node)
+            else:
+                left = here & goes_left(tree["feature"][node], tree["threshold"][node], tree["missing_left"][node])
+                pending += [(int(tree["left_child"][node]), left), (int(tree["right_child"][node]), here ^ left)]
+        predictions += tree["leaf_value"].take(leaf)
         yield predictions
 
 
@@ -59,7 +74,8 @@ def _shards_with_trees(
     )
     copies = explode_steps(trees.join(sizes, list(keys)), F.col("_shards"), "_shard")
     (n_shards,) = sizes.agg(F.sum("_shards")).first()
-    return cogroup_widely(dealt, copies, shard_keys, n_shards or 0)
+    # Twice as many turns as shards keep the hash from piling many onto one task.
+    return cogroup_in_turn(dealt, copies, shard_keys, F.hash(*shard_keys), 2 * (n_shards or 0))
 
 
 def predict(rows: DataFrame, trees: DataFrame, keys: Sequence[str], name: str = "prediction") -> DataFrame:
@@ -68,13 +84,14 @@ def predict(rows: DataFrame, trees: DataFrame, keys: Sequence[str], name: str =
     The rows need a column for every feature that the trees name, and should carry an id or time that
     tells them apart.
     """
+    columns = rows.columns
 
     def predict_shard(shard: pa.Table, model: pa.Table) -> pa.Table:
         *_, predictions = pa.nulls(len(shard), pa.float64()), *_staged_predictions(shard, model)
-        return shard.drop_columns("_shard").append_column(name, pa.array(predictions))
+        return shard.select(columns).append_column(name, pa.array(predictions))
 
     schema = StructType(list(rows.schema.toNullable())).add(name, "double")
-    return _shards_with_trees(rows, trees, keys, rows.columns).applyInArrow(predict_shard, schema)
+    return _shards_with_trees(rows, trees, keys, columns).applyInArrow(predict_shard, schema)
 
 
 def error_curve(

@@ -22,7 +22,8 @@ from loadloom.boosting.histograms import Bins, Block
 from loadloom.boosting.settings import Settings
 from loadloom.boosting.sharded import ShardedCells
 from loadloom.limits import FIT_TASK_BYTES, SHARD_ROWS
-from loadloom.operators.skew import cogroup_widely, join_summary
+from loadloom.operators.ordering import with_table_position
+from loadloom.operators.skew import cogroup_in_turn, join_summary
 from loadloom.sources.folders import Folder
 from loadloom.sources.scratch import scratch_path
 from loadloom.sources.tables import TREE_NODES
@@ -78,9 +79,7 @@ def fit(training: TrainingSet, settings: Settings) -> Fit:
     n_small, n_large = trainable.agg(F.count_if(~is_large), F.count_if(is_large)).first()
 
     if n_small:
-        small = trainable.where(~is_large)
-        part = TrainingSet(keys, training.features, join_summary(training.cells, small.select(*keys), keys), small)
-        _fit_in_tasks(part, settings, schema, n_small).write.parquet(store.path)
+        _fit_in_tasks(training, trainable.where(~is_large), n_small, settings).write.parquet(store.path)
     if n_large:
         large = trainable.where(is_large).toLocalIterator()
         while layouts := [row.asDict(recursive=True) for row in islice(large, _SHARDED_AT_ONCE)]:
@@ -92,18 +91,22 @@ def _keyed(training: TrainingSet, columns: str) -> StructType:
     return StructType([*training.layouts.select(*training.keys).schema, *StructType.fromDDL(columns)])
 
 
-def _fit_in_tasks(training: TrainingSet, settings: Settings, schema: StructType, n_models: int) -> DataFrame:
-    keys, features, arrow_schema = training.keys, training.features, to_arrow_schema(schema)
+def _fit_in_tasks(training: TrainingSet, layouts: DataFrame, n_models: int, settings: Settings) -> DataFrame:
+    """Fit each model in a task of its own. The largest start first, so that none is left running alone."""
+    keys, features, schema = training.keys, training.features, _keyed(training, _GROWN)
+    arrow_schema = to_arrow_schema(schema)
 
-    def fit_model(cells: pa.Table, layouts: pa.Table) -> pa.Table:
-        (layout,) = layouts.to_pylist()
+    def fit_model(cells: pa.Table, own_layout: pa.Table) -> pa.Table:
+        (layout,) = own_layout.to_pylist()
         bins = Bins(features, layout["cuts"])
         block = Block.of(cells, bins)
         booster = boost(bins, layout["n_train"], layout["n_test"], settings)
         (trees,) = run_together({0: booster}, lambda requests: {0: block.measure(requests[0])}).values()
         return pa.Table.from_pylist([layout | tree for tree in trees], arrow_schema)
 
-    return cogroup_widely(training.cells, training.layouts, keys, n_models).applyInArrow(fit_model, schema)
+    queue = with_table_position(layouts, [F.desc("n_cells"), *keys], "_turn")
+    queued_cells = join_summary(training.cells, queue.select(*keys, "_turn"), keys)
+    return cogroup_in_turn(queued_cells, queue, keys, F.col("_turn"), n_models).applyInArrow(fit_model, schema)
 
 
 def _fit_sharded(

@@ -155,4 +155,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loadloom").setLevel(logging.INFO)
-    args.run(build_session(args.local_cores), args)
+    with build_session(args.local_cores) as spark:
+        args.run(spark, args)

@@ -36,7 +36,7 @@ PAIRED_FORECASTS = Limit("spark.loadloom.pairedForecasts", 500)
 SHARD_ROWS = Limit("spark.loadloom.shardRows", 100_000)
 
 # Training data that one task may hold. A larger model is fitted across many tasks.
-FIT_TASK_BYTES = Limit("spark.loadloom.fitTaskBytes", 256 * 2**20)
+FIT_TASK_BYTES = Limit("spark.loadloom.fitTaskBytes", 128 * 2**20)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loadloom.defaults import YEAR, YEARLY_LAGS
 from loadloom.functions.clock import DAY, day_number, duration, months
 from loadloom.operators.cleaning import latest_per_instant
-from loadloom.operators.skew import by_group_size, join_lookup
+from loadloom.operators.skew import by_group_size, join_lookup, join_summary
 from loadloom.series import LOAD, Series
 
 

@@ -16,6 +16,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 # Sizes are estimated from enough rows to see a group at the limit this many times.
 _SIGHTINGS = 400
+_TASKS_PER_PARTITION = 16
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -93,13 +94,16 @@ def at_full_width(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def cogroup_widely(left: DataFrame, right: DataFrame, keys: Sequence[str], groups: int) -> PandasCogroupedOps:
-    """Co-group two tables for compute-heavy work on about this many groups.
+def cogroup_in_turn(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], turn: Column, turns: int
+) -> PandasCogroupedOps:
+    """Co-group two tables for compute-heavy work, dealing the groups out to tasks by the integer ``turn``.
 
-    Adaptive execution sizes partitions by bytes and would queue such groups up behind each other.
-    Several fixed partitions per group make it unlikely that two share a task.
+    Adaptive execution sizes partitions by bytes and would queue such groups up behind each other. Here each
+    of ``turns`` gets its own task, up to a multiple of the shuffle width. Both sides gain a column ``_task``.
     """
-    tasks = 4 * min(max(groups, 1), 4 * shuffle_partitions(left.sparkSession))
+    tasks = min(max(turns, 1), _TASKS_PER_PARTITION * shuffle_partitions(left.sparkSession))
     # Spark refuses a co-group whose sides share column identities, so the right side gets new ones.
-    first, second = (side.repartition(tasks, *keys).groupBy(*keys) for side in (left, right.toDF(*right.columns)))
+    sides = (side.withColumn("_task", turn.cast("int")) for side in (left, right.toDF(*right.columns)))
+    first, second = (side.repartitionById(tasks, "_task").groupBy("_task", *keys) for side in sides)
     return first.cogroup(second)
