@@ -87,8 +87,9 @@ def predict(rows: DataFrame, trees: DataFrame, keys: Sequence[str], name: str =
     columns = rows.columns
 
     def predict_shard(shard: pa.Table, model: pa.Table) -> pa.Table:
-        *_, predictions = pa.nulls(len(shard), pa.float64()), *_staged_predictions(shard, model)
-        return shard.select(columns).append_column(name, pa.array(predictions))
+        stages = list(_staged_predictions(shard, model))
+        predictions = pa.array(stages[-1]) if stages else pa.nulls(len(shard), pa.float64())
+        return shard.select(columns).append_column(name, predictions)
 
     schema = StructType(list(rows.schema.toNullable())).add(name, "double")
     return _shards_with_trees(rows, trees, keys, columns).applyInArrow(predict_shard, schema)
@@ -114,7 +115,7 @@ def error_curve(
                 .append_column("n_scored", pa.array([len(part)]))
                 .append_column("squared", pa.array([squared], pa.list_(pa.float64())))
             )
-        return pa.concat_tables(parts) if parts else pa.table({})
+        return pa.concat_tables(parts)
 
     sums = StructType.fromDDL("n_scored bigint, squared array<double>")
     schema = StructType([*rows.select(*keys, side).schema.toNullable(), *sums])

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import accumulate, islice
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,7 +33,7 @@ _GROWN = (
     "n_train bigint, n_test bigint, best_tree_id bigint"
 )
 # How many sharded models share their Spark jobs. This bounds the histograms that come back at once.
-_SHARDED_AT_ONCE = 16
+_SHARDED_AT_ONCE = 10
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,6 @@ class Fit:
 def fit(training: TrainingSet, settings: Settings) -> Fit:
     """Fit every model that has training rows. The result is stored, so using it never fits again."""
     spark, keys = training.cells.sparkSession, training.keys
-    schema = _keyed(training, _GROWN)
     store = Folder(spark, scratch_path(spark, "fit"))
 
     cells_per_task = max(1, FIT_TASK_BYTES.of(spark) // (8 * len(training.cells.columns)))
@@ -79,20 +78,26 @@ def fit(training: TrainingSet, settings: Settings) -> Fit:
     n_small, n_large = trainable.agg(F.count_if(~is_large), F.count_if(is_large)).first()
 
     if n_small:
-        _fit_in_tasks(training, trainable.where(~is_large), n_small, settings).write.parquet(store.path)
+        _fit_in_tasks(training, _queue(trainable.where(~is_large), keys), n_small, settings).write.parquet(store.path)
     if n_large:
-        large = trainable.where(is_large).toLocalIterator()
-        while layouts := [row.asDict(recursive=True) for row in islice(large, _SHARDED_AT_ONCE)]:
-            _fit_sharded(training, layouts, settings, schema, cells_per_task).write.mode("append").parquet(store.path)
-    return Fit(keys, store.create().read(schema))
+        queue = _queue(trainable.where(is_large), keys)
+        for first in range(0, n_large, _SHARDED_AT_ONCE):
+            layouts = queue.where(F.col("_turn").between(first, first + _SHARDED_AT_ONCE - 1)).toArrow().to_pylist()
+            _fit_sharded(training, layouts, settings, cells_per_task).write.mode("append").parquet(store.path)
+    return Fit(keys, store.create().read(_keyed(training, _GROWN)))
 
 
 def _keyed(training: TrainingSet, columns: str) -> StructType:
     return StructType([*training.layouts.select(*training.keys).schema, *StructType.fromDDL(columns)])
 
 
-def _fit_in_tasks(training: TrainingSet, layouts: DataFrame, n_models: int, settings: Settings) -> DataFrame:
-    """Fit each model in a task of its own. The largest start first, so that none is left running alone."""
+def _queue(layouts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each model its ``_turn``. The largest start first, so that none is left running alone."""
+    return with_table_position(layouts, [F.desc("n_cells"), *keys], "_turn")
+
+
+def _fit_in_tasks(training: TrainingSet, queue: DataFrame, n_models: int, settings: Settings) -> DataFrame:
+    """Fit each model of the queue in a task of its own."""
     keys, features, schema = training.keys, training.features, _keyed(training, _GROWN)
     arrow_schema = to_arrow_schema(schema)
 
@@ -104,14 +109,13 @@ def _fit_in_tasks(training: TrainingSet, layouts: DataFrame, n_models: int, sett
         (trees,) = run_together({0: booster}, lambda requests: {0: block.measure(requests[0])}).values()
         return pa.Table.from_pylist([layout | tree for tree in trees], arrow_schema)
 
-    queue = with_table_position(layouts, [F.desc("n_cells"), *keys], "_turn")
     queued_cells = join_summary(training.cells, queue.select(*keys, "_turn"), keys)
     return cogroup_in_turn(queued_cells, queue, keys, F.col("_turn"), n_models).applyInArrow(fit_model, schema)
 
 
-def _fit_sharded(
-    training: TrainingSet, layouts: Sequence[dict], settings: Settings, schema: StructType, cells_per_task: int
-) -> DataFrame:
+def _fit_sharded(training: TrainingSet, layouts: Sequence[dict], settings: Settings, cells_per_task: int) -> DataFrame:
+    """Fit a few large models in step, with one Spark job per tree level."""
+    schema = _keyed(training, _GROWN)
     bins = {model: Bins(training.features, layout["cuts"]) for model, layout in enumerate(layouts)}
     boosters = {
         model: boost(bins[model], layout["n_train"], layout["n_test"], settings) for model, layout in enumerate(layouts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.clock import HOUR, duration, hour_number, hour_start
 from loadloom.limits import shuffle_partitions
 from loadloom.operators.cleaning import latest_per_instant
+from loadloom.operators.skew import at_full_width
 from loadloom.series import LOAD, Series
 
 _CHUNK = 2048
@@ -54,7 +55,7 @@ def regular_hours(readings: DataFrame, series: Series = LOAD) -> DataFrame:
     )
     # However dense a series is, it has at most one row per calendar hour from here on.
     ordered = Window.partitionBy(*series.keys).orderBy("hour")
-    stretches = hourly.withColumns(
+    stretches = at_full_width(hourly, series.keys).withColumns(
         {
             "length": F.coalesce(F.lead("hour").over(ordered) - F.col("hour"), F.lit(1)),
             "rise": F.lead(value).over(ordered) - value,

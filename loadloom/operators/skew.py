@@ -31,8 +31,9 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fraction = min(1.0, _SIGHTINGS / limit)
     group = F.xxhash64(*keys)
     sizes = rows.select(*keys).sample(fraction, seed=0).select(group.alias("group")).rollup("group").count()
-    total, *largest = sizes.orderBy(F.desc("count"), "group").take(partitions + 1) or [None]
-    crowded = [row["group"] for row in largest if row["count"] > max(limit * fraction, total["count"] / partitions)]
+    # The first row is the total over all groups.
+    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"), "group").take(partitions + 1)
+    crowded = [row["group"] for row in largest[1:] if row["count"] > largest[0]["count"] / partitions]
     return group.isin(crowded) if crowded else None
 
 

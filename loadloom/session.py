@@ -19,6 +19,8 @@ _SETTINGS = {
     # Recording a Python call site per column expression dominates the planning of wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Batch jobs want throughput rather than short pauses.
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=10"
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,6 +33,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     if local_cores:
         options |= {
             "spark.master": f"local[{local_cores}]",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.files.openCostInBytes": str(512 * 2**10),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),

@@ -9,7 +9,7 @@ from loadloom.operators.pair_errors import pair_error_terms
 from loadloom.operators.providers import distinct_forecasts
 from loadloom.series import LOAD
 from loadloom.sources.folders import Folder
-from loadloom.sources.growing_tables import AppendTable, KeyedTable, touched_by, within_range_of
+from loadloom.sources.growing_tables import AppendTable, KeyedTable, on_days_of, touched_by
 from loadloom.streaming.job import StreamJob
 
 _SUMS = ("n_scored", "absolute", "squared")
@@ -42,7 +42,7 @@ class DailyError(StreamJob):
 
     def process(self, batch: DataFrame, delivery: str) -> None:
         batch = batch.withColumn("load_date", date_of("ts"))
-        is_near = within_range_of(batch, "load_date")
+        is_near = on_days_of(batch)
         old_readings = self.readings.read(without=delivery).where(is_near).drop("load_date")
         old_forecasts = self.forecasts.read(without=delivery).where(is_near)
         unseen = distinct_forecasts(batch, "load_date").join(old_forecasts, "forecast_id", "left_anti")

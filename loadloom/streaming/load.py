@@ -11,7 +11,7 @@ from loadloom.operators.ordering import first_rows
 from loadloom.operators.rolling import MODEL_STATISTICS, rolling_columns
 from loadloom.series import LOAD
 from loadloom.sources.folders import Folder
-from loadloom.sources.growing_tables import AppendTable, KeyedTable, touched_by, within_range_of
+from loadloom.sources.growing_tables import AppendTable, KeyedTable, on_days_of, touched_by
 from loadloom.streaming.job import StreamJob
 
 
@@ -36,7 +36,7 @@ class DailyLoad(StreamJob):
     def process(self, batch: DataFrame, delivery: str) -> None:
         self.readings.append(clean(batch).withColumn("load_date", date_of("ts")), delivery)
         arrived = self.readings.read_delivery(delivery)
-        near = self.readings.read().where(within_range_of(arrived, "load_date"))
+        near = self.readings.read().where(on_days_of(arrived))
         instants = latest_per_instant(near.transform(touched_by(arrived, self.days.keys)))
         days = instants.groupBy("zone_id", date_of("ts").alias("load_date"))
         figures = days.agg(

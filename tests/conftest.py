@@ -15,7 +15,6 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
         # A zone with daylight saving time, so that any detour of a clock time through the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }

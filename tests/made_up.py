@@ -181,7 +181,7 @@ def _files():
         (1, "\ufeffDatetime,A_MW\r\n" + "\r\n".join(lines[2:])),
         (1, "2016-03-13 09:00:00,5\n2016-03-13 10:00:00,6\n2016-03-13 11:00:00,7\r"),
         (1, "\n2016-03-13 02:00:00,\n"),
-        (2, "Datetime,B_MW\n" + "\n".join(year)),
+        (2, "Datetime,B_MW\n" + "\n".join([*year[:498], "cut", "cut", *year[498:], "cut"])),
         (-3, "Datetime,_MW\n2016-03-13 02:00:00,25000\n2016-03-13 03:00:00,-7"),
         (4, "Datetime,A,B_MW\n"),
         (4, "Datetime,A_MW\r"),
