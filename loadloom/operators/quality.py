@@ -11,7 +11,9 @@ from loadloom.functions.values import finite_or_null
 from loadloom.operators.cleaning import is_clean
 from loadloom.operators.grids import explode_steps
 from loadloom.operators.ordering import with_running
+from loadloom.operators.skew import as_join_side
 from loadloom.series import LOAD, Series
+from loadloom.sources.scratch import checkpoint
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -58,16 +60,18 @@ def gaps(readings: DataFrame, floor: float = OUTLIER_FLOOR_MW, series: Series =
     hourly = readings.where(is_clean(floor, series)).groupBy(*keys, hour_number(time).alias("hour"))
     hourly = hourly.agg(F.min(time).alias("after_ts"), F.max(time).alias("last_ts"))
     neighbours = hourly.withColumn("before_ts", F.lag("last_ts").over(Window.partitionBy(*keys).orderBy("hour")))
-    holes = neighbours.where(after > before + duration(HOUR)).select(*keys, before, after)
+    holes = checkpoint(neighbours.where(after > before + duration(HOUR)).select(*keys, before, after))
 
     # Matching by day shows a dropped instant only the few holes of its own day.
     hole_days = explode_steps(holes, day_number(after) - day_number(before) + 1, "day", spread=False)
-    hole_days = hole_days.withColumn("day", day_number(before) + F.col("day"))
+    hole_days = as_join_side(hole_days.withColumn("day", day_number(before) + F.col("day")))
     dropped = readings.where(time.isNotNull() & ~kept).groupBy(*series.instant).count()
-    matched = hole_days.join(dropped.withColumn("day", day_number(time)), [*keys, "day"], "left")
-    return matched.groupBy(*keys, before, after).agg(
-        hours_between(before, after).alias("gap_hours"),
-        F.sum(F.when((time > before) & (time < after), F.col("count")).otherwise(0)).alias("n_dropped"),
+    matched = dropped.withColumn("day", day_number(time)).join(hole_days, [*keys, "day"])
+    inside = matched.where((time > before) & (time < after)).select(*holes.columns, "count")
+    return (
+        inside.unionByName(holes.withColumn("count", F.lit(0)))
+        .groupBy(*holes.columns)
+        .agg(hours_between(before, after).alias("gap_hours"), F.sum("count").alias("n_dropped"))
     )
 
 

@@ -1,60 +1,23 @@
-"""Stored tables that follow corrections and withdrawals of the load history."""
+"""The table of yearly lags, and how far corrections reach into it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.defaults import OUTLIER_FLOOR_MW, YEARLY_LAGS
-from loadloom.operators.cleaning import clean, is_clean, latest_per_instant, timed
+from loadloom.operators.cleaning import is_clean, latest_per_instant
 from loadloom.operators.lags import cycle_and_phase, with_seasonal_lags
 from loadloom.series import LOAD, Series
-from loadloom.sources.folders import Folder
-from loadloom.sources.growing_tables import AppendTable, KeyedTable
 from loadloom.sources.scratch import checkpoint
-from loadloom.sources.tables import SCHEMAS
+
+LAG_VALUES = ("mw", *YEARLY_LAGS)
 
 _REVISIONS = Series(arrival=("revision_id",))
 _ONE_ROW_PER_INSTANT = Series(arrival=("ts",))
-_START = "start"
-_LAG_VALUES = ("mw", *YEARLY_LAGS)
-
-
-class RevisedHistory:
-    """One value per zone and instant, into which revisions are merged.
-
-    The revision with the highest ``revision_id`` decides an instant, in whichever delivery it comes.
-    """
-
-    def __init__(self, folder: Folder):
-        schema = "zone_id bigint, ts timestamp_ntz, mw double, revision_id bigint"
-        self.table = KeyedTable(folder / "history", schema, LOAD.instant, version=["revision_id"])
-        self.quarantine = AppendTable(folder / "quarantine", SCHEMAS["load_revisions"])
-
-    def start_from(self, readings: DataFrame) -> None:
-        """Store the last reading of every instant, unless the history has been started already."""
-        metered = latest_per_instant(timed(readings)).withColumn("revision_id", F.lit(None).cast("long"))
-        self.table.merge(metered, _START, unique=True)
-
-    def merge(self, revisions: DataFrame, delivery: str) -> None:
-        """Apply a delivery of revisions. Those without a time go to the quarantine."""
-        self.quarantine.append_unseen(revisions.where(F.col("ts").isNull()).distinct(), delivery, "revision_id")
-        self.table.merge(timed(revisions), delivery, removed=F.col("withdrawn"))
-
-    def read(self) -> DataFrame:
-        """The current history, with the ``revision_id`` that decided each value, if any."""
-        return self.table.read()
-
-    def with_origin(self) -> DataFrame:
-        """The current history, telling values ``kept`` as metered from ``updated`` and ``inserted`` ones."""
-        current, is_revised = self.read(), F.col("revision_id").isNotNull()
-        metered = self.table.read_delivery(_START).select(*LOAD.instant, F.lit("updated").alias("origin"))
-        revised = current.where(is_revised).join(metered, LOAD.instant, "left").fillna({"origin": "inserted"})
-        kept = current.where(~is_revised).withColumn("origin", F.lit("kept"))
-        return kept.unionByName(revised).drop("revision_id")
 
 
 def lag_table(history: DataFrame) -> DataFrame:
     """One row per instant of a clean history: ``zone_id, ts, mw, lag1, lag2, lag3``."""
-    return with_seasonal_lags(latest_per_instant(history), has_repeats=False).select(*LOAD.instant, *_LAG_VALUES)
+    return with_seasonal_lags(latest_per_instant(history), has_repeats=False).select(*LOAD.instant, *LAG_VALUES)
 
 
 def lag_changes(stored: DataFrame, revisions: DataFrame, floor: float = OUTLIER_FLOOR_MW) -> DataFrame:
@@ -70,41 +33,13 @@ def lag_changes(stored: DataFrame, revisions: DataFrame, floor: float = OUTLIER_
     _, phase = cycle_and_phase("ts")
     reached = verdicts.select("zone_id", phase.alias("phase"))
     affected = stored.withColumn("phase", phase).join(reached, ["zone_id", "phase"], "left_semi")
-    before = affected.select(*LOAD.instant, F.struct(*_LAG_VALUES).alias("old"))
+    before = affected.select(*LOAD.instant, F.struct(*LAG_VALUES).alias("old"))
 
     old, new = F.col("old"), F.col("new")
     revised = before.join(verdicts, LOAD.instant, "full").select(
         *LOAD.instant, old, F.when(F.col("revision_id").isNull(), old["mw"]).otherwise(F.col("mw")).alias("mw")
     )
     after = with_seasonal_lags(revised, _ONE_ROW_PER_INSTANT, has_repeats=False)
-    compared = after.withColumn("new", F.when(F.col("mw").isNotNull(), F.struct(*_LAG_VALUES)))
+    compared = after.withColumn("new", F.when(F.col("mw").isNotNull(), F.struct(*LAG_VALUES)))
     change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return compared.where(~old.eqNullSafe(new)).select(*LOAD.instant, change.alias("change"), "new.*")
-
-
-class LagStore:
-    """A stored :func:`lag_table` that is patched, not rebuilt, when revisions come in."""
-
-    def __init__(self, folder: Folder, floor: float = OUTLIER_FLOOR_MW):
-        instant, values = "zone_id bigint, ts timestamp_ntz", ", ".join(f"{name} double" for name in _LAG_VALUES)
-        self.floor = floor
-        self.table = KeyedTable(folder / "lags", f"{instant}, {values}", LOAD.instant)
-        self.changes = AppendTable(folder / "changes", f"{instant}, change string, {values}")
-        self._seen = AppendTable(folder / "revisions", SCHEMAS["load_revisions"])
-
-    def start_from(self, readings: DataFrame) -> None:
-        """Store the lag table of the clean readings, unless it has been started already."""
-        self.table.merge(lag_table(clean(readings, self.floor)), _START, unique=True)
-
-    def refresh(self, revisions: DataFrame, delivery: str) -> DataFrame:
-        """Merge just the rows that a delivery of revisions changes, and return them.
-
-        Earlier revisions of the same instants take part, so one that arrives late cannot undo a newer one.
-        """
-        if not self.changes.has(delivery):
-            self._seen.append(revisions, delivery)
-            rivals = self._seen.read(without=delivery).join(revisions, LOAD.instant, "left_semi")
-            self.changes.append(lag_changes(self.table.read(), revisions.unionByName(rivals), self.floor), delivery)
-        changes = self.changes.read_delivery(delivery)
-        self.table.merge(changes, delivery, removed=F.col("change") == "delete", unique=True)
-        return changes

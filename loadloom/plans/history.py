@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from loadloom.defaults import OUTLIER_FLOOR_MW
 from loadloom.operators.cleaning import below_floor, clean, is_clean, latest_per_instant, timed
 from loadloom.operators.ordering import with_position, with_table_position
-from loadloom.operators.revisions import LagStore, RevisedHistory
 from loadloom.series import LOAD
 from loadloom.sources.folders import Folder, published, publishing
 from loadloom.sources.scratch import scratch_path
 from loadloom.sources.tables import read_readings, read_table
+from loadloom.stores import LagStore, RevisedHistory
 
 logger = logging.getLogger(__name__)
 

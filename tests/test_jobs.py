@@ -13,11 +13,12 @@ from loadloom.cli import build_parser
 from loadloom.functions.errors import rmse
 from loadloom.operators.cleaning import clean
 from loadloom.operators.features import ROLLING_FEATURES, with_yearly_features
-from loadloom.operators.revisions import LagStore, RevisedHistory, lag_table
+from loadloom.operators.revisions import lag_table
 from loadloom.operators.splits import from_cutoff
 from loadloom.plans import features, history, holdout, ingest, ranges, splits
 from loadloom.sources.folders import Folder
 from loadloom.sources.tables import read_readings, read_table
+from loadloom.stores import LagStore, RevisedHistory
 from tests.made_up import HOUR, seasonal_load
 from tests.support import assert_same_rows, write_tables
 
