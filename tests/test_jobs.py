@@ -62,7 +62,7 @@ def csv_lines(path, name):
 
 
 def meter_file(rows):
-    return "Datetime,EAST_MW\n" + "".join(f"{ts},{mw}\n" for _, zone, ts, mw, _ in rows if zone == 1)
+    return "Datetime,NORTH_MW\n" + "".join(f"{ts},{mw}\n" for _, zone, ts, mw, _ in rows if zone == 1)
 
 
 def land(landing, zone, file_id, text):

@@ -43,13 +43,13 @@ def test_csv_readings_with_unreadable_fields_stay_as_nulls(spark, tmp_path):
     ]
 
 
-def test_a_single_meter_export_is_numbered_in_file_order(spark, tmp_path):
-    (tmp_path / "meter.csv").write_text("Datetime,EAST_MW\n2002-12-31 01:00:00,7.0\n2002-01-01 01:00:00,8.0\n")
-    readings = open_readings(spark, str(tmp_path / "meter.csv"), "meter-csv").orderBy("reading_id")
-    assert [row[1:] for row in readings.collect()] == [
-        (0, datetime(2002, 12, 31, 1), 7),
-        (0, datetime(2002, 1, 1, 1), 8),
-    ]
+def test_a_meter_export_is_numbered_by_file_name_and_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Datetime,NORTH_MW\n2016-12-31 01:00:00,0.0\n")
+    later_lines = "".join(f"2016-01-01 01:00:00,{value}\n" for value in range(1, 60_000))
+    (tmp_path / "b.csv").write_text("Datetime,NORTH_MW\n" + later_lines)
+    readings = open_readings(spark, str(tmp_path), "meter-csv")
+    assert readings.orderBy("reading_id").first() == (0, 0, datetime(2016, 12, 31, 1), 0)
+    assert readings.where("reading_id = mw").count() == 60_000
 
 
 def test_a_rerun_replaces_the_output_and_a_failed_run_leaves_it(spark, folder):
