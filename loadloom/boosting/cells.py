@@ -12,8 +12,8 @@ from loadloom.sources.scratch import checkpoint
 
 # A feature with at most this many distinct values may be split between any two of them.
 _EXACT_VALUES = 400
-# Any other feature is cut into this many bins of about equal weight.
-_QUANTILE_BINS = 256
+# Any other feature is cut into this many bins of about equal weight. With one for missing values they fit a byte.
+_QUANTILE_BINS = 255
 # Significant bits kept when listing a feature's values. Calendar parts are not rounded at all.
 _FLOAT_BITS, _INTEGER_BITS = 10, 16
 

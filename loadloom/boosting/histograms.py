@@ -4,7 +4,7 @@ A histogram slot is a complex number, the residual sum plus the row count times
 are accumulated in a single pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
 from typing import NamedTuple
 
@@ -41,7 +41,10 @@ class Request(NamedTuple):
 
 
 class Totals(NamedTuple):
-    """The answer to a :class:`Request`. The totals of several blocks add up field by field."""
+    """The answer to a :class:`Request`. The totals of several blocks add up field by field.
+
+    The summed squared errors are measured only between trees, when no node below the root is asked for.
+    """
 
     histograms: np.ndarray
     train_error: float
@@ -59,20 +62,18 @@ class Bins:
         self.widths = np.array([len(thresholds) + 2 for thresholds in self.thresholds])
         self.starts = self.widths.cumsum() - self.widths
 
-    def assign(self, cells: pa.Table) -> np.ndarray:
-        """The bin of every cell, one row per feature."""
-        assigned = np.zeros((len(self.features), len(cells)), np.uint16)
-        for row, name, thresholds in zip(assigned, self.features, self.thresholds, strict=True):
+    def assign(self, cells: pa.Table) -> Iterator[np.ndarray]:
+        """The bin of every cell, one array per feature."""
+        for name, thresholds in zip(self.features, self.thresholds, strict=True):
             values = cells[name].to_numpy()
-            row[:] = np.where(np.isnan(values), 0, np.searchsorted(thresholds, values, side="right") + 1)
-        return assigned
+            yield _narrowed(np.where(np.isnan(values), 0, np.searchsorted(thresholds, values, side="right") + 1))
 
 
 @dataclass
 class Block:
     """Some or all cells of one model, binned, with their current residuals. Training cells come first."""
 
-    binned: np.ndarray
+    binned: list[np.ndarray]
     counts: np.ndarray
     residuals: np.ndarray
     first_test: int
@@ -86,10 +87,11 @@ class Block:
     def of(cls, cells: pa.Table, bins: Bins) -> "Block":
         """Bin cells that nothing has been predicted for yet."""
         order = pc.sort_indices(cells, [(name, "ascending") for name in ("_is_test", *bins.features)]).to_numpy()
-        counts, means, spreads = (cells[name].to_numpy().astype(float)[order] for name in ("_n", "_mean", "_m2"))
+        counts, means, spreads = (cells[name].to_numpy()[order] for name in ("_n", "_mean", "_m2"))
         first_test = len(cells) - np.count_nonzero(cells["_is_test"].to_numpy())
-        binned = bins.assign(cells).take(order, axis=1)
-        return cls(binned, counts, means - BASE_SCORE, first_test, _by_side(spreads, first_test), bins.widths)
+        binned = [assigned[order] for assigned in bins.assign(cells)]
+        spread = _by_side(spreads, first_test)
+        return cls(binned, _narrowed(counts), means - BASE_SCORE, first_test, spread, bins.widths)
 
     def arrays(self) -> tuple:
         """The plain values from which ``Block(*arrays)`` makes this block again."""
@@ -107,13 +109,13 @@ class Block:
         """This block's share of the answer to a request."""
         for leaves in request.new_trees:
             self.add(leaves)
-        if self._errors is None:
-            self._errors = self.spread + _by_side(self.counts * self.residuals**2, self.first_test)
-        return Totals(self._histograms(request.paths, request.quantum), *self._errors)
+        errors = np.zeros(2)
+        if not any(request.paths):
+            errors = self.spread + _by_side(self.counts * self.residuals**2, self.first_test)
+        return Totals(self._histograms(request.paths, request.quantum), *errors)
 
     def _forget(self) -> None:
         self._masks = {(): np.ones(len(self.counts), bool)}
-        self._errors = self._gradients = None
 
     def _inside(self, path: Path) -> np.ndarray:
         """Which cells reach a node."""
@@ -132,22 +134,25 @@ class Block:
         histograms = np.zeros((len(paths), width), complex)
         if not paths:
             return histograms
-        if self._gradients is None:
-            self._gradients = np.empty(self.first_test, complex)
-            self._gradients.real = np.rint(self.counts[training] * self.residuals[training] / quantum) * quantum
-            self._gradients.imag = self.counts[training]
-
-        if paths[0] == ():
-            gradients, slots = self._gradients, self.binned[:, training]
-        else:
+        if any(paths):
             nodes = [np.flatnonzero(self._inside(path)[training]) for path in paths]
             cells = np.concatenate(nodes)
             offsets = np.repeat(np.arange(len(paths)) * width, [len(node) for node in nodes])
-            gradients, slots = self._gradients.take(cells), (offsets + bins.take(cells) for bins in self.binned)
+            slots = (offsets + bins.take(cells) for bins in self.binned)
+        else:
+            cells, slots = training, (bins[training] for bins in self.binned)
+
+        counts = self.counts[cells]
+        gradients = np.empty(len(counts), complex)
+        gradients.real, gradients.imag = np.rint(counts * self.residuals[cells] / quantum) * quantum, counts
         for start, feature_slots in zip(self.widths.cumsum() - self.widths, slots, strict=True):
             np.add.at(histograms.ravel()[start:], feature_slots, gradients)
         return histograms
 
 
+def _narrowed(whole_numbers: np.ndarray) -> np.ndarray:
+    return whole_numbers.astype(np.min_scalar_type(whole_numbers.max()))
+
+
 def _by_side(values: np.ndarray, first_test: int) -> np.ndarray:
     return np.array([values[:first_test].sum(), values[first_test:].sum()])

@@ -24,6 +24,8 @@ _TREES_PER_FOLD = 4
 _FOLDS_PER_CHECKPOINT = 12
 # How many partial results one reduce step adds up.
 _FAN_IN = 32
+# The blocks are bytes already, so serializing them in the cache would only copy them on every read.
+_KEPT = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 def _pack(bins: Mapping[int, Bins], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +64,7 @@ class ShardedCells:
 
     def __init__(self, shards: DataFrame, bins: Mapping[int, Bins]):
         packed = shards.mapInArrow(partial(_pack, bins), "block binary")
-        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(_KEPT)
         self._depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), _FAN_IN)))
         self._unfolded: dict[int, list[Leaves]] = {}
         self._folds = 0
@@ -85,7 +87,7 @@ class ShardedCells:
 
     def _fold_in(self) -> None:
         """Derive blocks that include the trees so far, and let go of the models that have finished."""
-        self._blocks = self._blocks.flatMap(partial(_fold, self._unfolded)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = self._blocks.flatMap(partial(_fold, self._unfolded)).persist(_KEPT)
         self._unfolded = {}
         self._folds += 1
         if self._folds % _FOLDS_PER_CHECKPOINT == 0:
