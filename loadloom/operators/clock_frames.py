@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.defaults import FRAME_SIZES
 from loadloom.functions import moments
-from loadloom.functions.clock import hour_number, hour_start, seconds_between
+from loadloom.functions.clock import date_of, hour_number, hour_start, seconds_between
 from loadloom.limits import SPARSE_DAY_ROWS
+from loadloom.operators.ordering import folding, with_running
 from loadloom.operators.skew import at_full_width, join_lookup, join_summary
 from loadloom.series import LOAD, Series
 from loadloom.sources.scratch import checkpoint
@@ -24,15 +25,18 @@ def with_clock_frames(readings: DataFrame, hours: Sequence[int] = FRAME_SIZES, s
     sliding frame afresh for each row, which is cheap for hourly meters and quadratic for meters that
     report every second, so series with a dense day get a plan that is linear in their size.
     """
-    hour = hour_number(series.time)
     offset = (seconds_between(hour_start("_hour"), series.time) * 1_000_000).cast("long")
-    days = readings.groupBy(*series.keys, F.to_date(series.time)).count()
-    is_dense = F.max("count") > SPARSE_DAY_ROWS.of(readings.sparkSession)
-    rows = join_summary(readings, days.groupBy(*series.keys).agg(is_dense.alias("_dense")), series.keys)
-    rows = rows.withColumn("_hour", hour).withColumn("_offset", offset)
-
+    rows = readings.withColumn("_hour", hour_number(series.time)).withColumn("_offset", offset)
     output = [*readings.columns, *(f"{statistic}_{n}" for statistic in _STATISTICS for n in hours)]
-    sparse = _sliding(rows.where(~F.col("_dense")), hours, series)
+
+    days = readings.groupBy(*series.keys, date_of(series.time)).count()
+    dense_days = days.where(F.col("count") > SPARSE_DAY_ROWS.of(readings.sparkSession))
+    dense_series = checkpoint(dense_days.select(*series.keys, F.lit(True).alias("_dense")).distinct())
+    if dense_series.isEmpty():
+        return _sliding(rows, hours, series).select(*output)
+
+    rows = join_summary(rows, dense_series, series.keys, "left")
+    sparse = _sliding(rows.where(F.col("_dense").isNull()), hours, series)
     dense = _from_pieces(rows.where("_dense"), hours, series)
     return sparse.select(*output).unionByName(dense.select(*output))
 
@@ -66,16 +70,13 @@ def _from_pieces(rows: DataFrame, hours: Sequence[int], series: Series) -> DataF
     return join_lookup(rows, frames.select(*hour, "_offset", *statistics), [*hour, "_offset"])
 
 
-def _growing_within_hour(series: Series, *order: Column | str) -> WindowSpec:
-    return Window.partitionBy("_hour", *series.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-
 def _instants(rows: DataFrame, series: Series) -> DataFrame:
     """Per instant, the summaries of its hour up to it (``head``) and from it on (``tail``), itself included."""
-    parts = rows.groupBy("_hour", *series.keys, "_offset").agg(moments.summarize(series.value).alias("part"))
-    head = moments.pool("part", _growing_within_hour(series, "_offset"))
-    tail = moments.pool("part", _growing_within_hour(series, F.desc("_offset")))
-    return parts.withColumns({"head": head, "tail": tail})
+    hour = ["_hour", *series.keys]
+    parts = rows.groupBy(*hour, "_offset").agg(moments.summarize(series.value).alias("part"))
+    parts = with_running(parts, hour, ["_offset"], moments.pool, {"head": "part"}, sized_by=rows)
+    parts = with_running(parts, hour, [F.desc("_offset")], moments.pool, {"tail": "part"}, sized_by=rows)
+    return parts.withColumns({side: moments.merge("part", side) for side in ("head", "tail")})
 
 
 def _whole_hours(instants: DataFrame, hours: Sequence[int], series: Series) -> DataFrame:
@@ -93,14 +94,18 @@ def _whole_hours(instants: DataFrame, hours: Sequence[int], series: Series) -> D
 def _with_earlier_tails(instants: DataFrame, hours: Sequence[int], series: Series) -> DataFrame:
     """Per instant, its ``head`` and the tail of the next instant after the same point N hours earlier.
 
-    Every tail is copied N hours ahead, where it is handed down to the instants before it. The tail of an
-    instant on the hour is nobody's and needs no copies.
+    Every tail is copied N hours ahead. Of the copies that lie after an instant there, the nearest is the one
+    with most values, so a running maximum finds it. The tail of an instant on the hour is nobody's.
     """
-    shift = F.col("shift")
+    shift, hour = F.col("shift"), ["_hour", *series.keys]
     shifts = F.when(F.col("_offset") > 0, F.lit([0, *hours])).otherwise(F.lit([0]))
-    copies = instants.withColumn("shift", F.explode(shifts)).withColumns(
-        {"_hour": F.col("_hour") + shift, "head": F.when(shift == 0, F.col("head"))}
+    copies = instants.withColumn("shift", F.explode(shifts)).withColumn("_hour", F.col("_hour") + shift)
+    copies = copies.select(
+        *hour,
+        "_offset",
+        shift,
+        F.when(shift == 0, F.col("head")).alias("head"),
+        *(F.when(shift == n, F.col("tail")).alias(f"copy_{n}") for n in hours),
     )
-    later = _growing_within_hour(series, F.desc("_offset"), shift)
-    tails = {f"tail_{n}": F.last(F.when(shift == n, F.col("tail")), ignorenulls=True).over(later) for n in hours}
-    return copies.withColumns(tails).where(shift == 0)
+    tails = {f"tail_{n}": f"copy_{n}" for n in hours}
+    return with_running(copies, hour, [F.desc("_offset"), shift], folding(F.max), tails).where(shift == 0)

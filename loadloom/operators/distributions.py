@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.operators.ordering import with_running
+from loadloom.operators.ordering import folding, with_running
 from loadloom.operators.skew import join_summary
 from loadloom.sources.scratch import checkpoint
 
@@ -48,7 +48,7 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, shares:
     Spark's ``percentile`` gathers all values of a group in one task's memory. Ranking the distinct values
     with a running count needs no such thing.
     """
-    ranked = with_running(counts, keys, [value], F.sum, {"below": "times"})
+    ranked = with_running(counts, keys, [value], folding(F.sum), {"below": "times"})
     ranked = join_summary(ranked, counts.groupBy(*keys).agg(F.sum("times").alias("n_values")), keys)
 
     def value_at(position: Column) -> Column:

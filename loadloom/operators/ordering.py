@@ -16,6 +16,8 @@ from loadloom.operators.skew import at_full_width, by_group_size
 from loadloom.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
+# Aggregates a column over a window, or over a group if the window is None.
+Fold = Callable[[str, WindowSpec | None], Column]
 
 # monotonically_increasing_id() holds the row's number within its partition in this many low bits.
 _ROW_BITS = 33
@@ -65,25 +67,32 @@ def with_position(
     return numbered.withColumnRenamed("_size", size) if size else numbered.drop("_size")
 
 
+def folding(aggregate: Callable[[str], Column]) -> Fold:
+    """One of Spark's aggregates, such as ``F.sum``, as the ``fold`` of :func:`with_running`."""
+    return lambda name, window: aggregate(name) if window is None else aggregate(name).over(window)
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
-    aggregate: Callable[[Column | str], Column],
+    fold: Fold,
     columns: Mapping[str, str],
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each ``{name: column}``, the aggregate of that column over all earlier rows of the group.
 
-    ``aggregate`` is ``F.sum``, ``F.min`` or ``F.max``. The first row of a group gets null.
+    ``fold`` must be able to merge its own results, as a sum or maximum can. For the first row of a group it
+    aggregates nothing, which usually gives null.
     """
 
     def over_earlier(partition: Sequence[str], by: Order) -> dict[str, Column]:
         earlier = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        return {name: aggregate(source).over(earlier) for name, source in columns.items()}
+        return {name: fold(source, earlier) for name, source in columns.items()}
 
     def crowded(part: DataFrame) -> DataFrame:
         slices = _sorted_slices(part, [*keys, *order])
-        totals = slices.groupBy(*keys, "_slice").agg(*(aggregate(c).alias(c) for c in columns.values()))
+        totals = slices.groupBy(*keys, "_slice").agg(*(fold(name, None).alias(name) for name in columns.values()))
         carried = (value.alias(columns[name]) for name, value in over_earlier(keys, ["_slice"]).items())
         # Each slice opens with one extra row that stands for all slices before it.
         openers = totals.select(*keys, "_slice", F.lit(-1).alias("_row"), *carried)
@@ -91,7 +100,7 @@ def with_running(
         running = _deal_out(opened, "_slice").withColumns(over_earlier([*keys, "_slice"], ["_row"]))
         return running.where(F.col("_row") >= 0).drop("_slice", "_row")
 
-    return by_group_size(rows, keys, lambda part: part.withColumns(over_earlier(keys, order)), crowded)
+    return by_group_size(rows, keys, lambda part: part.withColumns(over_earlier(keys, order)), crowded, sized_by)
 
 
 def with_row_frames(

@@ -14,7 +14,7 @@ from loadloom.functions import moments
 from loadloom.functions.errors import abs_error, error_terms
 from loadloom.functions.values import lot
 from loadloom.limits import PAIRED_FORECASTS
-from loadloom.operators.ordering import with_running
+from loadloom.operators.ordering import folding, with_running
 from loadloom.operators.skew import join_summary
 from loadloom.series import LOAD
 from loadloom.sources.scratch import checkpoint
@@ -106,8 +106,9 @@ def _against_all_readings(readings: DataFrame, forecasts: DataFrame) -> DataFram
         F.sum(F.when(level == 0, times).otherwise(0)).alias("n_zero"),
         moments.pool(moments.repeated(level, times)).alias("actuals"),
     )
-    ranked = with_running(levels, LOAD.instant, ["predicted_mw"], F.sum, {f"{name}_below": name for name in weights})
-    ranked = join_summary(ranked.fillna(0, [f"{name}_below" for name in weights]), instants, LOAD.instant)
+    below = {f"{name}_below": name for name in weights}
+    ranked = with_running(levels, LOAD.instant, ["predicted_mw"], folding(F.sum), below)
+    ranked = join_summary(ranked.fillna(0, list(below)), instants, LOAD.instant)
 
     def above(name: str) -> Column:
         return F.col(f"{name}_in_all") - F.col(f"{name}_below") - F.col(name)

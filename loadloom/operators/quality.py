@@ -10,7 +10,7 @@ from loadloom.functions.clock import HOUR, day_number, duration, hour_number, ho
 from loadloom.functions.values import finite_or_null
 from loadloom.operators.cleaning import is_clean
 from loadloom.operators.grids import explode_steps
-from loadloom.operators.ordering import with_running
+from loadloom.operators.ordering import folding, with_running
 from loadloom.operators.skew import as_join_side
 from loadloom.series import LOAD, Series
 from loadloom.sources.scratch import checkpoint
@@ -35,7 +35,7 @@ def health(
         "n_repeats": F.greatest(F.count(time) - 1, F.lit(0)),
         "n_out_of_order": F.count_if(time < F.col("reached")),
     }
-    arrived = with_running(readings, series.keys, series.arrival, F.max, {"reached": series.time})
+    arrived = with_running(readings, series.keys, series.arrival, folding(F.max), {"reached": series.time})
     instants = arrived.groupBy(*series.instant).agg(
         *(count.alias(name) for name, count in counts.items()), F.max(received).alias(received)
     )

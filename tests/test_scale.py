@@ -11,7 +11,7 @@ from loadloom.functions.clock import HOUR, at, duration
 from loadloom.operators.accuracy import scores
 from loadloom.operators.clock_frames import with_clock_frames
 from loadloom.operators.lags import with_seasonal_lags
-from loadloom.operators.ordering import with_position, with_running
+from loadloom.operators.ordering import folding, with_position, with_running
 from loadloom.operators.pair_errors import pair_error_terms
 from loadloom.operators.rolling import with_rolling
 from loadloom.operators.skew import crowded_groups, join_summary
@@ -78,7 +78,10 @@ def one_instant(spark):
     ("operator", "is_right"),
     [
         (lambda rows: with_position(rows, ["zone_id"], ["ts", "reading_id"]), "pos = reading_id"),
-        (lambda rows: with_running(rows, ["zone_id"], ["mw"], F.sum, {"s": "mw"}), "nvl(s, 0) = mw * (mw - 1) / 2"),
+        (
+            lambda rows: with_running(rows, ["zone_id"], ["mw"], folding(F.sum), {"so_far": "mw"}),
+            "nvl(so_far, 0) = mw * (mw - 1) / 2",
+        ),
         (with_rolling, "mean_24 <=> if(mw >= 23, mw - 11.5, null) and lag_24 <=> if(mw >= 24, mw - 24, null)"),
         (with_seasonal_lags, "lag1 is null"),
         (with_clock_frames, f"count_6 = {ROWS}"),
@@ -92,6 +95,15 @@ def test_one_huge_group_is_spread_over_the_tasks(one_instant, operator, is_right
     assert max(task.rows for task in tasks) < ROWS / 3
 
 
+def test_clock_frames_are_linear_and_exact_when_one_hour_holds_half_of_all_instants(one_instant):
+    half = ROWS // 2
+    later = f"make_dt_interval(0, if(reading_id < {half}, 0, 6), 0, reading_id % {half} * 0.1)"
+    framed = with_clock_frames(one_instant.withColumn("ts", F.expr(f"ts + {later}")))
+    is_right = f"""count_12 = mw + 1 and count_6 = least(mw + 1, {half}) and min_6 = mw + 1 - count_6
+                   and abs(nvl(std_6, sqrt(1 / 6)) - sqrt(count_6 * (count_6 + 1) / 12)) < 1e-6"""
+    assert framed.where(is_right).count() == ROWS
+
+
 def test_billions_of_pairs_are_scored_without_listing_them(one_instant):
     forecasts = one_instant.toDF("forecast_id", "zone_id", "ts", "predicted_mw")
     found = scores(pair_error_terms(one_instant, forecasts), ["zone_id"]).first()
