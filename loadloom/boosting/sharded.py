@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 
 from loadloom.boosting.histograms import Bins, Block, Leaves, Request, Totals
 
-# New trees are sent along with every job until this many have piled up. Then they are folded
-# into the cached residuals, and every so many folds the lineage is cut with a checkpoint.
-_TREES_PER_FOLD = 4
-_FOLDS_PER_CHECKPOINT = 12
+# New trees are sent along with every job until this many have piled up. Then the cached residuals are
+# refreshed, and every so many refreshes the lineage is cut with a checkpoint.
+_TREES_PER_REFRESH = 4
+_REFRESHES_PER_CHECKPOINT = 12
 # How many partial results one reduce step adds up.
 _FAN_IN = 32
 # The blocks are bytes already, so serializing them in the cache would only copy them on every read.
@@ -31,11 +31,11 @@ _KEPT = StorageLevel.MEMORY_AND_DISK_DESER
 def _pack(bins: Mapping[int, Bins], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
         cells = pa.Table.from_batches(batches)
-        model = cells["_model"][0].as_py()
+        (model,) = cells["_model"].unique().to_pylist()
         yield pa.record_batch({"block": [pickle.dumps((model, Block.of(cells, bins[model]).arrays()))]})
 
 
-def _fold(new_trees: Mapping[int, list[Leaves]], stored: tuple[int, tuple]) -> Iterator[tuple[int, tuple]]:
+def _with_trees(new_trees: Mapping[int, list[Leaves]], stored: tuple[int, tuple]) -> Iterator[tuple[int, tuple]]:
     model, arrays = stored
     if model in new_trees:
         block = Block(*arrays)
@@ -66,31 +66,33 @@ class ShardedCells:
         packed = shards.mapInArrow(partial(_pack, bins), "block binary")
         self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(_KEPT)
         self._depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), _FAN_IN)))
-        self._unfolded: dict[int, list[Leaves]] = {}
-        self._folds = 0
+        self._pending: dict[int, list[Leaves]] = {}
+        self._refreshes = 0
 
     def measure(self, requests: Mapping[int, Request]) -> dict[int, Totals]:
         """The totals of every requesting model, from one Spark job."""
-        self._unfolded = {
-            model: [*self._unfolded.get(model, ()), *request.new_trees] for model, request in requests.items()
+        self._pending = {
+            model: [*self._pending.get(model, ()), *request.new_trees] for model, request in requests.items()
         }
         previous = self._blocks
-        if max(map(len, self._unfolded.values())) >= _TREES_PER_FOLD:
-            self._fold_in()
+        if max(map(len, self._pending.values())) >= _TREES_PER_REFRESH:
+            self._refresh()
         complete = {
-            model: request._replace(new_trees=self._unfolded.get(model, ())) for model, request in requests.items()
+            model: request._replace(new_trees=self._pending.get(model, ())) for model, request in requests.items()
         }
         sums = self._blocks.map(partial(_measure, complete)).treeReduce(_add, self._depth)
         if previous is not self._blocks:
             previous.unpersist()
         return {model: Totals(*fields) for model, fields in sums.items()}
 
-    def _fold_in(self) -> None:
+    def _refresh(self) -> None:
         """Derive blocks that include the trees so far, and let go of the models that have finished."""
-        self._blocks = self._blocks.flatMap(partial(_fold, self._unfolded)).persist(_KEPT)
-        self._unfolded = {}
-        self._folds += 1
-        if self._folds % _FOLDS_PER_CHECKPOINT == 0:
+        self._blocks = self._blocks.flatMap(partial(_with_trees, self._pending)).persist(_KEPT)
+        # The JVM keeps the lineage. Python's own link to earlier blocks would only keep their checkpoints alive.
+        self._blocks.prev = None
+        self._pending = {}
+        self._refreshes += 1
+        if self._refreshes % _REFRESHES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
 
     def close(self) -> None:

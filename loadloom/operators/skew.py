@@ -16,6 +16,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 # Sizes are estimated from enough rows to see a group at the limit this many times.
 _SIGHTINGS = 400
+# A compute-heavy co-group gets at most this many tasks per shuffle partition.
 _TASKS_PER_PARTITION = 16
 
 

@@ -24,6 +24,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def unmerged_partitions(spark):
+    """Keep the partitions of small data apart, as they would be for large data."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))

@@ -117,8 +117,8 @@ def test_sharded_fit_grows_the_same_trees_even_if_cached_blocks_are_lost(spark,
             cells.close()
         return measure(cells, requests)
 
-    monkeypatch.setattr(sharded, "_TREES_PER_FOLD", 2)
-    monkeypatch.setattr(sharded, "_FOLDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(sharded, "_TREES_PER_REFRESH", 2)
+    monkeypatch.setattr(sharded, "_REFRESHES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(sharded.ShardedCells, "measure", measure_after_losses)
     with with_limits(spark, {limits.FIT_TASK_BYTES: 3000}):
         spread = fit(training, SMALL)

@@ -1,6 +1,7 @@
 """What the jobs store and log, run through the command line where they have a command."""
 
 import logging
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from loadloom.plans import features, history, holdout, ingest, ranges, splits
 from loadloom.sources.folders import Folder
 from loadloom.sources.tables import read_readings, read_table
 from loadloom.stores import LagStore, RevisedHistory
+from loadloom.streaming.load import RollingState
 from tests.made_up import HOUR, seasonal_load
 from tests.support import assert_same_rows, write_tables
 
@@ -145,12 +147,19 @@ def test_any_query_runs_by_name(command, load_dir, tmp_path):
     assert len(output_of(tmp_path, "head_tail_rows")) == 20
 
 
+def test_watch_catches_up_with_its_inbox(command, load_dir, folder, tmp_path):
+    (tmp_path / "inbox" / "load_readings").mkdir(parents=True)
+    shutil.copy(f"{load_dir}/load_readings.parquet", tmp_path / "inbox" / "load_readings")
+    command("watch", "rolling-state", load_dir, tmp_path / "inbox", tmp_path / "state")
+    assert sorted(row.reading_id for row in RollingState(folder / "state").result().collect()) == [7499, 8004]
+
+
 def test_cleaning_reports_kept_and_dropped_counts(spark, load_dir, tmp_path):
     kept = history.publish_clean_history(read_readings(spark, load_dir), str(tmp_path), floor=30_000).count()
     assert output_of(tmp_path, "counts").to_pylist() == [{"n_kept": kept, "n_dropped": 7507 - kept}]
 
 
-def test_sorted_history_is_in_order_across_its_files(spark, medium_data, tmp_path):
+def test_sorted_history_is_in_order_across_its_files(spark, medium_data, tmp_path, unmerged_partitions):
     history.publish_sorted_history(read_readings(spark, medium_data), str(tmp_path))
     files = sorted(tmp_path.glob("current/readings/*.parquet"))
     positions = [pos for file in files for pos in pq.read_table(file)["pos"].to_pylist()]

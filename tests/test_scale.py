@@ -61,9 +61,8 @@ def test_first_rows_are_cut_before_the_shuffle(spark, small_data):
 
 
 @pytest.fixture
-def one_instant(spark):
-    """Readings that all share one zone and instant, with partitions that stay as they are planned."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+def one_instant(spark, unmerged_partitions):
+    """Readings that all share one zone and instant."""
     with with_limits(spark, {limits.GROUP_ROWS: 1000}):
         yield spark.range(ROWS).select(
             F.col("id").alias("reading_id"),
@@ -71,7 +70,6 @@ def one_instant(spark):
             (at(datetime(2015, 1, 1)) + duration(HOUR) * F.floor(F.col("id") / ROWS)).alias("ts"),
             F.col("id").cast("double").alias("mw"),
         )
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 @pytest.mark.parametrize(

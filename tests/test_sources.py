@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadloom.sources.csv_tables import open_readings, read_csv, write_csv
 from loadloom.sources.folders import published, publishing
 from loadloom.sources.growing_tables import AppendTable, KeyedTable, touched_by
+from loadloom.sources.meter_files import read_files
 from loadloom.sources.scratch import scratch_path, shared_folder
 from tests.support import assert_same_rows, readings_of
 
@@ -52,6 +53,12 @@ def test_a_meter_export_is_numbered_by_file_name_and_line(spark, tmp_path):
     assert readings.where("reading_id = mw").count() == 60_000
 
 
+def test_a_meter_file_in_the_wrong_place_is_named_in_the_error(folder, tmp_path):
+    (tmp_path / "stray.csv").write_text("Datetime,NORTH_MW\n")
+    with pytest.raises(PySparkException, match=r"stray\.csv is not below a folder file_id"):
+        read_files(folder).collect()
+
+
 def test_a_rerun_replaces_the_output_and_a_failed_run_leaves_it(spark, folder):
     for run in (1, 2):
         with publishing(spark, folder.path) as draft:
