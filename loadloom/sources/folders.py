@@ -51,6 +51,11 @@ class Folder:
         if target.exists() or not system.rename(location, target._locate()[1]):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def discard(self) -> None:
+        """Delete the folder with its contents. Only for folders that this run made under a name of its own."""
+        system, location = self._locate()
+        system.delete(location, True)
+
     def write(self, table: DataFrame) -> DataFrame:
         """Store a new Parquet table here and return what it holds."""
         table.write.parquet(self.path)
@@ -80,8 +85,7 @@ class Folder:
             yield draft
             draft.rename(self / name)
         except Exception:
-            system, location = draft._locate()
-            system.delete(location, True)
+            draft.discard()
             raise
 
 
