@@ -9,7 +9,8 @@ import zstandard
 # An odd multiplier with evenly spread bits: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
-_ARRAY_HEADER = struct.Struct("<3sq")
+# A packed array starts with its numpy type and its compressed size.
+_HEADER = "<3sq"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -98,7 +99,7 @@ def pack(*arrays: np.ndarray) -> bytes:
     for array in map(np.ascontiguousarray, arrays):
         planes = array.view(np.uint8).reshape(-1, array.itemsize).T
         frame = zstandard.compress(np.ascontiguousarray(planes).ravel(), 1)
-        parts += [_ARRAY_HEADER.pack(array.dtype.str.encode(), len(frame)), frame]
+        parts += [struct.pack(_HEADER, array.dtype.str.encode(), len(frame)), frame]
     return b"".join(parts)
 
 
@@ -106,8 +107,8 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     """The arrays that :func:`pack` was given."""
     arrays, at = [], 0
     while at < len(packed):
-        code, size = _ARRAY_HEADER.unpack_from(packed, at)
-        dtype, at = np.dtype(code.decode()), at + _ARRAY_HEADER.size + size
+        code, size = struct.unpack_from(_HEADER, packed, at)
+        dtype, at = np.dtype(code.decode()), at + struct.calcsize(_HEADER) + size
         planes = np.frombuffer(zstandard.decompress(packed[at - size : at]), np.uint8).reshape(dtype.itemsize, -1)
         arrays.append(np.stack(planes, axis=1).ravel().view(dtype))
     return arrays

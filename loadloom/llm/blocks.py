@@ -45,6 +45,18 @@ def _regroup(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Itera
         yield pa.Table.from_batches(waiting).combine_chunks()
 
 
+def map_stored_blocks(blocks: DataFrame, function: Callable[[dict], pa.Table], schema: str) -> DataFrame:
+    """Apply ``function`` to each row of a table that holds one block per row."""
+
+    def in_partition(batches):
+        for batch in batches:
+            for position in range(len(batch)):
+                (row,) = batch.slice(position, 1).to_pylist()
+                yield from function(row).to_batches()
+
+    return blocks.mapInArrow(in_partition, schema)
+
+
 def with_results(block: pa.Table, column: str = "text", /, **results) -> pa.Table:
     """The rows of a block without ``column``, and with the ``results`` as further columns."""
     return pa.table({name: block[name] for name in block.column_names if name != column} | results)

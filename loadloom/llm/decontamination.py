@@ -61,12 +61,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     Null and empty texts, on either side, overlap nothing. An item without an id counts but is not listed. Rows with
     null or repeated ids are judged by their own text. Existing columns with the three names are replaced.
     """
-    with Workspace(docs.sparkSession, "decontamination") as workspace:
-        index = sized(workspace.store(_seed_index(benchmark, seeds)))
-        hits = workspace.store(_seed_hits(docs, index, seeds))
-        verified = _verify(docs, sized(hits, F.size("hits")), index, seeds)
-        overlaps = workspace.keep(workspace.store(_summarise(verified)))
-    flagged = attach(docs, sized(overlaps, F.size("item_ids") + 1))
+    flagged = attach(docs, sized(find_overlaps(docs, benchmark, seeds), F.size("item_ids") + 1))
     return flagged.withColumns(
         {
             "contaminated": F.col("contaminated").isNotNull(),
@@ -76,6 +71,15 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     )
 
 
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """The columns of :func:`flag_contamination` for just the contaminated documents, by ``identity``."""
+    with Workspace(docs.sparkSession, "decontamination") as workspace:
+        index = sized(workspace.store(_seed_index(benchmark, seeds)))
+        hits = workspace.store(_seed_hits(docs, index, seeds))
+        verified = _verify(docs, sized(hits, F.size("hits")), index, seeds)
+        return workspace.keep(workspace.store(_summarise(verified)))
+
+
 def _tokens() -> Column:
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_TOKEN), 0)
     return F.transform(words, lambda word: F.xxhash64(word)).alias("tokens")

@@ -39,9 +39,28 @@ def sized(stored: DataFrame, entries: Column | None = None) -> DataFrame:
     return stored.hint("broadcast" if size <= BROADCAST_ROWS.of(stored.sparkSession) else "merge")
 
 
+def unused_name() -> str:
+    """A column name that no table of the caller has."""
+    return f"helper_{uuid4().hex}"
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``identity`` is not in ``unwanted``."""
+    key = unused_name()
+    return docs.withColumn(key, identity()).join(unwanted.select(F.col("identity").alias(key)), key, "anti").drop(key)
+
+
+def one_per_id(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Keep just one row of each ``doc_id`` in ``repeated``. The texts of all other rows are not shuffled for it."""
+    if repeated.isEmpty():
+        return docs
+    repeated = sized(repeated)
+    return docs.join(repeated, "doc_id", "anti").union(docs.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id"]))
+
+
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join ``findings``, which has at most one row per ``identity``. Its columns replace those named alike."""
-    key = f"identity_{uuid4().hex}"
+    key = unused_name()
     findings = findings.withColumnRenamed("identity", key)
     replaced = [name for name in findings.columns if name != key]
     return docs.withColumn(key, identity()).drop(*replaced).join(findings, key, "left").drop(key)

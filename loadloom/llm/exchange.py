@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.llm.arrays import distinct, from_binary, row_sums, run_bounds, to_binary
+from loadloom.llm.blocks import map_stored_blocks
 from loadloom.llm.limits import SHARD_KEYS
 
 Columns = Sequence[np.ndarray]
@@ -29,27 +30,15 @@ class Lookup:
     answer: Mapping[str, type]
     totals: Sequence[str] = ()
 
-    def parcels(self, block: int, shards: np.ndarray, *columns: np.ndarray) -> pa.Table:
-        """The questions of one block. ``shards`` has the shard of each record, in ascending order."""
+    def _parcels(self, block: int, shards: np.ndarray, *columns: np.ndarray) -> pa.Table:
         bounds = run_bounds(shards)
         address = {"block": np.full(len(bounds) - 1, block), "shard": shards[bounds[:-1]].astype(np.int64)}
         return pa.table(address | _wrap(self.question, columns, bounds))
 
-    @property
-    def parcel_schema(self) -> str:
-        """The Spark schema of :meth:`parcels`."""
-        return _schema(self.question)
-
     def ask(self, blocks: DataFrame, questions: Callable[[dict], Columns]) -> DataFrame:
-        """The parcels of all blocks. ``questions`` turns a block's row into its shards and fields."""
-
-        def in_partition(batches):
-            for batch in batches:
-                for position in range(len(batch)):
-                    (row,) = batch.slice(position, 1).to_pylist()
-                    yield from self.parcels(row["block"], *questions(row)).to_batches()
-
-        return blocks.mapInArrow(in_partition, self.parcel_schema)
+        """The parcels of all blocks. ``questions`` turns a block's row into ascending shards and the fields."""
+        schema = _schema(self.question)
+        return map_stored_blocks(blocks, lambda row: self._parcels(row["block"], *questions(row)), schema)
 
     def resolve(self, parcels: DataFrame, respond: Callable[..., Columns]) -> DataFrame:
         """Answer the parcels. ``respond(shard, *fields)`` returns the answer's fields, then the totals."""

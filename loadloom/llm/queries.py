@@ -4,11 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.llm.decontamination import flag_contamination
-from loadloom.llm.documents import fold
+from loadloom.llm.documents import fold, whole_text
+from loadloom.llm.fertility import WORD_MEASURES
+from loadloom.llm.jaccard_join import near_duplicate_groups
 from loadloom.llm.language_id import fit_language_model, identify_languages
 from loadloom.llm.packing import pack_documents
+from loadloom.llm.pitman_yor import score_documents
+from loadloom.llm.quality import judge_quality
 from loadloom.llm.secret_scan import BASE_RULES, LIVE, scan_secrets
+from loadloom.llm.substring_dedup import remove_repeated_passages
 from loadloom.llm.token_counts import count_tokens
+from loadloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from loadloom.llm.vocabulary import BYTE_BPE, PIECE_BPE, tokenizer_path
 
 CONTEXT_TOKENS = 4096
@@ -29,7 +35,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document repeats a passage of the benchmark, with how many tokens and of how many items."""
     flagged = flag_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
-    return flagged.select("doc_id", "contaminated", "n_overlap_tokens", F.size("item_ids").cast("long").alias("n_items"))
+    n_items = F.size("item_ids").cast("long").alias("n_items")
+    return flagged.select("doc_id", "contaminated", "n_overlap_tokens", n_items)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a model of the corpus. A tenth are ``held_out`` from training."""
+    held_out = fold(10).eqNullSafe(0)
+    scores = score_documents(read_corpus_table(spark, data_dir), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +65,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word statistics of every document, and whether the base rules and the fertility bands keep it."""
+    judged = judge_quality(read_corpus_table(spark, data_dir), [tokenizer_path(PIECE_BPE), tokenizer_path(BYTE_BPE)])
+    objections = F.array_join("out_of_band", ",").alias("out_of_band")
+    return judged.select("doc_id", *WORD_MEASURES, "base_failed", "kept", objections)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece tokens of every document, and whether they exceed a context of 4,096."""
     counts = count_tokens(read_corpus_table(spark, data_dir), tokenizer_path(PIECE_BPE))
@@ -62,3 +83,28 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(read_corpus_table(spark, data_dir), tokenizer_path(BYTE_BPE))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where documents link at a Jaccard similarity of 0.75 on five-word shingles."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic. The labels of a fifth of them are ``held_out`` from training."""
+    docs, held_out = read_corpus_table(spark, data_dir), fold(5).eqNullSafe(0)
+    model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, with a digest of what is left."""
+    cut = remove_repeated_passages(read_corpus_table(spark, data_dir))
+    return cut.select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

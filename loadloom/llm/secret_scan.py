@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.llm.documents import attach, identity, sized, whole_text
+from loadloom.llm.documents import attach, identity, sized, unused_name, whole_text
 from loadloom.llm.workspace import Workspace
 
 LIVE, EXAMPLE, UNLIKELY = "live", "example", "unlikely"
@@ -45,6 +45,7 @@ LOOSE_RULES = (
         r"(?<![\w+/-])(?=[\w+/-]{24})(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]+={0,2}",
     ),
 )
+RULES = BASE_RULES + LOOSE_RULES
 
 # Words by which a made-up value gives itself away.
 _PLACEHOLDER = "(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|xxxx"
@@ -67,15 +68,15 @@ class Ownership:
 
 
 def scan_secrets(
-    docs: DataFrame, ownership: Ownership = Ownership(), rules: Sequence[Rule] = BASE_RULES + LOOSE_RULES
+    docs: DataFrame, ownership: Ownership = Ownership(), rules: Sequence[Rule] = RULES, into: str = "secrets"
 ) -> DataFrame:
-    """Add ``secrets`` to every row: its findings, ordered by start and then by rule.
+    """Add the column ``into`` to every row: its findings, ordered by start and then by rule.
 
     A finding has ``start, rule, kind, end, verdict, n_owners, n_repositories``. It spans the whole match, in code
     points from 0 with the end excluded. Only the SHA-256 of a candidate is shuffled or stored, never its text.
 
     A null or empty text has no findings. All null owners count as one owner, and so do an owner's null repositories.
-    Repeated rows count once and get the same findings. An existing ``secrets`` column is replaced.
+    Repeated rows count once and get the same findings. An existing column of that name is replaced.
     """
     with Workspace(docs.sparkSession, "secrets") as workspace:
         candidates = workspace.store(_candidates(docs, ownership, rules))
@@ -90,15 +91,29 @@ def scan_secrets(
             .withColumns({"verdict": verdict, "kind": _of_rule([rule.kind for rule in rules])})
             .where(_of_rule([rule.certain for rule in rules]) | (F.col("verdict") == LIVE))
             .groupBy("identity")
-            .agg(F.sort_array(F.collect_set(finding)).alias("secrets"))
+            .agg(F.sort_array(F.collect_set(finding)).alias(into))
         )
         findings = workspace.keep(workspace.store(findings))
-    return attach(docs, sized(findings, F.size("secrets"))).withColumn("secrets", F.coalesce("secrets", F.array()))
+    return attach(docs, sized(findings, F.size(into))).withColumn(into, F.coalesce(into, F.array()))
 
 
-def masked_text(text: str = "text", secrets: str = "secrets") -> Column:
-    """The text with each finding replaced by its verdict, as in ``[live secret]``. Overlapping ones get one mark."""
+def mask_secrets(
+    docs: DataFrame, ownership: Ownership = Ownership(), rules: Sequence[Rule] = RULES, length_column: str | None = None
+) -> DataFrame:
+    """Replace each finding in ``text`` by its verdict, as in ``[live secret]``. Overlapping ones get one mark.
+
+    Where the text changes, ``length_column`` is set to its new length. All other values stay as they are.
+    """
+    secrets = unused_name()
+    has_secrets = F.size(secrets) > 0
+    masked = scan_secrets(docs, ownership, rules, into=secrets)
+    masked = masked.withColumn("text", F.when(has_secrets, _masked("text", secrets)).otherwise(F.col("text")))
+    if length_column in docs.columns:
+        masked = masked.withColumn(length_column, F.when(has_secrets, F.length("text")).otherwise(F.col(length_column)))
+    return masked.drop(secrets)
+
 
+def _masked(text: str, secrets: str) -> Column:
     def mask(done: Column, finding: Column) -> Column:
         before = F.substring(text, done["end"] + 1, finding["start"] - done["end"])
         marked = F.concat(done["text"], before, F.lit("["), finding["verdict"], F.lit(" secret]"))
@@ -110,8 +125,7 @@ def masked_text(text: str = "text", secrets: str = "secrets") -> Column:
     def finish(done: Column) -> Column:
         return F.concat(done["text"], F.substr(F.col(text), done["end"] + 1))
 
-    masked = F.aggregate(secrets, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), mask, finish)
-    return F.when(F.size(secrets) > 0, masked).otherwise(F.col(text))
+    return F.aggregate(secrets, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), mask, finish)
 
 
 def _of_rule(values: list) -> Column:
