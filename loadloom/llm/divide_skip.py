@@ -9,14 +9,15 @@ import numpy as np
 
 from loadloom.llm.arrays import postings, rows_of
 
-# The cost of a binary probe against that of a heap step, which sets the number of long lists.
-_PROBE_COST = 0.0085
-
 
 class InvertedIndex:
-    """For each token, the ascending list of the records that hold it. Records are numbered from 0."""
+    """For each token, the ascending list of the records that hold it. Records are numbered from 0.
+
+    ``probe_cost`` weighs a binary probe against a heap step. The lower it is, the more lists count as long.
+    """
 
-    def __init__(self, tokens: np.ndarray, bounds: np.ndarray):
+    def __init__(self, tokens: np.ndarray, bounds: np.ndarray, probe_cost: float = 0.0085):
+        self._probe_cost = probe_cost
         self._tokens, self._bounds, self._records = postings(tokens, rows_of(bounds))
         self._entries = rows_of(self._bounds) << 32 | self._records
 
@@ -38,7 +39,7 @@ class InvertedIndex:
         if len(by_length) < required:
             return
         longest = (ends - starts).max()
-        n_long = min(int(required / (_PROBE_COST * math.log2(longest) + 1)), required - 1)
+        n_long = min(int(required / (self._probe_cost * math.log2(longest) + 1)), required - 1)
         long, short = lists[by_length[:n_long]] << 32, by_length[n_long:]
         for record, overlap in self._merge_skip(starts[short], ends[short], required - n_long, wanted):
             probes = long | record
