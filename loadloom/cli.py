@@ -20,6 +20,7 @@ from loadloom.plans import forecast, holdout, ingest, saved_models, streams
 from loadloom.session import build_session
 from loadloom.sources.csv_tables import INPUT_FORMATS, open_readings
 from loadloom.sources.folders import Folder, publishing
+from loadloom.sources.scratch import releasing_scratch
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -118,7 +119,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a folder of input tables and publish its result."""
-    with publishing(spark, args.output) as draft:
+    with releasing_scratch(), publishing(spark, args.output) as draft:
         (draft / args.name).write(all_queries()[args.name](spark, args.data))
 
 

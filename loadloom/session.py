@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,6 +17,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A whole job generates more classes than the default cache of 100 holds, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets the histograms of a deep tree come back with their task, instead of being fetched afterwards.
+    "spark.task.maxDirectResultSize": "32m",
     # Recording a Python call site per column expression dominates the planning of wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -47,5 +50,5 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable, at_once: int = 4) -> list:
     """Call ``action`` on each item in a few threads, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(at_once) as threads:
-        calls = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        calls = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [call.result() for call in calls]

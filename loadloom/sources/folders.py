@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from loadloom.session import side_by_side
 
-_CURRENT = "current"
+_RUN = "run-"
 
 
 @dataclass(frozen=True)
@@ -89,20 +89,26 @@ class Folder:
             raise
 
 
+def _latest_run(root: Folder) -> int:
+    numbers = (name.removeprefix(_RUN) for name in root.names() if name.startswith(_RUN))
+    return max((int(number) for number in numbers if number.isdecimal()), default=0)
+
+
 def published(spark: SparkSession, output: str) -> Folder:
     """The results of the latest finished run of the job that writes to ``output``."""
-    return Folder(spark, output) / _CURRENT
+    root = Folder(spark, output)
+    if not (run := _latest_run(root)):
+        raise FileNotFoundError(f"no run has published to {output}")
+    return root / f"{_RUN}{run:06d}"
 
 
 @contextmanager
 def publishing(spark: SparkSession, output: str) -> Iterator[Folder]:
-    """Yield a folder for the results of one run; on success they replace :func:`published` as a whole.
+    """Yield a folder for the results of one run; on success they become :func:`published` as a whole.
 
-    A failed run leaves the earlier results in place. Replaced results are kept under a hidden name,
-    so that a bad run can be rolled back.
+    A run is committed by a single rename to the next ``run-<number>``. Earlier runs are never touched, so a failure
+    at any point leaves the last results readable, and a bad run is rolled back by removing its folder.
     """
-    root, current = Folder(spark, output), published(spark, output)
-    with root.staging(_CURRENT) as draft:
+    root = Folder(spark, output)
+    with root.staging(f"{_RUN}{_latest_run(root) + 1:06d}") as draft:
         yield draft
-        if current.exists():
-            current.rename(root / f"_replaced-{uuid4().hex}")

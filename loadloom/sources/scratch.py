@@ -5,6 +5,7 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loadloom.sources.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
+# The scratch folders that the innermost running job has been given.
+_HANDED_OUT: ContextVar[list[Folder]] = ContextVar("scratch folders")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -36,8 +39,23 @@ def _single_machine_folder(master: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return (shared_folder(spark) / f"{label}-{uuid4().hex}").path
+    """An unused path in the shared folder. Inside :func:`releasing_scratch` it lasts as long as that block."""
+    folder = shared_folder(spark) / f"{label}-{uuid4().hex}"
+    _HANDED_OUT.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Delete the scratch folders made in this block, or decorated function, when it ends. No result may read them."""
+    folders: list[Folder] = []
+    outer = _HANDED_OUT.set(folders)
+    try:
+        yield
+    finally:
+        _HANDED_OUT.reset(outer)
+        for folder in folders:
+            folder.discard()
 
 
 def checkpoint(table: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from loadloom.streaming.load import RollingState
 from tests.made_up import HOUR, seasonal_load
 from tests.support import assert_same_rows, write_tables
 
+FIRST_RUN = "run-000001"
 QUICK = Settings(max_trees=15, max_depth=3, learning_rate=0.5, patience=5)
 
 
@@ -55,11 +56,11 @@ def command(spark, caplog):
 
 
 def output_of(path, name):
-    return pq.read_table(Path(path) / "current" / name)
+    return pq.read_table(Path(path) / FIRST_RUN / name)
 
 
 def csv_lines(path, name):
-    files = [file.read_text().splitlines() for file in (Path(path) / "current" / name).glob("*.csv")]
+    files = [file.read_text().splitlines() for file in (Path(path) / FIRST_RUN / name).glob("*.csv")]
     return {lines[0] for lines in files}, [line for lines in files for line in lines[1:]]
 
 
@@ -109,7 +110,7 @@ def test_backtest_job_takes_its_fold_layout_and_reports_short_zones(command, loa
 def test_a_saved_model_reproduces_the_published_forecast(command, load_dir, tmp_path):
     readings, first, second = f"{load_dir}/load_readings.parquet", tmp_path / "fitted", tmp_path / "reloaded"
     command("forecast", readings, first, "--horizon-days", 2, "--max-trees", 30)
-    command("predict", readings, first / "current" / "model", second, "--horizon-days", 2)
+    command("predict", readings, first / FIRST_RUN / "model", second, "--horizon-days", 2)
     (header,), fitted = csv_lines(first, "forecast")
     assert header.startswith("zone_id,ts,hour,") and header.endswith(",lag3,is_future,prediction")
     assert len(fitted) == 2 * 49
@@ -128,7 +129,7 @@ def test_year_ahead_job_publishes_nothing_until_all_is_done(command, load_rows,
     command(*words)
     assert len(csv_lines(tmp_path / "out", "forecast")[1]) == 25
     assert len(output_of(tmp_path / "out", "backtest/fold_scores")) == 5
-    (quarantine,) = (tmp_path / "out").glob("current/ingest/*/quarantine")
+    (quarantine,) = (tmp_path / "out").glob(f"{FIRST_RUN}/ingest/*/quarantine")
     assert sorted(pq.read_table(quarantine)["reason"].to_pylist()) == ["bad_time", "bad_value"]
 
 
@@ -161,7 +162,7 @@ def test_cleaning_reports_kept_and_dropped_counts(spark, load_dir, tmp_path):
 
 def test_sorted_history_is_in_order_across_its_files(spark, medium_data, tmp_path, unmerged_partitions):
     history.publish_sorted_history(read_readings(spark, medium_data), str(tmp_path))
-    files = sorted(tmp_path.glob("current/readings/*.parquet"))
+    files = sorted(tmp_path.glob(f"{FIRST_RUN}/readings/*.parquet"))
     positions = [pos for file in files for pos in pq.read_table(file)["pos"].to_pylist()]
     assert len(files) > 1
     assert positions == list(range(len(positions)))
@@ -209,7 +210,7 @@ def test_patched_lag_table_equals_a_full_rebuild_even_if_old_revisions_come_last
 def test_a_reloaded_zone_model_gives_the_reported_rmse(spark, load_dir, folder):
     readings = read_readings(spark, load_dir)
     (reported,) = holdout.publish_zone_models(readings, folder.path, settings=QUICK).collect()
-    trees = (folder / "current" / "model").read()
+    trees = (folder / FIRST_RUN / "model").read()
     scored = predict(with_yearly_features(clean(readings)).where(from_cutoff("01-01-2015")), trees, ["zone_id"])
     assert scored.agg(rmse("mw", "prediction")).first()[0] == pytest.approx(reported.rmse, rel=1e-12)
     assert trees.count() == reported.n_trees

@@ -1,5 +1,6 @@
 """Files, folders and tables that take updates."""
 
+import os
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -7,11 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from loadloom.session import side_by_side
 from loadloom.sources.csv_tables import open_readings, read_csv, write_csv
-from loadloom.sources.folders import published, publishing
+from loadloom.sources.folders import Folder, published, publishing
 from loadloom.sources.growing_tables import AppendTable, KeyedTable, touched_by
 from loadloom.sources.meter_files import read_files
-from loadloom.sources.scratch import scratch_path, shared_folder
+from loadloom.sources.scratch import releasing_scratch, scratch_path, shared_folder
 from tests.support import assert_same_rows, readings_of
 
 SCHEMA = "key int, version int, value string"
@@ -67,7 +69,32 @@ def test_a_rerun_replaces_the_output_and_a_failed_run_leaves_it(spark, folder):
         (draft / "table").write(spark.range(3))
         raise RuntimeError("stopped half way")
     assert (published(spark, folder.path) / "table").read().count() == 2
-    assert spark.read.parquet(folder.path, recursiveFileLookup=True).count() == 2
+    assert sorted(os.listdir(folder.path)) == ["run-000001", "run-000002"]
+
+
+@pytest.mark.parametrize(("is_renamed", "n_rows"), [(False, 1), (True, 2)])
+def test_a_failure_before_or_after_the_one_rename_leaves_a_whole_result(spark, folder, monkeypatch, is_renamed, n_rows):
+    def fail(source, target, rename=Folder.rename):
+        if is_renamed:
+            rename(source, target)
+        raise OSError("the connection is lost")
+
+    with publishing(spark, folder.path) as draft:
+        (draft / "table").write(spark.range(1))
+    monkeypatch.setattr(Folder, "rename", fail)
+    with pytest.raises(OSError, match="lost"), publishing(spark, folder.path) as draft:
+        (draft / "table").write(spark.range(2))
+    assert (published(spark, folder.path) / "table").read().count() == n_rows
+
+
+def test_a_job_releases_its_own_scratch_tables_and_no_others(spark):
+    def make(label):
+        return Folder(spark, scratch_path(spark, label)).create()
+
+    earlier = make("earlier")
+    with releasing_scratch():
+        own = [make("own"), *side_by_side(spark, make, ["threaded"])]
+    assert [folder.exists() for folder in (earlier, *own)] == [True, False, False]
 
 
 def test_scratch_space_lies_in_the_configured_shared_folder(spark):
