@@ -1,6 +1,7 @@
 """Numpy helpers for ragged data: one flat array of values, and ``bounds`` that say where each row starts and ends."""
 
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,36 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def _plane_places(bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Where each value's first, second, ... byte lies if every row holds all its first bytes, then all its second."""
+    lengths = np.diff(bounds)
+    places, steps = ranges(bounds[:-1] * width, lengths), np.repeat(lengths, lengths)
+    for _ in range(width):
+        yield places
+        places += steps
+
+
+def to_planes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Like :func:`to_binary` for integers, in an order of bytes that a shuffle's light compression shrinks well."""
+    values, width = np.ascontiguousarray(values), values.itemsize
+    used = (int(values.view(f"u{width}").max(initial=0)).bit_length() + 7) // 8
+    memory = np.zeros(values.nbytes, np.uint8)
+    for plane, places in zip(range(used), _plane_places(bounds, width)):
+        memory[places] = values.view(np.uint8)[plane::width]
+    return to_binary(memory, bounds * width)
+
+
+def from_planes(column: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that :func:`to_planes` was given."""
+    (memory, bounds), width = from_binary(column), np.dtype(dtype).itemsize
+    values, unread = np.zeros(len(memory), np.uint8), np.count_nonzero(memory)
+    for plane, places in enumerate(_plane_places(bounds // width, width)):
+        values[plane::width] = found = memory.take(places)
+        if not (unread := unread - np.count_nonzero(found)):
+            break
+    return values.view(dtype), bounds // width
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress one-dimensional arrays. Bytes of equal significance go together, so small integers take little room."""
     parts = []

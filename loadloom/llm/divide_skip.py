@@ -1,4 +1,4 @@
-"""T-occurrence search in an inverted index, after Li, Lu and Lu, "Efficient merging and filtering algorithms" (2008)."""
+"""T-occurrence search, after Li, Lu and Lu, "Efficient merging and filtering algorithms" (2008)."""
 
 import math
 from bisect import bisect_left
@@ -24,7 +24,7 @@ class InvertedIndex:
     def search(
         self, query: np.ndarray, required: int, wanted: Callable[[int], int] = int, before: int = 2**32
     ) -> Iterator[tuple[int, int]]:
-        """Yield each record below ``before`` that holds ``required`` of the distinct ``query`` tokens, with its overlap.
+        """Yield each record below ``before`` that has ``required`` of the distinct ``query`` tokens, and how many.
 
         DivideSkip sets the longest lists aside, merges the short ones on a heap, and looks up in the long ones only
         the records that could still reach the overlap. ``wanted(record)`` is the first record from there on that the

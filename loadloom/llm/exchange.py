@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from loadloom.llm.arrays import distinct, from_binary, row_sums, run_bounds, to_binary
+from loadloom.llm.arrays import distinct, from_planes, row_sums, run_bounds, to_planes
 from loadloom.llm.blocks import map_stored_blocks
 from loadloom.llm.limits import SHARD_KEYS
 
@@ -44,7 +44,7 @@ class Lookup:
         """Answer the parcels. ``respond(shard, *fields)`` returns the answer's fields, then the totals."""
 
         def in_shard(table):
-            fields, bounds = zip(*(from_binary(table[name], dtype) for name, dtype in self.question.items()))
+            fields, bounds = zip(*(from_planes(table[name], dtype) for name, dtype in self.question.items()))
             columns = respond(table["shard"][0].as_py(), *fields)
             answer, totals = columns[: len(self.answer)], columns[len(self.answer) :]
             sums = {name: row_sums(values, bounds[0]) for name, values in zip(self.totals, totals, strict=True)}
@@ -57,7 +57,7 @@ class Lookup:
     def read(self, answers: pa.Table) -> Columns:
         """The fields of all answers to one block, in the order of its questions."""
         answers = answers.sort_by("shard")
-        return [from_binary(answers[name], dtype)[0] for name, dtype in self.answer.items()]
+        return [from_planes(answers[name], dtype)[0] for name, dtype in self.answer.items()]
 
     def deliver(self, blocks: DataFrame, answers: DataFrame, use: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Call ``use(row, *fields)`` with each block's row and its answers."""
@@ -75,7 +75,7 @@ def _schema(fields: Mapping[str, type]) -> str:
 
 def _wrap(fields: Mapping[str, type], columns: Columns, bounds: np.ndarray) -> dict[str, pa.Array]:
     named = zip(fields.items(), columns, strict=True)
-    return {name: to_binary(values.astype(dtype, copy=False), bounds) for (name, dtype), values in named}
+    return {name: to_planes(values.astype(dtype, copy=False), bounds) for (name, dtype), values in named}
 
 
 def shard_count(spark: SparkSession, keys: int) -> int:

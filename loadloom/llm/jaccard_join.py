@@ -158,7 +158,7 @@ def _visits_between_groups(residents: DataFrame) -> DataFrame:
 
 
 def _search(residents: DataFrame, together: str, visits: DataFrame, ratio: Fraction) -> DataFrame:
-    """Links ``node, root`` between labels. While the sets lie ``together`` by bucket, they search their own tile too."""
+    """Links ``node, root`` between labels. Sets that lie ``together`` by bucket also search their own tile."""
 
     def in_tile(hosts, guests):
         links = {}

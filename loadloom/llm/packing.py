@@ -46,7 +46,7 @@ def pack_documents(
         return with_results(block, curve_key=keys, doc_tokens=np.diff(bounds), ids=to_binary(ids, bounds))
 
     with Workspace(docs.sparkSession, "packing") as workspace:
-        tokenised = map_blocks(docs.select(doc_id(), whole_text()), tokenise, _TOKENISED)
+        tokenised = map_blocks(docs.select(doc_id(), whole_text()), tokenise, _TOKENISED, shrink=2)
         tokenised = workspace.store(tokenised.withColumn("row", F.monotonically_increasing_id()))
         places = workspace.store(_places(tokenised, workspace))
         placed = workspace.keep(tokenised).join(sized(workspace.keep(places)), "row")

@@ -29,6 +29,7 @@ _END = 0
 # The random streams of a sweep.
 _STREAMS = _APPEAL, _PARENT, _PAIR_TABLES, _ROOT_APPEAL, _ROOT_TABLES = range(5)
 
+_OWNED = "block long, pair_counts binary, owned binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -93,9 +94,7 @@ def score_documents(docs: DataFrame, is_training: Column, model: PitmanYor = Pit
         rows = docs.select(doc_id(), F.coalesce(is_training, F.lit(False)).alias("is_training"), whole_text())
         blocks = workspace.store(word_blocks(rows))
         shards = shard_count(docs.sparkSession, total(blocks, "n_words"))
-        counted = _PAIRS.resolve(_PAIRS.ask(blocks, partial(_ask_pair_counts, shards=shards)), _count_pairs)
-        pairs = _PAIRS.deliver(blocks, counted, _claim_pairs, "block long, pair_counts binary, owned binary")
-        pairs = workspace.store(pairs)
+        pairs = _own_pairs(blocks, shards, workspace)
 
         states, totals = {}, {}
         for sweep in range(model.burn_in + model.samples + 1):
@@ -106,7 +105,9 @@ def score_documents(docs: DataFrame, is_training: Column, model: PitmanYor = Pit
             if 0 < sweep <= model.burn_in:
                 workspace.release(states.pop(sweep - 1))
 
-        blocks = blocks.join(pairs.drop("owned"), "block").join(states[sweep].select("block", "counts"), "block")
+        pair_counts = workspace.store(pairs.drop("owned"))
+        workspace.release(pairs)
+        blocks = blocks.join(pair_counts, "block").join(states[sweep].select("block", "counts"), "block")
         for sweep, state in states.items():
             blocks = blocks.join(state.select("block", F.col("seating").alias(f"seating_{sweep}")), "block")
         scores = map_stored_blocks(blocks, partial(_score, model=model, totals=totals), _SCORES)
@@ -141,14 +142,21 @@ def _pair_keys(vocabulary: np.ndarray, contexts: np.ndarray, words: np.ndarray)
     return mix(vocabulary[contexts] * GOLDEN + vocabulary[words])
 
 
-def _ask_pair_counts(row: dict, shards: int) -> Columns:
-    pairs = _Pairs(row)
-    return hash_shards(pairs.keys, shards), pairs.keys, pairs.counts
+def _own_pairs(blocks: DataFrame, shards: int, workspace: Workspace) -> DataFrame:
+    """Per block: the corpus-wide ``pair_counts`` of its pairs, and the pairs that are ``owned`` by it."""
+
+    def ask(row: dict) -> Columns:
+        pairs = _Pairs(row)
+        return hash_shards(pairs.keys, shards), pairs.keys, pairs.counts
 
+    def count(shard: int, keys: np.ndarray, counts: np.ndarray) -> Columns:
+        owners, ranks = distinct(keys)
+        return sum_by_rank(ranks, counts)[ranks], owners[ranks] == np.arange(len(keys))
 
-def _count_pairs(shard: int, keys: np.ndarray, counts: np.ndarray) -> Columns:
-    owners, ranks = distinct(keys)
-    return sum_by_rank(ranks, counts)[ranks], owners[ranks] == np.arange(len(keys))
+    counted = workspace.store(_PAIRS.resolve(_PAIRS.ask(blocks, ask), count))
+    owned = workspace.store(_PAIRS.deliver(blocks, counted, _claim_pairs, _OWNED))
+    workspace.release(counted)
+    return owned
 
 
 def _claim_pairs(row: dict, customers: np.ndarray, is_owned: np.ndarray) -> pa.Table:

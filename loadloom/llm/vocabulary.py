@@ -17,7 +17,7 @@ from loadloom.llm.blocks import per_worker
 
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 32
 # First bytes of the white space beyond ASCII, and the last byte of SentencePiece's mark for a space.
 _SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)

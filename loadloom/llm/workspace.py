@@ -1,14 +1,20 @@
 """The intermediate tables of one operator."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.sources.folders import Folder
 from loadloom.sources.scratch import scratch_path
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is being stored: free its shuffle files when it is done, and hand Python little at a time.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # A row may hold megabytes, so row groups are small and are measured from their first row on.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -17,6 +23,8 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+_lock, _running, _earlier_settings = Lock(), Counter(), {}
+
 
 class Workspace:
     """Parquet tables in the session's shared folder, which cut lineage and outlive the loss of an executor.
@@ -37,7 +45,7 @@ class Workspace:
     def store(self, table: DataFrame) -> DataFrame:
         """Compute ``table`` now and return the stored copy. The shuffle files behind it are freed."""
         folder = Folder(self._spark, scratch_path(self._spark, self._label))
-        with _shuffles_freed(self._spark):
+        with _storing(self._spark):
             table.write.options(**_PARQUET_OPTIONS).parquet(folder.path)
         stored = folder.read(table.schema)
         self._folders[stored] = folder
@@ -55,10 +63,19 @@ class Workspace:
 
 
 @contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _storing(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings for as long as any thread stores a table of this session."""
+    with _lock:
+        _running[spark] += 1
+        _earlier_settings.setdefault(spark, {name: spark.conf.get(name) for name in _SETTINGS})
+        for setting in _SETTINGS.items():
+            spark.conf.set(*setting)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _lock:
+            _running[spark] -= 1
+            if not _running[spark]:
+                del _running[spark]
+                for setting in _earlier_settings.pop(spark).items():
+                    spark.conf.set(*setting)

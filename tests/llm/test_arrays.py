@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadloom.llm.arrays import from_binary, pack, row_sums, to_binary, unpack
+from loadloom.llm.arrays import bounds_of, from_binary, from_planes, pack, row_sums, to_binary, to_planes, unpack
 from loadloom.llm.words import lower_ascii, word_hashes
 from loadloom.llm.workspace import Workspace
 from tests.llm import brute_force
@@ -33,6 +33,14 @@ def test_arrays_survive_packing_and_binary_columns():
     assert row_sums(values, bounds).tolist() == [1, 0, 9]
 
 
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1) | st.sampled_from([0, 1, 2**16]), max_size=5), max_size=5))
+@settings(deadline=None, derandomize=True, database=None)
+def test_rows_in_byte_planes_can_be_read_in_any_order(rows):
+    column = to_planes(np.array(sum(rows, []), np.int64), bounds_of(list(map(len, rows))))
+    values, bounds = from_planes(column[::-1], np.int64)
+    assert [values[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == rows[::-1]
+
+
 def test_a_workspace_deletes_what_it_was_not_told_to_keep_even_on_failure(spark):
     with pytest.raises(ZeroDivisionError), Workspace(spark, "probe") as workspace:
         kept, passing = workspace.keep(workspace.store(spark.range(3))), workspace.store(spark.range(3))
