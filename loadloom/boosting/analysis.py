@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LOG_EVERY = 100
-# Errors summed in a different order differ in their last digits. So small a change is no improvement.
-_SUMMING_NOISE = 1e-13
 
 
 def importance(trees: DataFrame, keys: Sequence[str], features: Sequence[str] = ()) -> DataFrame:
@@ -69,7 +67,7 @@ def stopping_points(curve: DataFrame, keys: Sequence[str], patience: int = 50) -
     """Replay early stopping on each model's ``rmse`` curve: its ``stop_round``, ``best_round`` and ``best_rmse``."""
     ordered = Window.partitionBy(*keys).orderBy("round_no")
     record = F.min("rmse").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    improves = F.coalesce(F.col("rmse") < record * (1 - _SUMMING_NOISE), F.lit(True))
+    improves = F.coalesce(F.col("rmse") < record, F.lit(True))
     so_far = curve.withColumn("best", F.when(improves, F.struct("round_no", "rmse")))
     so_far = so_far.withColumn("best", F.max("best").over(ordered))
 

@@ -69,11 +69,11 @@ def _shards_with_trees(
     """Co-group ``columns`` of the rows with their model. Rows are dealt out by a hash of all their columns."""
     spark, shard_keys = rows.sparkSession, [*keys, "_shard"]
     sizes = checkpoint(rows.groupBy(*keys).agg(F.ceil(F.count("*") / SHARD_ROWS.of(spark)).alias("_shards")))
-    dealt = join_summary(rows, sizes, keys).select(
+    n_models, n_shards = sizes.agg(F.count("*"), F.sum("_shards")).first()
+    dealt = join_summary(rows, sizes, keys, n_rows=n_models).select(
         *columns, F.pmod(F.xxhash64(*rows.columns), F.col("_shards")).alias("_shard")
     )
     copies = explode_steps(trees.join(sizes, list(keys)), F.col("_shards"), "_shard")
-    (n_shards,) = sizes.agg(F.sum("_shards")).first()
     # Twice as many turns as shards keep the hash from piling many onto one task.
     return cogroup_in_turn(dealt, copies, shard_keys, F.hash(*shard_keys), 2 * (n_shards or 0))
 
@@ -120,9 +120,11 @@ def error_curve(
     sums = StructType.fromDDL("n_scored bigint, squared array<double>")
     schema = StructType([*rows.select(*keys, side).schema.toNullable(), *sums])
     shards = _shards_with_trees(rows, trees, keys, [*keys, side, label, *features])
+    # Added in a fixed order, so that a tree that changes no prediction leaves the error exactly as it was.
+    squared = F.aggregate(F.sort_array(F.collect_list("squared")), F.lit(0.0), lambda total, part: total + part)
     return (
         shards.applyInArrow(errors_of_shard, schema)
         .select(*keys, side, "n_scored", F.posexplode("squared").alias("round_no", "squared"))
         .groupBy(*keys, side, "round_no")
-        .agg(F.sum("n_scored").alias("n_scored"), F.sqrt(F.sum("squared") / F.sum("n_scored")).alias("rmse"))
+        .agg(F.sum("n_scored").alias("n_scored"), F.sqrt(squared / F.sum("n_scored")).alias("rmse"))
     )

@@ -71,13 +71,18 @@ def join_lookup(
     return _extend(rows.where(~is_crowded), lookup, keys, how).unionByName(in_place)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", n_rows: int | None = None
+) -> DataFrame:
     """Inner or left join with a narrow table of one row per group, which is usually small.
 
-    The summary is computed and counted first, and is broadcast only within ``BROADCAST_ROWS``.
+    The summary is computed and counted first, and is broadcast only within ``BROADCAST_ROWS``. A caller that has
+    already stored and counted it passes its ``n_rows``.
     """
-    summary = checkpoint(summary)
-    if summary.count() <= BROADCAST_ROWS.of(rows.sparkSession):
+    if n_rows is None:
+        summary = checkpoint(summary)
+        n_rows = summary.count()
+    if n_rows <= BROADCAST_ROWS.of(rows.sparkSession):
         return _extend(rows, F.broadcast(summary), keys, how)
     return join_lookup(rows, summary, keys, how)
 
