@@ -3,19 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from loadloom.functions.values import finite_or_null, is_finite
+from loadloom.operators.ordering import folding, with_running
+from loadloom.operators.skew import join_summary
 from loadloom.sources.scratch import checkpoint
 
-# A feature with at most this many distinct values may be split between any two of them.
-_EXACT_VALUES = 400
-# Any other feature is cut into this many bins of about equal weight. With one for missing values they fit a byte.
-_QUANTILE_BINS = 255
-# Significant bits kept when listing a feature's values. Calendar parts are not rounded at all.
-_FLOAT_BITS, _INTEGER_BITS = 10, 16
+# The days of a leap year, so that by default every calendar feature can be split between any two of its values.
+MAX_BINS = 366
 
 
 @dataclass(frozen=True)
@@ -37,9 +34,21 @@ class TrainingSet:
 
 
 def prepare(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, is_test: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    is_test: Column | None = None,
+    max_bins: int = MAX_BINS,
 ) -> TrainingSet:
-    """Prepare one model per value of ``keys``. Features may be missing; rows without a label are left out."""
+    """Prepare one model per value of ``keys``. Features may be missing; rows without a label are left out.
+
+    Trees split between bins. A feature gets as many bins as it has distinct training values, but at most
+    ``max_bins``, and the bins hold as equal numbers of rows as those values allow. So a feature whose values fit
+    is searched exhaustively.
+    """
+    if max_bins < 2:
+        raise ValueError(f"a feature needs at least two bins, got {max_bins}")
     side = F.lit(False) if is_test is None else is_test
     values = (finite_or_null(F.col(name).cast("double")).alias(name) for name in features)
     cells = checkpoint(
@@ -52,43 +61,33 @@ def prepare(
         F.sum(F.when(F.col("_is_test"), 0).otherwise(F.col("_n"))).alias("n_train"),
         F.sum(F.when(F.col("_is_test"), F.col("_n")).otherwise(0)).alias("n_test"),
     )
-    bits = {
-        name: _INTEGER_BITS if isinstance(rows.schema[name].dataType, IntegralType) else _FLOAT_BITS
-        for name in features
-    }
-    cuts = _cuts(cells.where(~F.col("_is_test")), keys, bits)
+    cuts = _cuts(cells.where(~F.col("_is_test")), keys, features, max_bins)
     layouts = checkpoint(sizes.join(cuts, list(keys), "left"))
     return TrainingSet(tuple(keys), tuple(features), cells, layouts)
 
 
-def _rounded(name: str, bits: int) -> Column:
-    step = F.pow(2.0, F.greatest(F.floor(F.log2(F.abs(name))), F.lit(-1000)) - bits)
-    return F.rint(F.col(name) / step) * step
-
-
-def _cuts(training_cells: DataFrame, keys: Sequence[str], bits: dict[str, int]) -> DataFrame:
+def _cuts(training_cells: DataFrame, keys: Sequence[str], features: Sequence[str], max_bins: int) -> DataFrame:
     """Per model, the thresholds at which its trees may split.
 
-    They are exact quantiles of the rounded values. Rounding bounds the values per model and feature,
-    and unlike a quantile sketch it gives the same answer however the rows are partitioned.
+    They come from exact running totals over the sorted values, which split a feature with many values over tasks
+    and, unlike a quantile sketch, do not depend on how the rows are partitioned.
     """
-    rounded = F.array(*(_rounded(name, kept) for name, kept in bits.items()))
-    weights = (
-        training_cells.select(*keys, "_n", F.posexplode(rounded).alias("feature", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy(*keys, "feature", "value")
-        .agg(F.sum("_n").alias("weight"))
-    )
-    ordered = Window.partitionBy(*keys, "feature").orderBy("value")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share_below = (F.sum("weight").over(ordered) - F.col("weight")) / F.sum("weight").over(whole)
-    is_exact = F.count("*").over(whole) <= _EXACT_VALUES
-    quantile = F.floor(share_below * _QUANTILE_BINS)
-    binned = weights.withColumn("bin", F.when(is_exact, F.col("value")).otherwise(quantile))
-    midpoint = F.lag("value").over(ordered) / 2 + F.col("value") / 2
-    edges = binned.withColumn("threshold", F.when(F.col("bin") != F.lag("bin").over(ordered), midpoint))
-    return (
-        edges.where(F.col("threshold").isNotNull())
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("feature", "threshold"))).alias("cuts"))
-    )
+    group, value = [*keys, "feature"], F.col("value")
+    values = training_cells.select(*keys, "_n", F.posexplode(F.array(*features)).alias("feature", "value"))
+    values = checkpoint(values.where(value.isNotNull()).groupBy(*group, "value").agg(F.sum("_n").alias("weight")))
+    totals = values.groupBy(*group).agg(F.sum("weight").alias("all_weight"), F.count("*").alias("n_values"))
+    earlier = {"weight_below": "weight", "rank": "one"}
+    ranked = with_running(values.withColumn("one", F.lit(1)), group, ["value"], folding(F.sum), earlier)
+    ranked = join_summary(ranked.fillna(0, list(earlier)), totals, group)
+
+    # A value belongs into the bin of its quantile, so this many values up to it must have joined their neighbour's.
+    bins = F.least("n_values", F.lit(max_bins))
+    quantile = F.floor(F.col("weight_below") * bins / F.col("all_weight"))
+    ranked = ranked.withColumn("merges", F.least(F.col("rank") - quantile, F.col("n_values") - bins))
+    earlier = {"merges_so_far": "merges", "previous": "value"}
+    ranked = with_running(ranked, group, ["value"], folding(F.max), earlier, values)
+
+    midpoint = F.col("previous") / 2 + value / 2
+    threshold = F.when(midpoint > F.col("previous"), midpoint).otherwise(value).alias("threshold")
+    openers = ranked.where(F.col("merges") <= F.col("merges_so_far"))
+    return openers.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("feature", threshold))).alias("cuts"))
