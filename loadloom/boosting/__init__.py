@@ -14,9 +14,9 @@ from pyspark import cloudpickle
 from loadloom.boosting.cells import TrainingSet, prepare
 from loadloom.boosting.scoring import error_curve, predict
 from loadloom.boosting.settings import Settings
-from loadloom.boosting.training import Fit, fit
+from loadloom.boosting.training import Fit, fit, fit_candidates
 
 # The code that runs inside tasks travels with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["Fit", "Settings", "TrainingSet", "error_curve", "fit", "predict", "prepare"]
+__all__ = ["Fit", "Settings", "TrainingSet", "error_curve", "fit", "fit_candidates", "predict", "prepare"]

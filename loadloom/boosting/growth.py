@@ -6,7 +6,7 @@ Growing never touches rows. It is written as generators that yield a ``Request``
 
 import math
 import sys
-from collections.abc import Callable, Generator, Iterator, Mapping
+from collections.abc import Callable, Generator, Hashable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +25,10 @@ class _Node:
     left_child: int | None = None
 
 
-def boost(bins: Bins, n_train: int, n_test: int, settings: Settings) -> Booster:
-    """Grow one model. Returns a row for each tree grown, with the errors of the model up to that tree."""
+def boost(
+    bins: Bins, n_train: int, n_test: int, settings: Settings, report: Callable[[dict], None] | None = None
+) -> Booster:
+    """Grow one model. Returns a row for each tree grown, with the errors up to it, and shows each to ``report``."""
     totals = yield Request()
     quantum = _quantum(totals, n_train)
     totals = yield Request(paths=[()], quantum=quantum)
@@ -50,14 +52,16 @@ def boost(bins: Bins, n_train: int, n_test: int, settings: Settings) -> Booster:
                 "test_rmse": math.sqrt(totals.test_error / n_test) if n_test else None,
             }
         )
+        if report:
+            report(trees[-1])
         if not stops_early or trees[-1]["test_rmse"] < trees[best]["test_rmse"]:
             best = len(trees) - 1
     return [tree | {"n_train": n_train, "n_test": n_test, "best_tree_id": best} for tree in trees]
 
 
 def run_together(
-    boosters: Mapping[int, Booster], measure: Callable[[dict[int, Request]], Mapping[int, Totals]]
-) -> dict[int, list[dict]]:
+    boosters: Mapping[Hashable, Booster], measure: Callable[[dict[Hashable, Request]], Mapping[Hashable, Totals]]
+) -> dict[Hashable, list[dict]]:
     """Run boosters to their end, answering the open requests of all of them with one ``measure`` call."""
     finished = {}
     requests = {model: next(booster) for model, booster in boosters.items()}

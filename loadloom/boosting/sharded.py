@@ -7,23 +7,33 @@ This is the one place that uses an RDD. A fit runs thousands of tiny jobs over t
 planning each as a query doubles its latency, and DataFrames have no tree-shaped reduce.
 """
 
+import gc
 import math
+import operator
 import pickle
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import replace
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from loadloom.boosting.histograms import Bins, Block, Leaves, Request, Totals
 
+# One fit: the number of a model, and of the settings that it is grown with.
+Run = tuple[int, int]
+# A cached block: its model, its arrays, and the residuals of those of its runs that have trees.
+Stored = tuple[int, tuple, dict[Run, np.ndarray]]
+
 # New trees are sent along with every job until this many have piled up. Then the cached residuals are
 # refreshed, and every so many refreshes the lineage is cut with a checkpoint.
 _TREES_PER_REFRESH = 4
 _REFRESHES_PER_CHECKPOINT = 12
 # How many partial results one reduce step adds up.
 _FAN_IN = 32
+_FEW_OBJECTS = 50_000
 # The blocks are bytes already, so serializing them in the cache would only copy them on every read.
 _KEPT = StorageLevel.MEMORY_AND_DISK_DESER
 
@@ -32,30 +42,40 @@ def _pack(bins: Mapping[int, Bins], batches: Iterator[pa.RecordBatch]) -> Iterat
     if batches := list(batches):
         cells = pa.Table.from_batches(batches)
         (model,) = cells["_model"].unique().to_pylist()
-        yield pa.record_batch({"block": [pickle.dumps((model, Block.of(cells, bins[model]).arrays()))]})
+        yield pa.record_batch({"block": [pickle.dumps((model, Block.of(cells, bins[model]).arrays(), {}))]})
+
+
+def _blocks_of(runs: Iterable[Run], stored: Stored) -> Iterator[tuple[Run, Block]]:
+    """The block of each run of the stored model. They share the binned features."""
+    model, arrays, residuals = stored
+    block = Block(*arrays)
+    return ((run, replace(block, residuals=residuals.get(run, block.residuals))) for run in runs if run[0] == model)
 
 
-def _with_trees(new_trees: Mapping[int, list[Leaves]], stored: tuple[int, tuple]) -> Iterator[tuple[int, tuple]]:
-    model, arrays = stored
-    if model in new_trees:
-        block = Block(*arrays)
-        for leaves in new_trees[model]:
+def _with_trees(new_trees: Mapping[Run, list[Leaves]], stored: Stored) -> Iterator[Stored]:
+    residuals = {}
+    for run, block in _blocks_of(new_trees, stored):
+        for leaves in new_trees[run]:
             block.add(leaves)
-        yield model, block.arrays()
+        residuals[run] = block.residuals
+    if residuals:
+        yield stored[0], block.arrays(), residuals
 
 
-def _measure(requests: Mapping[int, Request], stored: tuple[int, tuple]) -> dict[int, tuple]:
-    model, arrays = stored
-    return {model: tuple(Block(*arrays).measure(requests[model]))} if model in requests else {}
+def _measure(requests: Mapping[Run, Request], stored: Stored) -> dict[Run, tuple]:
+    # A worker collects garbage after every task. Walking all loaded modules would take longer than the task itself.
+    if len(gc.get_objects()) > _FEW_OBJECTS:
+        gc.freeze()
+    return {run: tuple(block.measure(requests[run])) for run, block in _blocks_of(requests, stored)}
 
 
-def _add(first: dict[int, tuple], second: dict[int, tuple]) -> dict[int, tuple]:
+def _add(first: dict[Run, tuple], second: dict[Run, tuple]) -> dict[Run, tuple]:
     shared = first.keys() & second.keys()
-    return first | second | {model: tuple(map(sum, zip(first[model], second[model], strict=True))) for model in shared}
+    return first | second | {run: tuple(map(operator.add, first[run], second[run])) for run in shared}
 
 
 class ShardedCells:
-    """Answers the requests of several models at once.
+    """Answers the requests of several runs at once.
 
     Args:
         shards: Cells with a ``_model`` number. Each partition holds one model and fits into a task.
@@ -66,27 +86,23 @@ class ShardedCells:
         packed = shards.mapInArrow(partial(_pack, bins), "block binary")
         self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(_KEPT)
         self._depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), _FAN_IN)))
-        self._pending: dict[int, list[Leaves]] = {}
+        self._pending: dict[Run, list[Leaves]] = {}
         self._refreshes = 0
 
-    def measure(self, requests: Mapping[int, Request]) -> dict[int, Totals]:
-        """The totals of every requesting model, from one Spark job."""
-        self._pending = {
-            model: [*self._pending.get(model, ()), *request.new_trees] for model, request in requests.items()
-        }
+    def measure(self, requests: Mapping[Run, Request]) -> dict[Run, Totals]:
+        """The totals of every requesting run, from one Spark job."""
+        self._pending = {run: [*self._pending.get(run, ()), *request.new_trees] for run, request in requests.items()}
         previous = self._blocks
         if max(map(len, self._pending.values())) >= _TREES_PER_REFRESH:
             self._refresh()
-        complete = {
-            model: request._replace(new_trees=self._pending.get(model, ())) for model, request in requests.items()
-        }
+        complete = {run: request._replace(new_trees=self._pending.get(run, ())) for run, request in requests.items()}
         sums = self._blocks.map(partial(_measure, complete)).treeReduce(_add, self._depth)
         if previous is not self._blocks:
             previous.unpersist()
-        return {model: Totals(*fields) for model, fields in sums.items()}
+        return {run: Totals(*fields) for run, fields in sums.items()}
 
     def _refresh(self) -> None:
-        """Derive blocks that include the trees so far, and let go of the models that have finished."""
+        """Derive blocks that include the trees so far, and let go of the runs that have finished."""
         self._blocks = self._blocks.flatMap(partial(_with_trees, self._pending)).persist(_KEPT)
         # The JVM keeps the lineage. Python's own link to earlier blocks would only keep their checkpoints alive.
         self._blocks.prev = None

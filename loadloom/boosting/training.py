@@ -1,13 +1,16 @@
 """Fitting many models at once, each where it fits.
 
 Models whose cells are within ``FIT_TASK_BYTES`` are fitted side by side, one per task. Larger ones are
-sharded over the cluster. Both ways run the same search over all rows and grow the same trees.
+sharded over the cluster at the same time. Both ways run the same search over all rows and grow the same trees.
 """
 
+import logging
 import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -16,24 +19,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadloom.boosting.analysis import LOG_EVERY
 from loadloom.boosting.cells import TrainingSet
-from loadloom.boosting.growth import boost, run_together
+from loadloom.boosting.growth import Booster, boost, run_together
 from loadloom.boosting.histograms import Bins, Block
 from loadloom.boosting.settings import Settings
 from loadloom.boosting.sharded import ShardedCells
 from loadloom.limits import FIT_TASK_BYTES, SHARD_ROWS
 from loadloom.operators.ordering import with_table_position
 from loadloom.operators.skew import cogroup_in_turn, join_summary
+from loadloom.session import side_by_side
 from loadloom.sources.folders import Folder
 from loadloom.sources.scratch import scratch_path
 from loadloom.sources.tables import TREE_NODES
 
+logger = logging.getLogger(__name__)
+
 _GROWN = (
-    f"tree_id bigint, nodes {TREE_NODES}, train_rmse double, test_rmse double, "
+    f"candidate int, tree_id bigint, nodes {TREE_NODES}, train_rmse double, test_rmse double, "
     "n_train bigint, n_test bigint, best_tree_id bigint"
 )
-# How many sharded models share their Spark jobs. This bounds the histograms that come back at once.
-_SHARDED_AT_ONCE = 10
+# Sharded models share their Spark jobs as long as the histograms that come back at once stay within this size.
+_HISTOGRAM_BYTES = 64 * 2**20
+_SLOT_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -67,24 +75,52 @@ class Fit:
         return self.curve.where("is_best").drop("is_best")
 
 
-def fit(training: TrainingSet, settings: Settings) -> Fit:
-    """Fit every model that has training rows. The result is stored, so using it never fits again."""
-    spark, keys = training.cells.sparkSession, training.keys
-    store = Folder(spark, scratch_path(spark, "fit"))
+def fit(training: TrainingSet, settings: Settings, cells_per_task: int | None = None) -> Fit:
+    """Fit every model that has training rows. The result is stored, so using it never fits again.
 
-    cells_per_task = max(1, FIT_TASK_BYTES.of(spark) // (8 * len(training.cells.columns)))
-    is_large = F.col("n_cells") > cells_per_task
+    A model is sharded if it exceeds ``FIT_TASK_BYTES`` or ``cells_per_task``. At log level INFO the errors are logged
+    every hundred trees while the fit runs; those of a model that is fitted in one task go to its executor's log.
+    """
+    return Fit(training.keys, fit_candidates(training, [settings], cells_per_task).grown.drop("candidate"))
+
+
+def fit_candidates(training: TrainingSet, candidates: Sequence[Settings], cells_per_task: int | None = None) -> Fit:
+    """Like :func:`fit` for each of several settings, in the same Spark jobs. Their number is the key ``candidate``."""
+    spark, keys = training.cells.sparkSession, training.keys
+    most_cells = max(1, FIT_TASK_BYTES.of(spark) // (8 * len(training.cells.columns)))
+    is_large = F.col("n_cells") > min(most_cells, cells_per_task or most_cells)
     trainable = training.layouts.where(F.col("n_train") > 0)
-    n_small, n_large = trainable.agg(F.count_if(~is_large), F.count_if(is_large)).first()
+    n_small, n_large, most_cuts = trainable.agg(
+        F.count_if(~is_large), F.count_if(is_large), F.coalesce(F.max(F.array_size("cuts")), F.lit(0))
+    ).first()
 
+    parts = []
     if n_small:
-        _fit_in_tasks(training, _queue(trainable.where(~is_large), keys), n_small, settings).write.parquet(store.path)
+        parts.append(partial(_fit_in_tasks, training, _queue(trainable.where(~is_large), keys), n_small, candidates))
     if n_large:
         queue = _queue(trainable.where(is_large), keys)
-        for first in range(0, n_large, _SHARDED_AT_ONCE):
-            layouts = queue.where(F.col("_turn").between(first, first + _SHARDED_AT_ONCE - 1)).toArrow().to_pylist()
-            _fit_sharded(training, layouts, settings, cells_per_task).write.mode("append").parquet(store.path)
-    return Fit(keys, store.create().read(_keyed(training, _GROWN)))
+        nodes = sum(2 ** max(settings.max_depth - 2, 0) for settings in candidates)
+        at_once = max(1, _HISTOGRAM_BYTES // (_SLOT_BYTES * nodes * (most_cuts + 2 * len(training.features))))
+        groups = (queue.where(F.col("_turn").between(turn, turn + at_once - 1)) for turn in range(0, n_large, at_once))
+        parts += [partial(_fit_sharded, training, group, candidates, most_cells) for group in groups]
+
+    store = Folder(spark, scratch_path(spark, "fit"))
+    side_by_side(spark, lambda part: (store / str(part) / "grown").write(parts[part]()), range(len(parts)))
+    return Fit((*keys, "candidate"), store.read_parts("grown", _keyed(training, _GROWN).toDDL()))
+
+
+def _booster(
+    bins: Bins, layout: dict, keys: Sequence[str], settings: Settings, log: Callable[[str], None] | None
+) -> Booster:
+    name = ", ".join(f"{key} {layout[key]}" for key in keys)
+
+    def report(tree: dict) -> None:
+        if log and tree["tree_id"] % LOG_EVERY == 0:
+            tested = "" if tree["test_rmse"] is None else f", test RMSE {tree['test_rmse']:.2f}"
+            shape = f"depth {settings.max_depth}, rate {settings.learning_rate}"
+            log(f"[{tree['tree_id']}] fitting {name} at {shape}: train RMSE {tree['train_rmse']:.2f}{tested}")
+
+    return boost(bins, layout["n_train"], layout["n_test"], settings, report)
 
 
 def _keyed(training: TrainingSet, columns: str) -> StructType:
@@ -96,33 +132,39 @@ def _queue(layouts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_table_position(layouts, [F.desc("n_cells"), *keys], "_turn")
 
 
-def _fit_in_tasks(training: TrainingSet, queue: DataFrame, n_models: int, settings: Settings) -> DataFrame:
-    """Fit each model of the queue in a task of its own."""
+def _fit_in_tasks(training: TrainingSet, queue: DataFrame, n_models: int, candidates: Sequence[Settings]) -> DataFrame:
+    """Fit each model of the queue with each candidate in a task of its own."""
     keys, features, schema = training.keys, training.features, _keyed(training, _GROWN)
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, is_logged = to_arrow_schema(schema), logger.isEnabledFor(logging.INFO)
 
     def fit_model(cells: pa.Table, own_layout: pa.Table) -> pa.Table:
         (layout,) = own_layout.to_pylist()
         bins = Bins(features, layout["cuts"])
-        block = Block.of(cells, bins)
-        booster = boost(bins, layout["n_train"], layout["n_test"], settings)
+        block, log = Block.of(cells, bins), partial(print, file=sys.stderr, flush=True) if is_logged else None
+        booster = _booster(bins, layout, keys, candidates[layout["candidate"]], log)
         (trees,) = run_together({0: booster}, lambda requests: {0: block.measure(requests[0])}).values()
         return pa.Table.from_pylist([layout | tree for tree in trees], arrow_schema)
 
-    queued_cells = join_summary(training.cells, queue.select(*keys, "_turn"), keys)
-    return cogroup_in_turn(queued_cells, queue, keys, F.col("_turn"), n_models).applyInArrow(fit_model, schema)
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1)))
+    cells = join_summary(training.cells, queue.select(*keys, "_turn"), keys, n_rows=n_models)
+    sides = (side.withColumn("candidate", numbers) for side in (cells, queue))
+    turn = F.col("_turn") * len(candidates) + F.col("candidate")
+    grouped = cogroup_in_turn(*sides, [*keys, "candidate"], turn, n_models * len(candidates))
+    return grouped.applyInArrow(fit_model, schema)
 
 
-def _fit_sharded(training: TrainingSet, layouts: Sequence[dict], settings: Settings, cells_per_task: int) -> DataFrame:
-    """Fit a few large models in step, with one Spark job per tree level."""
-    schema = _keyed(training, _GROWN)
+def _fit_sharded(training: TrainingSet, group: DataFrame, candidates: Sequence[Settings], most_cells: int) -> DataFrame:
+    """Fit a group of large models with all candidates in step, with one Spark job per tree level."""
+    schema, layouts = _keyed(training, _GROWN), group.toArrow().to_pylist()
     bins = {model: Bins(training.features, layout["cuts"]) for model, layout in enumerate(layouts)}
     boosters = {
-        model: boost(bins[model], layout["n_train"], layout["n_test"], settings) for model, layout in enumerate(layouts)
+        (model, candidate): _booster(bins[model], layout, training.keys, settings, logger.info)
+        for model, layout in enumerate(layouts)
+        for candidate, settings in enumerate(candidates)
     }
-    with closing(ShardedCells(_shards(training, layouts, cells_per_task), bins)) as cells:
+    with closing(ShardedCells(_shards(training, layouts, most_cells), bins)) as cells:
         grown = run_together(boosters, cells.measure)
-    rows = [layouts[model] | tree for model, trees in grown.items() for tree in trees]
+    rows = [layouts[model] | {"candidate": number} | tree for (model, number), trees in grown.items() for tree in trees]
     return training.cells.sparkSession.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
@@ -139,5 +181,5 @@ def _shards(training: TrainingSet, layouts: Sequence[dict], cells_per_task: int)
         _keyed(training, "_model int, _first int, _shards int"),
     )
     shard = F.col("_first") + F.pmod(F.xxhash64(*training.features), F.col("_shards"))
-    # `places` has at most _SHARDED_AT_ONCE rows.
+    # `places` has a row per model of the group, which _HISTOGRAM_BYTES bounds.
     return training.cells.join(F.broadcast(places), keys).repartitionById(firsts[-1], shard.cast("int"))

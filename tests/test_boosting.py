@@ -1,5 +1,6 @@
 """Fitting and applying boosted trees."""
 
+import logging
 import random
 from dataclasses import replace
 from datetime import datetime
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loadloom import limits
-from loadloom.boosting import Settings, analysis, error_curve, fit, predict, prepare, sharded
+from loadloom.boosting import Settings, analysis, error_curve, fit, fit_candidates, predict, prepare, sharded
 from loadloom.boosting.growth import boost, run_together
 from loadloom.boosting.histograms import Bins, Block, Totals
 from loadloom.operators.features import CALENDAR_FEATURES, with_calendar
@@ -128,6 +129,41 @@ def test_sharded_fit_grows_the_same_trees_even_if_cached_blocks_are_lost(spark,
     assert_same_rows(spread.curve, models.curve)
 
 
+@pytest.mark.parametrize("cells_per_task", [None, 20], ids=["in tasks", "sharded"])
+def test_candidates_fitted_together_grow_the_trees_that_they_grow_alone(training, models, cells_per_task, caplog):
+    caplog.set_level(logging.INFO, "loadloom")
+    together = fit_candidates(training, [replace(SMALL, max_depth=1, max_trees=5), SMALL], cells_per_task)
+    for model in ("x", "lone"):
+        assert trees_of(together, model=model, candidate=1) == trees_of(models, model=model)
+    assert [len(nodes) for nodes in trees_of(together, model="y", candidate=0)] == [3] * 5
+    assert ("[0] fitting model x at depth 1" in caplog.text) == (cells_per_task is not None)
+
+
+def thresholds_of(table, max_bins):
+    layouts = prepare(table, ["model"], ["x"], "x", max_bins=max_bins).layouts
+    return {row.model: [cut.threshold for cut in row.cuts] for row in layouts.collect()}
+
+
+def test_bins_follow_one_rule_at_every_size_and_for_any_partitioning(spark, unmerged_partitions):
+    values = {
+        "close": [40_000.0, 40_010.0],
+        "neighbouring doubles": [1.0, np.nextafter(1, 2).item()],
+        "400": [*range(400), *[7] * 900],
+        "401": [*range(401), *[7] * 900],
+        "4000": [*range(4000), *range(1000), *range(1000), *range(1000), *range(1000)],
+    }
+    rows = [(model, float(x)) for model, column in values.items() for x in column]
+    table = spark.createDataFrame(rows, "model string, x double")
+    found = thresholds_of(table, 400)
+    assert found["close"] == [40_005]
+    assert found["neighbouring doubles"] == values["neighbouring doubles"][1:]
+    assert found["400"] == [x + 0.5 for x in range(399)]
+    assert len(found["401"]) == 399
+    assert set(np.bincount(np.searchsorted(found["4000"], values["4000"]))) == {20}
+    with with_limits(spark, {limits.GROUP_ROWS: 100}):
+        assert thresholds_of(table.repartition(5), 400) == found
+
+
 def test_a_model_ignores_other_models_test_labels_and_storage(rows, models):
     changed = rows.where("model = 'x'").repartition(7)
     changed = changed.withColumn("label", F.when(F.col("is_test"), -F.col("label")).otherwise(F.col("label")))
