@@ -12,18 +12,14 @@ from pyspark.sql import functions as F
 
 from loadloom.functions import moments
 from loadloom.functions.errors import abs_error, error_terms
-from loadloom.functions.values import lot
-from loadloom.limits import PAIRED_FORECASTS
 from loadloom.operators.ordering import folding, with_running
+from loadloom.operators.providers import find_piles
 from loadloom.operators.skew import join_summary
 from loadloom.series import LOAD
 from loadloom.sources.scratch import checkpoint
 
 Pairing = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Piles are looked for among enough forecasts to see one at the limit this many times.
-_SIGHTINGS = 10
-
 
 def pair_error_terms(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The columns of ``forecasts`` with ``error_terms`` that add up to those of all its pairs.
@@ -73,14 +69,8 @@ def duel_terms(readings: DataFrame, forecasts: DataFrame, rival: str) -> DataFra
 
 
 def _by_pile_size(readings: DataFrame, forecasts: DataFrame, by_join: Pairing, by_sorting: Pairing) -> DataFrame:
-    """Sort the instants with more than about ``PAIRED_FORECASTS`` forecasts, and join all others.
-
-    The sizes are estimates. They only pick the plan; both plans count every pair.
-    """
-    limit = PAIRED_FORECASTS.of(forecasts.sparkSession)
-    fraction = min(1.0, _SIGHTINGS / limit)
-    sizes = forecasts.where(lot("forecast_id") <= fraction).groupBy(*LOAD.instant).count()
-    piles = checkpoint(sizes.where(F.col("count") > limit * fraction).drop("count"))
+    """Sort the piles and join all other instants. Both plans count every pair."""
+    piles = find_piles(forecasts)
     if piles.isEmpty():
         return by_join(readings, forecasts)
     piled = (join_summary(table, piles, LOAD.instant) for table in (readings, forecasts))

@@ -4,13 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import months
+from loadloom.functions.values import lot
+from loadloom.limits import PAIRED_FORECASTS
 from loadloom.operators.cleaning import usable
+from loadloom.operators.grids import explode_steps
+from loadloom.operators.skew import at_full_width, join_summary
 from loadloom.series import LOAD, Series
+from loadloom.sources.scratch import checkpoint
 
 FORECASTS = Series(value="predicted_mw", arrival=("forecast_id",))
 
 # Forecasts less than three months ahead are short-term, those more than two years ahead long-term.
 _SHORT_MONTHS, _LONG_MONTHS = 3, 24
+# Piles are looked for among enough forecasts to see one at the limit this many times.
+_SIGHTINGS = 10
 
 
 def distinct_forecasts(forecasts: DataFrame, *also: str) -> DataFrame:
@@ -18,12 +25,46 @@ def distinct_forecasts(forecasts: DataFrame, *also: str) -> DataFrame:
     return usable(forecasts, FORECASTS).select(*FORECASTS.columns, "provider", *also).distinct()
 
 
+def find_piles(forecasts: DataFrame) -> DataFrame:
+    """The instants with more than about ``PAIRED_FORECASTS`` forecasts. The sizes are estimates that pick a plan."""
+    limit = PAIRED_FORECASTS.of(forecasts.sparkSession)
+    fraction = min(1.0, _SIGHTINGS / limit)
+    sizes = forecasts.where(lot("forecast_id") <= fraction).groupBy(*LOAD.instant).count()
+    return checkpoint(sizes.where(F.col("count") > limit * fraction).drop("count"))
+
+
 def pair_up(readings: DataFrame, forecasts: DataFrame, how: str = "inner") -> DataFrame:
-    """Each reading beside each forecast of its instant, for when the single pairs are wanted.
+    """Each reading beside each of the :func:`distinct_forecasts` of its instant, in an inner or left join.
+
+    Adaptive execution splits an instant with many readings. It goes by input bytes, though, and would leave all pairs
+    of a pile of forecasts to one task, so those are made by :func:`pair_in_tiles`.
+    """
+    forecasts = distinct_forecasts(forecasts)
+    piles = find_piles(forecasts)
+    if piles.isEmpty():
+        return readings.join(forecasts, LOAD.instant, how)
+    actual, predicted = (table.join(piles, LOAD.instant, "left_anti") for table in (readings, forecasts))
+    piled = (join_summary(table, piles, LOAD.instant) for table in (readings, forecasts))
+    return actual.join(predicted, LOAD.instant, how).unionByName(pair_in_tiles(*piled))
 
-    Both sides enter the join straight from a shuffle, which lets adaptive execution split a crowded instant.
+
+def pair_in_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
+    """An inner join on the instant that spreads the pairs of each instant over tasks.
+
+    Each side of an instant is dealt into strips of about ``PAIRED_FORECASTS`` rows, and every strip is copied to meet
+    each strip of the other side in a tile of their own.
     """
-    return readings.join(distinct_forecasts(forecasts), LOAD.instant, how)
+    strips = F.ceil(F.count("*") / PAIRED_FORECASTS.of(left.sparkSession))
+    grids = left.groupBy(*LOAD.instant).agg(strips.alias("_rows"))
+    grids = checkpoint(grids.join(right.groupBy(*LOAD.instant).agg(strips.alias("_columns")), LOAD.instant))
+    tile, n_grids = [*LOAD.instant, "_row", "_column"], grids.count()
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        strip = F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s"))
+        placed = join_summary(side, grids, LOAD.instant, n_rows=n_grids).withColumn(own, strip)
+        return at_full_width(explode_steps(placed, F.col(f"{other}s"), other).drop("_rows", "_columns"), tile)
+
+    return dealt(left, "_row", "_column").join(dealt(right, "_column", "_row").hint("merge"), tile).drop(*tile[-2:])
 
 
 def latest_forecasts(forecasts: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from loadloom.functions.calendar import calendar_parts
 from loadloom.functions.values import finite_or_null
 from loadloom.operators import accuracy
 from loadloom.operators.cleaning import clean, usable
-from loadloom.operators.distributions import sketched_quantiles
 from loadloom.operators.lags import with_seasonal_lags
 from loadloom.operators.pair_errors import duel_terms, pair_error_terms
+from loadloom.operators.pair_quantiles import pair_error_quantiles
 from loadloom.operators.providers import distinct_forecasts, horizon_class, pair_up
 from loadloom.operators.splits import RowFolds, from_cutoff
 from loadloom.sources.tables import read_readings, read_table
@@ -89,14 +89,9 @@ def error_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate typical and tail error of each provider, month by month."""
-    misses = pair_up(usable(read_readings(spark, data_dir)), _forecasts(spark, data_dir)).select(
-        "provider",
-        F.trunc("ts", "month").alias("month_start"),
-        errors.abs_error("mw", "predicted_mw").alias("error"),
-    )
-    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = sketched_quantiles(misses, ["provider", "month_start"], "error", shares, rank_error=0.0008)
-    return quantiles.drop("lowest").withColumnsRenamed({"n_values": "n_pairs", "highest": "max_error"})
+    readings, shares = usable(read_readings(spark, data_dir)), {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    forecasts = distinct_forecasts(_forecasts(spark, data_dir)).withColumn("month_start", F.trunc("ts", "month"))
+    return pair_error_quantiles(readings, forecasts, ["provider", "month_start"], shares, rank_error=0.0016)
 
 
 def provider_skill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,14 @@ import pytest
 
 from loadloom.plans import evaluation, profiling
 from tests.results import Result, of
+from tests.support import TINY_LIMITS, with_limits
 
 
 @pytest.fixture(params=["awkward_data", "medium_data"])
 def result(request, spark, query):
     data_dir = request.getfixturevalue(request.param)
-    return Result(query(spark, data_dir).toArrow(), data_dir)
+    with with_limits(spark, TINY_LIMITS if request.param == "awkward_data" else {}):
+        return Result(query(spark, data_dir).toArrow(), data_dir)
 
 
 def assert_rank_error(result, values, keys, shares, allowed):

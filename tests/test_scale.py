@@ -13,6 +13,8 @@ from loadloom.operators.clock_frames import with_clock_frames
 from loadloom.operators.lags import with_seasonal_lags
 from loadloom.operators.ordering import folding, with_position, with_running
 from loadloom.operators.pair_errors import pair_error_terms
+from loadloom.operators.pair_quantiles import pair_error_quantiles
+from loadloom.operators.providers import pair_up
 from loadloom.operators.rolling import with_rolling
 from loadloom.operators.skew import crowded_groups, join_summary
 from loadloom.plans import evaluation, features, history, profiling, splits
@@ -109,6 +111,27 @@ def test_billions_of_pairs_are_scored_without_listing_them(one_instant):
     assert (found.mae, found.mse) == pytest.approx(((ROWS**2 - 1) / (3 * ROWS), (ROWS**2 - 1) / 6))
 
 
+def forecasts_like(readings):
+    return readings.toDF("forecast_id", "zone_id", "ts", "predicted_mw").withColumn("provider", F.lit("p"))
+
+
+def test_the_pairs_of_one_instant_are_made_by_all_tasks(one_instant):
+    readings = one_instant.where("reading_id < 4000")
+    pairs = pair_up(readings, forecasts_like(readings), "left").withColumn("task", F.spark_partition_id())
+    tasks = pairs.groupBy("task").agg(F.count("*").alias("rows"), F.sum(F.col("mw") * F.col("predicted_mw"))).collect()
+    assert [sum(column) for column in zip(*tasks)][1:] == [4000**2, sum(range(4000)) ** 2]
+    assert max(task.rows for task in tasks) < 4000**2 / 3
+
+
+def test_quantiles_of_billions_of_pairs_keep_their_rank_bound_without_listing_them(one_instant):
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    found = pair_error_quantiles(one_instant, forecasts_like(one_instant), ["provider"], shares, 0.002).first()
+    assert (found.n_pairs, found.max_error) == (ROWS**2, ROWS - 1)
+    for name, share in shares.items():
+        further_apart = (ROWS - found[name]) * (ROWS - found[name] - 1)
+        assert 1 - further_apart / ROWS**2 == pytest.approx(share, abs=0.002)
+
+
 def test_only_groups_beyond_an_even_share_count_as_crowded(spark):
     key = F.when(F.col("id") < ROWS / 3, -1).otherwise(F.floor(F.col("id") / 2000))
     rows = spark.range(ROWS).withColumn("key", key)
