@@ -6,7 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from loadloom import plans
 from loadloom.boosting.settings import FINAL, ROLLING, SEASONAL, Settings
 from loadloom.defaults import HOLDOUT_CUTOFF, HORIZON, OUTLIER_FLOOR_MW
 from loadloom.functions.date_text import parse_moment
+from loadloom.operators.features import CALENDAR_FEATURES, ROLLING_FEATURES, YEARLY_FEATURES
 from loadloom.operators.splits import RowFolds
 from loadloom.plans import forecast, holdout, ingest, saved_models, streams
 from loadloom.session import build_session
@@ -39,8 +40,13 @@ _OPTIONS = {
     "--test-size": {"type": int, "default": RowFolds.test_size, "help": "rows tested per fold"},
     "--gap": {"type": int, "default": RowFolds.gap, "help": "rows left out between training and test"},
     "--max-trees": {"type": int, "help": "fit at most this many trees instead of the job's own number"},
+    "--max-depth": {"type": int, "help": "depth of the trees instead of the job's own"},
+    "--learning-rate": {"type": float, "help": "learning rate instead of the job's own"},
+    "--patience": {"type": int, "help": "stop this many trees after the lowest test error, where there are test rows"},
+    "--features": {"nargs": "+", "metavar": "FEATURE", "help": "model inputs instead of the job's own"},
     "--interval": {"help": "keep watching, such as every '1 minute', instead of stopping once caught up"},
 }
+_TREE_OPTIONS = ("--max-trees", "--max-depth", "--learning-rate", "--patience", "--features")
 _FOLD_OPTIONS = ("--folds", "--test-size", "--gap")
 
 
@@ -63,7 +69,12 @@ def _readings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _settings(preset: Settings, args: argparse.Namespace) -> Settings:
-    return preset if args.max_trees is None else replace(preset, max_trees=args.max_trees)
+    chosen = {field.name: getattr(args, field.name, None) for field in fields(preset)}
+    return replace(preset, **{name: value for name, value in chosen.items() if value is not None})
+
+
+def _model(preset: Settings, features: Sequence[str], args: argparse.Namespace) -> tuple[Settings, Sequence[str]]:
+    return _settings(preset, args), args.features or features
 
 
 def _folds(args: argparse.Namespace) -> RowFolds:
@@ -76,22 +87,26 @@ def _horizon(args: argparse.Namespace) -> timedelta:
 
 def _holdout(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit calendar features before a cutoff, predict the rest and analyse the errors."""
-    holdout.publish_calendar_holdout(_readings(spark, args), args.output, args.cutoff, _settings(SEASONAL, args))
+    model = _model(SEASONAL, CALENDAR_FEATURES, args)
+    holdout.publish_calendar_holdout(_readings(spark, args), args.output, args.cutoff, *model)
 
 
 def _rolling(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit lag and rolling features up to a cutoff and score the rest."""
-    holdout.publish_rolling_holdout(_readings(spark, args), args.output, args.cutoff, _settings(ROLLING, args))
+    model = _model(ROLLING, ROLLING_FEATURES, args)
+    holdout.publish_rolling_holdout(_readings(spark, args), args.output, args.cutoff, *model)
 
 
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the yearly-lag model on walk-forward folds."""
-    forecast.publish_backtest(_readings(spark, args), args.output, args.floor, _folds(args), _settings(SEASONAL, args))
+    model = _model(SEASONAL, YEARLY_FEATURES, args)
+    forecast.publish_backtest(_readings(spark, args), args.output, args.floor, _folds(args), *model)
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit on all clean history, forecast the coming year and save the model."""
-    forecast.publish_forecast(_readings(spark, args), args.output, _horizon(args), args.floor, _settings(FINAL, args))
+    model = _model(FINAL, YEARLY_FEATURES, args)
+    forecast.publish_forecast(_readings(spark, args), args.output, _horizon(args), args.floor, *model)
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,8 +117,8 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _year_ahead(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go from delivered meter files to a backtested forecast."""
-    landing, settings = Folder(spark, args.landing), (_settings(SEASONAL, args), _settings(FINAL, args))
-    forecast.publish_year_ahead(landing, args.output, _horizon(args), args.floor, _folds(args), *settings)
+    landing, models = Folder(spark, args.landing), (_settings(SEASONAL, args), *_model(FINAL, YEARLY_FEATURES, args))
+    forecast.publish_year_ahead(landing, args.output, _horizon(args), args.floor, _folds(args), *models)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,13 +153,13 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             sub.add_argument(option, **_OPTIONS[option])
 
-    fitting, ahead = ("output", "--format", "--max-trees"), ("--floor", "--horizon-days")
+    fitting, ahead = ("output", "--format", *_TREE_OPTIONS), ("--floor", "--horizon-days")
     command("holdout", _holdout, "input", *fitting, "--cutoff")
     command("rolling", _rolling, "input", *fitting, "--cutoff")
     command("backtest", _backtest, "input", *fitting, "--floor", *_FOLD_OPTIONS)
     command("forecast", _forecast, "input", *fitting, *ahead)
     command("predict", _predict, "input", "model", "output", "--format", *ahead)
-    command("year-ahead", _year_ahead, "landing", "output", "--max-trees", *ahead, *_FOLD_OPTIONS)
+    command("year-ahead", _year_ahead, "landing", "output", *_TREE_OPTIONS, *ahead, *_FOLD_OPTIONS)
     command("ingest", _ingest, "landing", "output")
     command("watch", _watch, "data", "inbox", "output", "--interval", names=streams.JOB_NAMES)
     command("query", _query, "data", "output", names=sorted(all_queries()))

@@ -1,5 +1,6 @@
 """The feature sets of the forecasting models."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from loadloom.sources.scratch import checkpoint
 # Model inputs. Their order matters: of two equally good splits, a tree takes the earlier feature.
 CALENDAR_FEATURES = ("dayofyear", "hour", "dayofweek", "quarter", "month", "year")
 YEARLY_FEATURES = (*CALENDAR_FEATURES, *YEARLY_LAGS)
+# All that is known about an hour up to a year ahead.
+YEAR_AHEAD_FEATURES = (*CALENDAR_PARTS, *YEARLY_LAGS)
 RECENT_FEATURES = (
     "lag_6",
     "lag_24",
@@ -27,6 +30,12 @@ RECENT_FEATURES = (
 ROLLING_FEATURES = (*CALENDAR_PARTS, *RECENT_FEATURES)
 
 
+def check_features(features: Sequence[str], available: Sequence[str]) -> None:
+    """Reject a choice of features that is empty, repeats one or names one that a job does not compute."""
+    if not features or len(set(features) & set(available)) < len(features):
+        raise ValueError(f"choose distinct features from {', '.join(available)}; got {', '.join(features)}")
+
+
 def with_calendar(rows: DataFrame, series: Series = LOAD) -> DataFrame:
     """Add, or overwrite, the eight calendar parts."""
     return rows.withColumns(calendar_parts(series.time))

@@ -18,6 +18,7 @@ from loadloom.operators.revisions import lag_table
 from loadloom.operators.splits import from_cutoff
 from loadloom.plans import features, history, holdout, ingest, ranges, splits
 from loadloom.sources.folders import Folder
+from loadloom.sources.scratch import shared_folder
 from loadloom.sources.tables import read_readings, read_table
 from loadloom.stores import LagStore, RevisedHistory
 from loadloom.streaming.load import RollingState
@@ -69,9 +70,8 @@ def meter_file(rows):
 
 
 def land(landing, zone, file_id, text):
-    folder = landing / f"zone_id={zone}" / f"file_id={file_id}"
-    folder.mkdir(parents=True)
-    (folder / "relevé (copy).CSV").write_text(text)
+    landing.mkdir(exist_ok=True)
+    (landing / f"zone_id={zone}.file_id={file_id} relevé (copy).CSV").write_text(text)
 
 
 def test_holdout_job_reads_a_meter_export_and_stores_its_analysis(command, load_rows, tmp_path, caplog):
@@ -118,6 +118,21 @@ def test_a_saved_model_reproduces_the_published_forecast(command, load_dir, tmp_
     assert {tuple(line.split(",")) for line in csv_lines(second, "forecast")[1]} == expected
 
 
+def test_the_chosen_features_depth_and_rate_show_in_the_saved_model(spark, command, load_dir, tmp_path):
+    def scratch_tables():
+        return [name for name in shared_folder(spark).names() if name.startswith(("table-", "fit-"))]
+
+    words, before = ("forecast", f"{load_dir}/load_readings.parquet", tmp_path, "--horizon-days", 1), scratch_tables()
+    command(*words, "--max-trees", 8, "--max-depth", 2, "--learning-rate", 1, "--features", "hour", "weekofyear")
+    trees = output_of(tmp_path, "model").sort_by([("zone_id", "ascending"), ("tree_id", "ascending")]).to_pylist()
+    assert {node["feature"] for tree in trees for node in tree["nodes"]} == {"hour", "weekofyear", None}
+    assert max(len(tree["nodes"]) for tree in trees) == 7
+    assert trees[0]["nodes"][-1]["leaf_value"] > 20_000
+    assert scratch_tables() == before
+    with pytest.raises(ValueError, match="choose distinct features"):
+        command(*words, "--features", "mean_6")
+
+
 def test_year_ahead_job_publishes_nothing_until_all_is_done(command, load_rows, tmp_path, monkeypatch):
     land(tmp_path / "in", 5, 1, meter_file(load_rows))
     words = ("year-ahead", tmp_path / "in", tmp_path / "out", "--horizon-days", 1, "--max-trees", 3)
