@@ -8,8 +8,9 @@ from loadloom.operators.cleaning import usable
 from loadloom.operators.pair_errors import pair_error_terms
 from loadloom.operators.providers import distinct_forecasts
 from loadloom.series import LOAD
+from loadloom.sources.dated_tables import DatedTable, around_days, days_of
 from loadloom.sources.folders import Folder
-from loadloom.sources.growing_tables import AppendTable, KeyedTable, on_days_of, touched_by
+from loadloom.sources.growing_tables import KeyedTable, touched_by
 from loadloom.streaming.job import StreamJob
 
 _SUMS = ("n_scored", "absolute", "squared")
@@ -30,8 +31,8 @@ class DailyError(StreamJob):
     def __init__(self, folder: Folder):
         super().__init__(folder)
         place = "zone_id bigint, load_date date, ts timestamp_ntz"
-        self.readings = AppendTable(folder / "readings", f"{place}, mw double")
-        self.forecasts = AppendTable(
+        self.readings = DatedTable(folder / "readings", f"{place}, mw double")
+        self.forecasts = DatedTable(
             folder / "forecasts", f"{place}, forecast_id bigint, provider string, predicted_mw double"
         )
         self.sums = KeyedTable(
@@ -42,9 +43,9 @@ class DailyError(StreamJob):
 
     def process(self, batch: DataFrame, delivery: str) -> None:
         batch = batch.withColumn("load_date", date_of("ts"))
-        is_near = on_days_of(batch)
-        old_readings = self.readings.read(without=delivery).where(is_near).drop("load_date")
-        old_forecasts = self.forecasts.read(without=delivery).where(is_near)
+        touched = days_of(batch)
+        old_readings = self.readings.read_days(touched, without=delivery).drop("load_date")
+        old_forecasts = self.forecasts.read_days(touched, without=delivery)
         unseen = distinct_forecasts(batch, "load_date").join(old_forecasts, "forecast_id", "left_anti")
         self.readings.append(usable(batch), delivery)
         self.forecasts.append(unseen, delivery)
@@ -53,7 +54,7 @@ class DailyError(StreamJob):
         forecasts = self.forecasts.read_delivery(delivery)
         added = pair_error_terms(readings, old_forecasts.unionByName(forecasts))
         added = added.unionByName(pair_error_terms(old_readings, forecasts))
-        so_far = self.sums.read_part(touched_by(batch, ["load_date"]))
+        so_far = self.sums.read_part(touched_by(batch, ["load_date"])).where(around_days(touched))
         days = so_far.unionByName(added.select(*so_far.columns)).groupBy(*self.sums.keys)
         self.sums.merge(days.agg(*(F.sum(name).alias(name) for name in _SUMS)), delivery, unique=True)
 

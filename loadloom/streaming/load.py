@@ -10,8 +10,9 @@ from loadloom.operators.episodes import chain_spans, hourly_spans
 from loadloom.operators.ordering import first_rows
 from loadloom.operators.rolling import MODEL_STATISTICS, rolling_columns
 from loadloom.series import LOAD
+from loadloom.sources.dated_tables import DatedTable, days_of
 from loadloom.sources.folders import Folder
-from loadloom.sources.growing_tables import AppendTable, KeyedTable, on_days_of, touched_by
+from loadloom.sources.growing_tables import KeyedTable, touched_by
 from loadloom.streaming.job import StreamJob
 
 
@@ -23,7 +24,7 @@ class DailyLoad(StreamJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.readings = AppendTable(
+        self.readings = DatedTable(
             folder / "readings", "zone_id bigint, load_date date, ts timestamp_ntz, reading_id bigint, mw double"
         )
         self.days = KeyedTable(
@@ -36,7 +37,7 @@ class DailyLoad(StreamJob):
     def process(self, batch: DataFrame, delivery: str) -> None:
         self.readings.append(clean(batch).withColumn("load_date", date_of("ts")), delivery)
         arrived = self.readings.read_delivery(delivery)
-        near = self.readings.read().where(on_days_of(arrived))
+        near = self.readings.read_days(days_of(arrived))
         instants = latest_per_instant(near.transform(touched_by(arrived, self.days.keys)))
         days = instants.groupBy("zone_id", date_of("ts").alias("load_date"))
         figures = days.agg(

@@ -1,17 +1,18 @@
 """Serving forecasts on request."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.boosting import predict
-from loadloom.operators.cleaning import clean
-from loadloom.operators.features import with_yearly_features_from
 from loadloom.operators.ranges import range_grids, with_bounds
 from loadloom.operators.skew import join_lookup
 from loadloom.series import LOAD
 from loadloom.sources.folders import Folder
 from loadloom.sources.growing_tables import AppendTable
 from loadloom.sources.scratch import checkpoint
+from loadloom.stores import CleanHistory
 from loadloom.streaming.job import StreamJob
 
 
@@ -19,20 +20,25 @@ class ForecastRequests(StreamJob):
     """Answers each hourly range request once, from stored readings and stored models.
 
     An hour that several requests of a batch ask for is predicted only once. Zones without a model get nulls.
+    The readings are filed by month once, so that a batch reads only the days that its lags fall on. A job that is
+    started on other files of readings files them anew.
     """
 
     def __init__(self, folder: Folder, readings: DataFrame, trees: DataFrame):
         super().__init__(folder)
-        self.history, self.trees = clean(readings), trees
+        self.readings, self.trees = readings, trees
+        edition = sha256("\n".join(sorted(readings.inputFiles())).encode()).hexdigest()
+        self.history = CleanHistory(folder / "history" / edition)
         schema = "request_id bigint, ts timestamp_ntz, zone_id bigint, prediction double"
         self.answers = AppendTable(folder / "answers", schema)
 
     def process(self, batch: DataFrame, delivery: str) -> None:
         if self.answers.has(delivery):
             return
+        self.history.add(self.readings, "all")
         hourly = with_bounds(batch.where(F.col("step") == "hour"))
         asked = checkpoint(range_grids(hourly).select("request_id", *LOAD.instant))
-        hours = with_yearly_features_from(asked.select(*LOAD.instant).distinct(), self.history)
+        hours = self.history.with_features(asked.select(*LOAD.instant).distinct())
         predicted = predict(hours, self.trees, LOAD.keys).select(*LOAD.instant, "prediction")
         self.answers.append(join_lookup(asked, predicted, LOAD.instant, "left"), delivery)
 

@@ -88,7 +88,7 @@ def run_queries(spark, data_dir, queries):
 def run_selected(request, spark, data_dir):
     """:func:`run_queries` for the ``query`` parameters of the selected tests that use the calling fixture."""
     users = (item for item in request.session.items if request.fixturename in item.fixturenames)
-    return run_queries(spark, data_dir, [item.callspec.params["query"] for item in users][::-1])
+    return run_queries(spark, data_dir, reversed(dict.fromkeys(item.callspec.params["query"] for item in users)))
 
 
 def _in_order(table):

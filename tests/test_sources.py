@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from loadloom.session import side_by_side
 from loadloom.sources.csv_tables import open_readings, read_csv, write_csv
+from loadloom.sources.dated_tables import DatedTable
 from loadloom.sources.folders import Folder, published, publishing
 from loadloom.sources.growing_tables import AppendTable, KeyedTable, touched_by
-from loadloom.sources.meter_files import read_files
+from loadloom.sources.meter_files import number_lines, read_lines
 from loadloom.sources.scratch import releasing_scratch, scratch_path, shared_folder
 from tests.support import assert_same_rows, readings_of
 
@@ -57,8 +58,24 @@ def test_a_meter_export_is_numbered_by_file_name_and_line(spark, tmp_path):
 
 def test_a_meter_file_in_the_wrong_place_is_named_in_the_error(folder, tmp_path):
     (tmp_path / "stray.csv").write_text("Datetime,NORTH_MW\n")
-    with pytest.raises(PySparkException, match=r"stray\.csv is not below a folder file_id"):
-        read_files(folder).collect()
+    with pytest.raises(PySparkException, match=r"stray\.csv has no file_id"):
+        number_lines(read_lines(folder))
+
+
+def test_a_large_meter_file_is_read_by_several_tasks_with_the_same_line_numbers(spark, folder, tmp_path):
+    (tmp_path / "zone_id=1.file_id=2.csv").write_text("".join(f"{number}\r\n" for number in range(1, 300_001)))
+    assert read_lines(folder).select("block").distinct().count() > 3
+    numbered = number_lines(read_lines(folder))
+    assert numbered.count() == numbered.where("line = string(line_no)").count() == 300_000
+
+
+def test_only_a_line_feed_ends_a_line_and_copies_of_a_file_count_once(folder, tmp_path):
+    contents = ["h\na\rb\r\r\nc\r", "\ufeffh\r\nc\r", "\ufeffh\nc\r\n"]
+    for file_id, content in enumerate(contents):
+        for copy in "ab":
+            (tmp_path / f"{copy} zone_id=1 file_id={file_id}").write_bytes(content.encode())
+    lines = number_lines(read_lines(folder)).where("line_no > 1").drop("zone_id")
+    assert sorted(lines.collect()) == [(0, 2, "a\rb\r"), (0, 3, "c\r"), (1, 2, "c\r"), (2, 2, "c")]
 
 
 def test_a_rerun_replaces_the_output_and_a_failed_run_leaves_it(spark, folder):
@@ -117,6 +134,18 @@ def test_appending_a_delivery_again_adds_nothing(spark, folder):
         table.append(table_of(spark, (1, 1, "")), "../elsewhere")
 
 
+def test_compaction_bounds_the_files_of_a_month_and_changes_no_row(spark, folder):
+    table = DatedTable(folder, "zone_id int, load_date date", fan_in=2)
+    for number in range(5):
+        rows = spark.sql(f"SELECT {number} AS zone_id, explode(array(date'1969-12-31', date'1970-03-01')) AS load_date")
+        table.append(rows, f"d{number}")
+    december = table.read_days([-1])
+    assert sorted(row.zone_id for row in december.collect()) == [0, 1, 2, 3, 4]
+    assert len(december.inputFiles()) == 2
+    assert sorted(row.zone_id for row in table.read(without="d2").collect()) == [0, 0, 1, 1, 3, 3, 4, 4]
+    assert table.has("d0") and table.read_days([]).isEmpty()
+
+
 @pytest.mark.parametrize("compact_after", [1, 32])
 def test_the_newest_version_wins_and_removals_are_remembered(spark, folder, compact_after):
     table = KeyedTable(folder, SCHEMA, ["key"], ["version"], compact_after)
