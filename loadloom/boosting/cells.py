@@ -1,7 +1,7 @@
 """Reducing rows to what a tree learner needs: weighted cells and candidate thresholds."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ class TrainingSet:
     cells: DataFrame
     layouts: DataFrame
 
+    def with_tree_counts(self, counts: DataFrame) -> "TrainingSet":
+        """Give each model the ``max_trees`` of its row in ``counts``, in place of that of the settings."""
+        counted = self.layouts.join(counts.select(*self.keys, "max_trees"), list(self.keys))
+        return replace(self, layouts=checkpoint(counted))
+
 
 def prepare(
     rows: DataFrame,

@@ -34,8 +34,8 @@ def _node_lists(trees: pa.Table) -> Iterator[dict[str, np.ndarray]]:
         yield {name: values[start:end] for name, values in fields.items()}
 
 
-def _staged_predictions(rows: pa.Table, trees: pa.Table) -> Iterator[np.ndarray]:
-    """The predictions after each tree. The same array is updated and yielded again.
+def leaves_reached(rows: pa.Table, trees: pa.Table) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray]]:
+    """Each tree in ``tree_id`` order, with the node at which each row ends.
 
     A row goes left if its feature is below the threshold; a missing feature follows ``missing_left``.
     """
@@ -48,7 +48,6 @@ def _staged_predictions(rows: pa.Table, trees: pa.Table) -> Iterator[np.ndarray]
     def goes_left(feature: str, threshold: float, missing_left: bool) -> np.ndarray:
         return ~(values_of(feature) >= threshold) if missing_left else values_of(feature) < threshold
 
-    predictions = np.full(len(rows), BASE_SCORE)
     for tree in _node_lists(trees):
         leaf = np.zeros(len(rows), np.min_scalar_type(len(tree["feature"])))
         pending = [(0, np.ones(len(rows), bool))]
@@ -59,11 +58,18 @@ def _staged_predictions(rows: pa.Table, trees: pa.Table) -> Iterator[np.ndarray]
             else:
                 left = here & goes_left(tree["feature"][node], tree["threshold"][node], tree["missing_left"][node])
                 pending += [(int(tree["left_child"][node]), left), (int(tree["right_child"][node]), here ^ left)]
+        yield tree, leaf
+
+
+def _staged_predictions(rows: pa.Table, trees: pa.Table) -> Iterator[np.ndarray]:
+    """The predictions after each tree. The same array is updated and yielded again."""
+    predictions = np.full(len(rows), BASE_SCORE)
+    for tree, leaf in leaves_reached(rows, trees):
         predictions += tree["leaf_value"].take(leaf)
         yield predictions
 
 
-def _shards_with_trees(
+def shards_with_trees(
     rows: DataFrame, trees: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> PandasCogroupedOps:
     """Co-group ``columns`` of the rows with their model. Rows are dealt out by a hash of all their columns."""
@@ -92,7 +98,7 @@ def predict(rows: DataFrame, trees: DataFrame, keys: Sequence[str], name: str =
         return shard.select(columns).append_column(name, predictions)
 
     schema = StructType(list(rows.schema.toNullable())).add(name, "double")
-    return _shards_with_trees(rows, trees, keys, columns).applyInArrow(predict_shard, schema)
+    return shards_with_trees(rows, trees, keys, columns).applyInArrow(predict_shard, schema)
 
 
 def error_curve(
@@ -119,7 +125,7 @@ def error_curve(
 
     sums = StructType.fromDDL("n_scored bigint, squared array<double>")
     schema = StructType([*rows.select(*keys, side).schema.toNullable(), *sums])
-    shards = _shards_with_trees(rows, trees, keys, [*keys, side, label, *features])
+    shards = shards_with_trees(rows, trees, keys, [*keys, side, label, *features])
     # Added in a fixed order, so that a tree that changes no prediction leaves the error exactly as it was.
     squared = F.aggregate(F.sort_array(F.collect_list("squared")), F.lit(0.0), lambda total, part: total + part)
     return (

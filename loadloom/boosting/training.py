@@ -9,7 +9,7 @@ import math
 import sys
 from collections.abc import Callable, Sequence
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
@@ -113,6 +113,7 @@ def _booster(
     bins: Bins, layout: dict, keys: Sequence[str], settings: Settings, log: Callable[[str], None] | None
 ) -> Booster:
     name = ", ".join(f"{key} {layout[key]}" for key in keys)
+    settings = replace(settings, max_trees=layout.get("max_trees", settings.max_trees))
 
     def report(tree: dict) -> None:
         if log and tree["tree_id"] % LOG_EVERY == 0:

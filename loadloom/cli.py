@@ -17,7 +17,7 @@ from loadloom.defaults import HOLDOUT_CUTOFF, HORIZON, OUTLIER_FLOOR_MW
 from loadloom.functions.date_text import parse_moment
 from loadloom.operators.features import CALENDAR_FEATURES, ROLLING_FEATURES, YEARLY_FEATURES
 from loadloom.operators.splits import RowFolds
-from loadloom.plans import forecast, holdout, ingest, saved_models, streams
+from loadloom.plans import forecast, holdout, ingest, saved_models, streams, tuning
 from loadloom.session import build_session
 from loadloom.sources.csv_tables import INPUT_FORMATS, open_readings
 from loadloom.sources.folders import Folder, publishing
@@ -27,7 +27,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _OPTIONS = {
     "input": {"help": "file or folder of readings"},
-    "landing": {"help": "folder with meter files below zone_id=<n>/file_id=<n>/"},
+    "landing": {"help": "folder of meter files with zone_id=<n> and file_id=<n> in their names"},
     "model": {"help": "folder of saved trees"},
     "data": {"help": "folder with the input tables"},
     "inbox": {"help": "folder to watch; files arrive in a subfolder named after their table"},
@@ -44,6 +44,12 @@ _OPTIONS = {
     "--learning-rate": {"type": float, "help": "learning rate instead of the job's own"},
     "--patience": {"type": int, "help": "stop this many trees after the lowest test error, where there are test rows"},
     "--features": {"nargs": "+", "metavar": "FEATURE", "help": "model inputs instead of the job's own"},
+    "--candidates": {
+        "type": tuning.Candidate.parse,
+        "nargs": "+",
+        "metavar": "FEATURES:DEPTH:RATE:PATIENCE",
+        "help": "models to compare instead of the job's own, as in hour,lag1:3:0.01:50; short zones get the first",
+    },
     "--interval": {"help": "keep watching, such as every '1 minute', instead of stopping once caught up"},
 }
 _TREE_OPTIONS = ("--max-trees", "--max-depth", "--learning-rate", "--patience", "--features")
@@ -109,6 +115,13 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     forecast.publish_forecast(_readings(spark, args), args.output, _horizon(args), args.floor, *model)
 
 
+def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Choose each zone's features and tree settings by backtest, and forecast the coming year with the winner."""
+    contest = (args.candidates, 1) if args.candidates else ()
+    options = {"horizon": _horizon(args), "floor": args.floor, "folds": _folds(args)}
+    tuning.publish_tuned_forecast(_readings(spark, args), args.output, *contest, **options)
+
+
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast the coming year from saved models."""
     trees = Folder(spark, args.model).read()
@@ -158,6 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("rolling", _rolling, "input", *fitting, "--cutoff")
     command("backtest", _backtest, "input", *fitting, "--floor", *_FOLD_OPTIONS)
     command("forecast", _forecast, "input", *fitting, *ahead)
+    command("tune", _tune, "input", "output", "--format", "--candidates", *ahead, *_FOLD_OPTIONS)
     command("predict", _predict, "input", "model", "output", "--format", *ahead)
     command("year-ahead", _year_ahead, "landing", "output", *_TREE_OPTIONS, *ahead, *_FOLD_OPTIONS)
     command("ingest", _ingest, "landing", "output")

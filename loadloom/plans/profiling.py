@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.values import is_finite
 from loadloom.operators import charts, distributions, outliers, quality
+from loadloom.operators.autocorrelation import autocorrelation
 from loadloom.operators.cleaning import clean, timed, usable
 from loadloom.operators.features import YEARLY_FEATURES, with_yearly_features
 from loadloom.sources.tables import read_readings, read_table
@@ -30,6 +31,11 @@ def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feature_correlations(with_yearly_features(clean(read_readings(spark, data_dir))), YEARLY_FEATURES)
 
 
+def load_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's autocorrelation over the past week and around one year back, to choose lags and window lengths."""
+    return autocorrelation(clean(read_readings(spark, data_dir)))
+
+
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """All finite load values in 500 equal bins, from which the outlier floor is chosen."""
     return distributions.histogram(read_readings(spark, data_dir).where(is_finite("mw")), "mw")

@@ -124,3 +124,15 @@ SELECT zone_id, least(1500::HUGEINT * elapsed // greatest(span, 1), 1499)::INT A
        max(mw) AS max_mw, first(ts ORDER BY mw DESC, ts) AS max_ts
 FROM placed GROUP BY ALL
 """
+
+LOAD_AUTOCORRELATION = f"""
+WITH {CLEAN}, wanted AS (
+    SELECT *, unnest(range(1, 169) || range(357 * 24, 372 * 24, 24))::INT AS lag_hours FROM latest
+), pairs AS (
+    SELECT wanted.zone_id, lag_hours, latest.mw AS earlier, if(latest.mw IS NULL, NULL, wanted.mw) AS later
+    FROM wanted LEFT JOIN latest ON latest.zone_id = wanted.zone_id AND latest.ts = wanted.ts - to_hours(lag_hours)
+)
+SELECT zone_id, lag_hours, count(earlier) AS n_pairs,
+       if(min(earlier) < max(earlier) AND min(later) < max(later), corr(earlier, later), NULL) AS correlation
+FROM pairs GROUP BY ALL
+"""

@@ -98,6 +98,27 @@ def test_predictions_become_the_lags_of_the_following_year(run):
     assert [predicted[8736 * year + 1] for year in (0, 1, 2)] == [10_000.5, 30_000.5, 10_000.5]
 
 
+def test_a_zigzag_is_opposed_to_itself_after_one_hour_and_alike_after_two(run):
+    zigzag = [(hour, 20_000 + 1000 * (hour % 2)) for hour in range(-2, 3)]
+    flat_before = [(0.25, 25_000), (0.75, 25_000), (5.25, 26_000), (5.75, 27_000)]
+    rows = readings((0, 50_000), *zigzag, *flat_before, (0.5, 30_000), (8904.5, 31_000))
+    found = {row.lag_hours: row[2:] for row in run(profiling.load_autocorrelation, load_readings=rows).collect()}
+    paired = {1: (4, pytest.approx(-1)), 2: (3, pytest.approx(1)), 3: (2, pytest.approx(-1))}
+    assert len(found) == 183
+    assert found == dict.fromkeys(found, (0, None)) | paired | {4: (1, None), 5: (2, None), 8904: (1, None)}
+
+
+def test_each_split_credits_its_feature_with_the_step_to_the_child(run):
+    nodes = [split("hour", 1, 1, 2), leaf(100), split("dayofyear", 2, 3, 4), leaf(200), leaf(500)]
+    trees = [(0, 1, nodes), (1, 1, [leaf(10)]), (2, 1, [split("lag1", 5, 1, 2, True), leaf(0.1), leaf(9)])]
+    rows = [*readings((0, 20_000), (1, 20_000), (2, 20_000), (25, 20_000)), (9, 2, START, 20_000, START)]
+    found = run(saved_models.prediction_breakdown, load_readings=rows, saved_trees=trees).sort("reading_id").collect()
+    credits = [(row.from_hour, row.from_dayofyear, row.from_lag1, row.from_year) for row in found]
+    assert credits == [(-150, 0, 0, 0), (50, -100, 0, 0), (50, -100, 0, 0), (50, 200, 0, 0)]
+    assert [row.base_mw for row in found] == pytest.approx([260.6] * 4)
+    assert [row.prediction for row in found] == pytest.approx([110.6, 210.6, 210.6, 510.6])
+
+
 def test_staff_searches_show_their_own_columns(run):
     people = [
         (2, "OLD", 40, 100_000, "DOCTOR"),

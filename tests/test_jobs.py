@@ -1,7 +1,9 @@
 """What the jobs store and log, run through the command line where they have a command."""
 
 import logging
+import math
 import shutil
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -133,6 +135,22 @@ def test_the_chosen_features_depth_and_rate_show_in_the_saved_model(spark, comma
         command(*words, "--features", "mean_6")
 
 
+def test_tuning_refits_each_zone_with_its_winner_and_tree_count(command, load_dir, tmp_path):
+    candidates = ("year:1:0.5:2", "hour,dayofyear:3:0.5:2", "hour,dayofyear:3:0.5:2")
+    command("tune", f"{load_dir}/load_readings.parquet", tmp_path, "--horizon-days", 1, "--candidates", *candidates)
+    tuned, short = output_of(tmp_path, "choices").sort_by("zone_id").to_pylist()
+    folds = output_of(tmp_path, "fold_scores").to_pandas().query("candidate == 2")
+    assert (tuned["winner"], tuned["features"], tuned["max_depth"]) == (2, ["hour", "dayofyear"], 3)
+    assert tuned["rmse_1"] > tuned["rmse_2"] == tuned["rmse_3"] == pytest.approx(folds["rmse"].mean())
+    assert tuned["n_trees"] == math.ceil((folds["best_round"] + 1).sum() / 5)
+    assert (short["winner"], short["n_trees"], short["rmse_1"]) == (1, 500, None)
+    assert Counter(output_of(tmp_path, "model")["zone_id"].to_pylist()) == {1: tuned["n_trees"], 2: 500}
+    assert output_of(tmp_path, "short_zones")["zone_id"].to_pylist() == [2]
+    assert len(csv_lines(tmp_path, "forecast")[1]) == 2 * 25
+    with pytest.raises(ValueError, match="horizon"):
+        command("tune", f"{load_dir}/load_readings.parquet", tmp_path, "--horizon-days", 365)
+
+
 def test_year_ahead_job_publishes_nothing_until_all_is_done(command, load_rows, tmp_path, monkeypatch):
     land(tmp_path / "in", 5, 1, meter_file(load_rows))
     words = ("year-ahead", tmp_path / "in", tmp_path / "out", "--horizon-days", 1, "--max-trees", 3)
