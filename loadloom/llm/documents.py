@@ -23,6 +23,12 @@ def identity() -> Column:
     return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("identity")
 
 
+def byte_range(content: str, start: Column, end: Column) -> Column:
+    """A range of a binary column, to its end if ``end`` is null. It is typed as a string, so ranges can be joined."""
+    length = F.coalesce(end, F.length(content)) - start
+    return F.substring(content, (start + 1).cast("int"), length.cast("int")).cast("string")
+
+
 def fold(folds: int) -> Column:
     """A stable split of the documents, from 0 to ``folds - 1``: the CRC-32 of the decimal id, modulo ``folds``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.llm.documents import attach, identity, sized, unused_name, whole_text
+from loadloom.llm.documents import attach, byte_range, identity, sized, unused_name, whole_text
 from loadloom.llm.workspace import Workspace
 
 LIVE, EXAMPLE, UNLIKELY = "live", "example", "unlikely"
@@ -47,6 +47,7 @@ LOOSE_RULES = (
 )
 RULES = BASE_RULES + LOOSE_RULES
 
+_BYTES = ("start_byte", "end_byte")
 # Words by which a made-up value gives itself away.
 _PLACEHOLDER = "(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|xxxx"
 
@@ -73,7 +74,8 @@ def scan_secrets(
     """Add the column ``into`` to every row: its findings, ordered by start and then by rule.
 
     A finding has ``start, rule, kind, end, verdict, n_owners, n_repositories``. It spans the whole match, in code
-    points from 0 with the end excluded. Only the SHA-256 of a candidate is shuffled or stored, never its text.
+    points from 0 with the end excluded, and in UTF-8 from ``start_byte`` to ``end_byte``. Of a candidate itself,
+    only the SHA-256 is kept.
 
     A null or empty text has no findings. All null owners count as one owner, and so do an owner's null repositories.
     Repeated rows count once and get the same findings. An existing column of that name is replaced.
@@ -85,7 +87,7 @@ def scan_secrets(
             F.col("n_repositories") >= ownership.example_repositories
         )
         verdict = F.when(is_copied, EXAMPLE).when(F.col("looks_live"), LIVE).otherwise(UNLIKELY)
-        finding = F.struct("start", "rule", "kind", "end", "verdict", "n_owners", "n_repositories")
+        finding = F.struct("start", "rule", "kind", "end", "verdict", "n_owners", "n_repositories", *_BYTES)
         findings = (
             candidates.join(spread, "digest")
             .withColumns({"verdict": verdict, "kind": _of_rule([rule.kind for rule in rules])})
@@ -104,28 +106,24 @@ def mask_secrets(
 
     Where the text changes, ``length_column`` is set to its new length. All other values stay as they are.
     """
-    secrets = unused_name()
+    secrets, content = unused_name(), unused_name()
     has_secrets = F.size(secrets) > 0
-    masked = scan_secrets(docs, ownership, rules, into=secrets)
-    masked = masked.withColumn("text", F.when(has_secrets, _masked("text", secrets)).otherwise(F.col("text")))
+    masked = scan_secrets(docs, ownership, rules, into=secrets).withColumn(content, F.col("text").cast("binary"))
+    masked = masked.withColumn("text", F.when(has_secrets, _masked(content, F.col(secrets))).otherwise(F.col("text")))
     if length_column in docs.columns:
         masked = masked.withColumn(length_column, F.when(has_secrets, F.length("text")).otherwise(F.col(length_column)))
-    return masked.drop(secrets)
+    return masked.drop(secrets, content)
 
 
-def _masked(text: str, secrets: str) -> Column:
-    def mask(done: Column, finding: Column) -> Column:
-        before = F.substring(text, done["end"] + 1, finding["start"] - done["end"])
-        marked = F.concat(done["text"], before, F.lit("["), finding["verdict"], F.lit(" secret]"))
-        return F.struct(
-            F.when(finding["start"] >= done["end"], marked).otherwise(done["text"]).alias("text"),
-            F.greatest(done["end"], finding["end"]).alias("end"),
-        )
+def _masked(content: str, secrets: Column) -> Column:
+    """With starts and ends sorted separately, text lies outside all findings only between an end and the next start."""
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(F.col(text), done["end"] + 1))
+    def gap_and_mark(end: Column, finding: Column) -> Column:
+        mark = F.concat(F.lit("["), finding["verdict"], F.lit(" secret]"))
+        gap = byte_range(content, end, finding["start_byte"])
+        return F.when(finding["start_byte"] < end, "").otherwise(F.concat_ws("", gap, mark))
 
-    return F.aggregate(secrets, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), mask, finish)
+    return F.array_join(F.zip_with(F.array_prepend(F.sort_array(secrets["end_byte"]), 0), secrets, gap_and_mark), "")
 
 
 def _of_rule(values: list) -> Column:
@@ -150,8 +148,8 @@ def _candidates(docs: DataFrame, ownership: Ownership, rules: Sequence[Rule]) ->
             *origin,
             "rule",
             "ordinal",
-            F.length("gap").alias("gap"),
-            F.length("whole").alias("length"),
+            F.struct(F.length("gap").alias("gap"), F.length("whole").alias("whole")).alias("characters"),
+            F.struct(F.octet_length("gap").alias("gap"), F.octet_length("whole").alias("whole")).alias("bytes"),
             (F.length("value") >= _of_rule([rule.shortest for rule in rules])).alias("is_long_enough"),
             F.unhex(F.sha2("value", 256)).alias("digest"),
             _looks_live(F.col("value"), ownership.live_entropy).alias("looks_live"),
@@ -159,9 +157,10 @@ def _candidates(docs: DataFrame, ownership: Ownership, rules: Sequence[Rule]) ->
         .distinct()
     )
     so_far = Window.partitionBy(*origin, "rule").orderBy("ordinal")
-    placed = matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int"))
-    start = (F.col("end") - F.col("length")).alias("start")
-    return placed.where("is_long_enough").select(*origin, "rule", start, "end", "digest", "looks_live")
+    for (start, end), lengths in {("start", "end"): F.col("characters"), _BYTES: F.col("bytes")}.items():
+        reached = F.sum(lengths["gap"] + lengths["whole"]).over(so_far).cast("int")
+        matches = matches.withColumns({start: reached - lengths["whole"], end: reached})
+    return matches.where("is_long_enough").select(*origin, "rule", "start", "end", *_BYTES, "digest", "looks_live")
 
 
 def _matches(rule: Rule) -> Column:

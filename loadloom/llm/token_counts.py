@@ -16,6 +16,7 @@ from loadloom.llm.limits import SECTION_LENGTH
 from loadloom.llm.state_maps import section_maps
 from loadloom.llm.transducer import Transducer, compile_model
 from loadloom.llm.workspace import Workspace
+from loadloom.operators.grids import explode_steps
 
 _CHUNK_LENGTH = 512
 _MAPS = (
@@ -49,8 +50,8 @@ def count_tokens(docs: DataFrame, model_path: str, reach: int = 24) -> DataFrame
             if out_of_reach.isEmpty():
                 break
             unread, reach = texts.join(sized(out_of_reach), "identity", "left_semi"), 4 * reach
-    copies = F.explode(F.array_repeat("identity.doc_id", F.col("copies").cast("int"))).alias("doc_id")
-    return reduce(DataFrame.union, counted).select(copies, "n_bytes", "n_tokens")
+    rows = explode_steps(reduce(DataFrame.union, counted), F.col("copies"), "copy")
+    return rows.select("identity.doc_id", "n_bytes", "n_tokens")
 
 
 def _sections(texts: DataFrame, reach: int) -> DataFrame:

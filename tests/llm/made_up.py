@@ -57,7 +57,8 @@ def odd_corpus():
     texts += [prose(300, 12_000) + " " + texts[3], prose(301, 50, "ru"), "x" + prose(301, 50, "ru")[1:]]
     ids = random.Random(0).sample(range(-20, 500), len(texts))
     docs = [Doc(doc_id, text) for doc_id, text in zip(ids, texts, strict=True)]
-    return [*docs, docs[2], docs[21], Doc(None, texts[4]), Doc(None, None, None, None), Doc(2**62, texts[5], None, None)]
+    with_nulls = [Doc(None, texts[4]), Doc(None, None, None, None), Doc(2**62, texts[5], None, None)]
+    return [*docs, docs[2], docs[21], *with_nulls]
 
 
 def table_of(spark, docs, partitions=3):

@@ -41,7 +41,8 @@ def test_the_query_equals_comparing_all_windows(spark, small_data, small_docs):
     items = pq.read_table(f"{small_data}/benchmark.parquet")["text"].to_pylist()
     expected = {doc.doc_id: brute_force.overlap_tokens(doc.text, items) for doc in small_docs}
     assert any(expected.values())
-    assert dict(queries.benchmark_overlaps(spark, small_data).select("doc_id", "n_overlap_tokens").collect()) == expected
+    found = queries.benchmark_overlaps(spark, small_data)
+    assert dict(found.select("doc_id", "n_overlap_tokens").collect()) == expected
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

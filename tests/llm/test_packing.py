@@ -21,6 +21,7 @@ from loadloom.llm.vocabulary import BYTE_BPE, PIECE_BPE, load_vocabulary, tokeni
 from tests.llm.made_up import SYLLABLES, Doc, prose, table_of
 
 FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "▁", "'s", "'", "<|endoftext|>"]
+tricky_texts = st.lists(st.sampled_from([*FRAGMENTS, "the", "1", "é"]) | st.text(max_size=2)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,7 @@ def vocabularies(libraries):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "the", "1", "é"]) | st.text(max_size=2)).map("".join), max_size=4))
+@given(st.lists(tricky_texts, max_size=4))
 def test_encoding_by_words_equals_encoding_whole_texts(libraries, vocabularies, texts):
     for name, vocabulary in vocabularies.items():
         ids, bounds = vocabulary.encode(*from_binary(pa.array(texts, pa.string())))

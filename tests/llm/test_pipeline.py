@@ -37,7 +37,8 @@ def write_corpus(spark, folder, docs, items):
 
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
-    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), table_of(spark, CLEAN + PLANTED), [(1, prose(999, 20))])
+    docs = table_of(spark, CLEAN + PLANTED)
+    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), docs, [(1, prose(999, 20))])
 
 
 def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, corpus):

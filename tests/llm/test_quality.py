@@ -33,7 +33,7 @@ def test_measures_of_odd_rows_equal_their_definitions(odd_table, odd_docs, tiny_
 
 def test_the_main_script_has_the_most_letters():
     texts = pa.array(["Ça va", "да no нет", "日本語 ab", "12 + 3 😀", "", "שלום", "한국어"])
-    assert main_scripts(*from_binary(texts)).tolist() == ["latin", "cyrillic", "cjk", "none", "none", "hebrew", "hangul"]
+    assert list(main_scripts(*from_binary(texts))) == ["latin", "cyrillic", "cjk", "none", "none", "hebrew", "hangul"]
 
 
 def test_bands_reject_junk_and_spare_languages_that_tokenise_badly(spark):
