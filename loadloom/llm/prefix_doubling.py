@@ -4,9 +4,13 @@ A position's first rank is its next eight bytes, read as a number. Each round pa
 rank at a growing offset. Spark range-partitions the pairs, the shards sort them, and the place of a pair in that
 order is the position's new rank, now good for a longer prefix. A position that has become unique takes no further
 part. Blocks send each distinct pair once, so a prefix that fills the corpus weighs no more than any other.
+
+Ranks take several times the room of the text. So a large input is shuffled in a few *waves*, and each wave's files
+are freed before the next one starts.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +19,9 @@ from pyspark.sql import functions as F
 
 from loadloom.llm.arrays import distinct, from_binary, pack, rows_of, unpack
 from loadloom.llm.blocks import map_blocks, numbered, one_row
+from loadloom.llm.documents import total
 from loadloom.llm.exchange import Columns, Lookup
-from loadloom.llm.limits import SHARD_KEYS
+from loadloom.llm.limits import BLOCK_BYTES, SHARD_KEYS
 from loadloom.llm.words import eight_bytes, find_runs
 from loadloom.llm.workspace import Workspace
 
@@ -24,6 +29,7 @@ FIRST_LENGTH = 8
 
 _UNIQUE = 0
 _SAMPLES_PER_SHARD = 64
+_MOST_WAVES, _LEAST_BLOCKS_PER_WAVE = 4, 16
 _PAIR = {"left": np.uint64, "right": np.uint64}
 _RANKS = Lookup(_PAIR | {"is_repeated": np.bool_}, {"rank": np.uint64})
 _FIRST_HOLDERS = Lookup(_PAIR | {"doc_id": np.int64}, {"doc_id": np.int64})
@@ -34,11 +40,12 @@ _REPEATS = "doc_id long, text_hash long, start long, end long"
 def repeated_spans(regions: DataFrame, length: int, workspace: Workspace) -> DataFrame:
     """The spans covered by strings of ``length`` bytes that also start in a region with a smaller ``doc_id``.
 
-    ``regions`` has ``doc_id, text_hash, start, bytes``, and is ranked fastest with equal content close together.
+    ``regions`` is a stored table of ``doc_id, text_hash, start, bytes`` and an ``anchor`` that similar ones share.
     The spans, ``doc_id, text_hash, start, end``, may overlap. They read tables of the workspace.
     """
-    stride = max(SHARD_KEYS.of(regions.sparkSession) // _SAMPLES_PER_SHARD, 1)
-    pair_up = partial(_pair_up, length=length, stride=stride)
+    spark = regions.sparkSession
+    pair_up = partial(_pair_up, length=length, stride=max(SHARD_KEYS.of(spark) // _SAMPLES_PER_SHARD, 1))
+    waves = min(1 + total(regions, F.length("bytes")) // (_LEAST_BLOCKS_PER_WAVE * BLOCK_BYTES.of(spark)), _MOST_WAVES)
 
     def first_round(block: pa.Table) -> pa.Table:
         data, offsets = from_binary(block["bytes"])
@@ -50,15 +57,28 @@ def repeated_spans(regions: DataFrame, length: int, workspace: Workspace) -> Dat
     def next_round(row: dict, ranks: np.ndarray, known: int) -> pa.Table:
         return pair_up(row["regions"], *unpack(row["classes"]), ranks, known)
 
-    state = workspace.store(numbered(map_blocks(regions, first_round, _STATE, column="bytes", shrink=4)))
+    def store(blocks: DataFrame, wave: int) -> DataFrame:
+        return workspace.store(numbered(blocks).withColumn("block", F.col("block") * waves + wave))
+
+    def deliver(lookup: Lookup, answers: list[DataFrame], wave: int, use: Callable, schema: str) -> DataFrame:
+        own_answers = reduce(DataFrame.union, answers).where(F.col("block") % waves == wave)
+        return lookup.deliver(states[wave].drop("pairs", "sample"), own_answers, use, schema)
+
+    states = []
+    for wave in range(waves):
+        alike = regions.where(F.pmod("anchor", F.lit(waves)) == wave).orderBy("anchor", "doc_id", "start")
+        states.append(store(map_blocks(alike, first_round, _STATE, column="bytes", shrink=4), wave))
     known = 2 * FIRST_LENGTH
     while known < length:
-        ranks = workspace.store(_sort_pairs(state, _RANKS, _rerank))
-        advanced = _RANKS.deliver(state.drop("pairs", "sample"), ranks, partial(next_round, known=known), _STATE)
-        earlier, state, known = state, workspace.store(numbered(advanced)), 2 * known
-        workspace.release(earlier, ranks)
-    holders = workspace.store(_sort_pairs(state, _FIRST_HOLDERS, _first_holders))
-    return _FIRST_HOLDERS.deliver(state.drop("pairs", "sample"), holders, partial(_spans, length=length), _REPEATS)
+        ranks = _sort_pairs(states, _RANKS, _rerank, workspace)
+        for wave, earlier in enumerate(states):
+            states[wave] = store(deliver(_RANKS, ranks, wave, partial(next_round, known=known), _STATE), wave)
+            workspace.release(earlier)
+        workspace.release(*ranks)
+        known *= 2
+    holders = _sort_pairs(states, _FIRST_HOLDERS, _first_holders, workspace)
+    spans = (deliver(_FIRST_HOLDERS, holders, wave, partial(_spans, length=length), _REPEATS) for wave in range(waves))
+    return reduce(DataFrame.union, map(workspace.store, spans))
 
 
 def _sort_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -98,19 +118,23 @@ def _least(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return least
 
 
-def _sort_pairs(state: DataFrame, lookup: Lookup, respond) -> DataFrame:
-    """Deal the pairs into ranges of about equal size and answer them. The session holds one splitter per shard."""
+def _sort_pairs(states: list[DataFrame], lookup: Lookup, respond: Callable, workspace: Workspace) -> list[DataFrame]:
+    """Deal the pairs into ranges of about equal size and store the answers. Only a splitter per range is collected."""
+    state = reduce(DataFrame.union, states)
     sample = state.select(F.explode("sample").alias("key")).orderBy("key")
     sample = sample.withColumn("place", F.monotonically_increasing_id())
     splitters = sample.where(F.col("place") % _SAMPLES_PER_SHARD == 0).select("key").toArrow()["key"]
     splitters = np.unique(from_binary(splitters, "S16")[0])
 
-    def by_range(row: dict) -> Columns:
+    def by_range(row: dict, shards: np.ndarray) -> Columns:
         left, right, detail = unpack(row["pairs"])
-        cuts = _sort_keys(left, right).searchsorted(splitters)
-        return rows_of(np.concatenate([[0], cuts, [len(left)]])), left, right, detail
+        bounds = np.concatenate([[0], _sort_keys(left, right).searchsorted(splitters), [len(left)]])
+        wanted = slice(bounds[shards[0]], bounds[shards[-1] + 1])
+        return np.repeat(shards, np.diff(bounds)[shards]), left[wanted], right[wanted], detail[wanted]
 
-    return lookup.resolve(lookup.ask(state.select("block", "pairs"), by_range), respond)
+    pairs, waves = state.select("block", "pairs"), np.array_split(np.arange(len(splitters) + 1), len(states))
+    questions = (lookup.ask(pairs, partial(by_range, shards=shards)) for shards in waves if len(shards))
+    return [workspace.store(lookup.resolve(parcels, respond)) for parcels in questions]
 
 
 def _rerank(shard: int, left: np.ndarray, right: np.ndarray, is_repeated: np.ndarray) -> Columns:

@@ -3,18 +3,19 @@
 Ranking costs many bytes of shuffle per position, and most text is unique. So a lossless screen first sets aside the
 suffixes that are provably unique: equal strings have the same *minimiser*, the least hash among their shorter parts,
 and a string whose minimiser no other text has cannot be a repeat. The screen removes nothing from a text by itself.
+Identical texts have identical suffixes, so only the first of them is ranked, and the later ones go as a whole.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.llm.arrays import GOLDEN, bounds_of, distinct, from_binary, mix, pack, postings, ranges, to_binary, unpack
 from loadloom.llm.blocks import map_blocks, numbered, one_row
-from loadloom.llm.documents import attach, identity, sized, total, whole_text
+from loadloom.llm.documents import attach, byte_range, identity, sized, total, unused_name, whole_text, without
 from loadloom.llm.exchange import COUNTS, Columns, add_counts, hash_shards, shard_count
 from loadloom.llm.limits import SECTION_LENGTH
 from loadloom.llm.prefix_doubling import FIRST_LENGTH, repeated_spans
@@ -41,10 +42,25 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if min_bytes <= FIRST_LENGTH:
         raise ValueError(f"min_bytes must be above {FIRST_LENGTH}")
     with Workspace(docs.sparkSession, "substrings") as workspace:
-        regions = _suspect_regions(docs, min_bytes, workspace).orderBy("anchor", *_PLACE)
-        removed = workspace.keep(workspace.store(_merge(repeated_spans(regions, min_bytes, workspace))))
+        copies = workspace.store(_later_copies(docs, min_bytes))
+        regions = _suspect_regions(without(docs, sized(copies)), min_bytes, workspace)
+        spans = repeated_spans(regions, min_bytes, workspace).union(copies.select("identity.*", F.lit(0), "n_bytes"))
+        removed = workspace.keep(workspace.store(_merge(spans)))
     marked = attach(docs, sized(removed, F.size("removed"))).withColumn("removed", F.coalesce("removed", F.array()))
-    return marked.withColumn("kept_bytes", _without(whole_text().cast("binary"), F.col("removed")))
+    content = unused_name()
+    gaps = F.zip_with(F.array_prepend("removed.end", 0), "removed.start", partial(byte_range, content))
+    kept = F.array_join(gaps, "").cast("binary")
+    return marked.withColumn(content, whole_text().cast("binary")).withColumn("kept_bytes", kept).drop(content)
+
+
+def _later_copies(docs: DataFrame, length: int) -> DataFrame:
+    """``identity, n_bytes`` of the texts of at least ``length`` bytes that a smaller id has too."""
+    digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+    texts = docs.select(identity(), F.octet_length(whole_text()).alias("n_bytes"), digest)
+    texts = texts.where(F.col("n_bytes") >= length)
+    firsts = texts.groupBy("digest").agg(F.min("identity.doc_id").alias("first"), F.count("*").alias("copies"))
+    copied = texts.join(firsts.where(F.col("copies") > 1), "digest")
+    return copied.where(F.col("identity.doc_id") > F.col("first")).select("identity", "n_bytes")
 
 
 def _sections(docs: DataFrame, length: int) -> DataFrame:
@@ -151,11 +167,3 @@ def _merge(spans: DataFrame) -> DataFrame:
         .groupBy("identity")
         .agg(F.sort_array(F.collect_list("span")).alias("removed"))
     )
-
-
-def _without(content: Column, removed: Column) -> Column:
-    def between(start: Column, end: Column) -> Column:
-        return F.substring(content, (start + 1).cast("int"), (end - start).cast("int"))
-
-    starts, ends = F.array_prepend(removed["end"], 0), F.array_append(removed["start"], F.length(content))
-    return F.aggregate(F.zip_with(starts, ends, between), F.lit(b""), lambda kept, more: F.concat(kept, more))

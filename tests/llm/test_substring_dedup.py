@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from loadloom.llm import queries
+from loadloom.llm import prefix_doubling, queries
 from loadloom.llm.substring_dedup import remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.made_up import Doc, prose, table_of
@@ -25,11 +25,13 @@ def test_49_bytes_stay_and_50_go_and_nothing_matches_across_documents(spark):
     text = prose(1, 100)
     docs = [Doc(1, text[:100]), Doc(2, text[100:200]), Doc(3, f"#{text[:49]}#{text[20:70]}#{text[70:130]}")]
     docs += [Doc(4, text[300:400] * 2)]
-    assert {doc_id: runs for doc_id, runs, _ in outcome(table_of(spark, docs))} == {1: (), 2: (), 3: ((51, 101),), 4: ()}
+    removed = {doc_id: runs for doc_id, runs, _ in outcome(table_of(spark, docs))}
+    assert removed == {1: (), 2: (), 3: ((51, 101),), 4: ()}
 
 
 @pytest.mark.parametrize("length", [11, 32])
-def test_texts_of_two_letters_with_countless_repeats(spark, length, tiny_limits):
+def test_texts_of_two_letters_with_countless_repeats(spark, length, tiny_limits, monkeypatch):
+    monkeypatch.setattr(prefix_doubling, "_LEAST_BLOCKS_PER_WAVE", 1)
     chance = random.Random(length)
     docs = [Doc(number // 2, "".join(chance.choices("\0b", [length / 6, 1], k=25 * number))) for number in range(30)]
     assert outcome(table_of(spark, docs), length) == Counter(brute_force.without_repeats(docs, length))
