@@ -13,27 +13,34 @@ from loadloom.llm.arrays import postings, rows_of
 class InvertedIndex:
     """For each token, the ascending list of the records that hold it. Records are numbered from 0.
 
+    ``sizes`` counts each record's tokens, including any that were left out because no other record has them.
     ``probe_cost`` weighs a binary probe against a heap step. The lower it is, the more lists count as long.
     """
 
-    def __init__(self, tokens: np.ndarray, bounds: np.ndarray, probe_cost: float = 0.0085):
+    def __init__(self, tokens: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, probe_cost: float = 0.0085):
         self._probe_cost = probe_cost
         self._tokens, self._bounds, self._records = postings(tokens, rows_of(bounds))
         self._entries = rows_of(self._bounds) << 32 | self._records
+        self._smallest_sizes = np.minimum.reduceat(sizes[self._records], self._bounds[:-1])
+
+    def lists_of(self, query: np.ndarray) -> np.ndarray:
+        """The numbers of the lists of the distinct ``query`` tokens, leaving out tokens that no record has."""
+        lists = self._tokens.searchsorted(query)
+        return lists[self._tokens.take(lists, mode="clip") == query] if len(self._tokens) else lists[:0]
+
+    def least_size(self, lists: np.ndarray, required: int) -> int:
+        """No record that is in ``required`` of the lists has fewer tokens than this."""
+        return int(np.sort(self._smallest_sizes[lists])[:required].max(initial=0))
 
     def search(
-        self, query: np.ndarray, required: int, wanted: Callable[[int], int] = int, before: int = 2**32
+        self, lists: np.ndarray, required: int, wanted: Callable[[int], int] = int, before: int = 2**32
     ) -> Iterator[tuple[int, int]]:
-        """Yield each record below ``before`` that has ``required`` of the distinct ``query`` tokens, and how many.
+        """Yield each record below ``before`` that is in ``required`` of the lists, and in how many.
 
         DivideSkip sets the longest lists aside, merges the short ones on a heap, and looks up in the long ones only
         the records that could still reach the overlap. ``wanted(record)`` is the first record from there on that the
         caller still cares about; those in between are jumped over.
         """
-        if len(self._tokens) == 0:
-            return
-        lists = self._tokens.searchsorted(query)
-        lists = lists[self._tokens.take(lists, mode="clip") == query]
         starts, ends = self._bounds[lists], self._entries.searchsorted((lists << 32) + before)
         by_length = np.argsort(starts - ends)[: np.count_nonzero(ends - starts)]
         if len(by_length) < required:

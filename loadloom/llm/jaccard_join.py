@@ -53,7 +53,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
         residents = workspace.store(linkable.groupBy("digest").agg(*others).join(homes, "digest"))
 
         copies = linkable.join(homes, "digest").select(F.col("doc_id").alias("node"), F.col("label").alias("root"))
-        nearby = _search(residents, "bucket", _visits_within_buckets(homes), ratio)
+        nearby = workspace.store(_search(residents, "bucket", _visits_within_buckets(homes), ratio))
         groups = connected_components(copies.union(nearby), workspace)
 
         residents = residents.join(groups, F.col("label") == F.col("node"), "left")
@@ -190,7 +190,8 @@ class _Tile:
 
     def __init__(self, sets: pa.Table, ratio: Fraction):
         shingles = sets["shingles"].combine_chunks()
-        self._index = InvertedIndex(shingles.flatten().to_numpy(), bounds_of(shingles.value_lengths().to_numpy()))
+        bounds = bounds_of(shingles.value_lengths().to_numpy())
+        self._index = InvertedIndex(shingles.flatten().to_numpy(), bounds, sets["size"].to_numpy())
         self._labels, self._sizes, self._ratio = sets["label"].to_pylist(), sets["size"].to_pylist(), ratio
         self._parents: dict[int, int] = {}
         # The sets from a record up to its run end are known to be connected.
@@ -212,8 +213,11 @@ class _Tile:
 
     def link(self, label: int, size: int, shingles: np.ndarray, before: int) -> None:
         """Connect a set with every similar one among the tile's first ``before``."""
-        required = _least_overlap(size, self._ratio)
-        for record, overlap in self._index.search(shingles, required, partial(self._next_outside, label), before):
+        lists, required = self._index.lists_of(shingles), _least_overlap(size, self._ratio)
+        # The larger the sets in reach, the more they must share with this one, and the fewer lists need merging.
+        both_sizes = size + self._index.least_size(lists, required)
+        required = max(required, _least_overlap(both_sizes, self._ratio / (1 + self._ratio)))
+        for record, overlap in self._index.search(lists, required, partial(self._next_outside, label), before):
             if overlap >= _least_overlap(size + self._sizes[record] - overlap, self._ratio):
                 low, high = sorted([self._root(label), self._root(self._labels[record])])
                 self._parents[high] = low

@@ -25,10 +25,12 @@ token_sets = st.sets(st.integers(0, 11))
 @given(st.lists(token_sets, max_size=30), token_sets, st.integers(1, 8), st.sampled_from([0.0085, 0.5, 100]))
 def test_divide_skip_finds_the_records_with_enough_overlap(records, query, required, probe_cost):
     tokens = np.array([token for record in records for token in record], np.int64)
-    index = InvertedIndex(tokens, bounds_of(list(map(len, records))), probe_cost)
-    expected = [(number, len(record & query)) for number, record in enumerate(records) if len(record & query) >= required]
-    query = np.array(sorted(query), np.int64)
+    sizes = np.array(list(map(len, records)), np.int64)
+    index = InvertedIndex(tokens, bounds_of(sizes), sizes, probe_cost)
+    expected = [found for found in enumerate(len(record & query) for record in records) if found[1] >= required]
+    query = index.lists_of(np.array(sorted(query), np.int64))
     assert list(index.search(query, required)) == expected
+    assert all(sizes[number] >= index.least_size(query, required) for number, _ in expected)
     even_and_early = index.search(query, required, lambda record: record + record % 2, before=20)
     assert list(even_and_early) == [found for found in expected if found[0] % 2 == 0 and found[0] < 20]
 
@@ -61,7 +63,8 @@ def test_a_group_of_near_copies_that_fills_many_tiles_is_joined_whole(spark, tin
 
 
 def test_the_query_equals_comparing_all_pairs(spark, small_data, small_docs):
-    assert sorted(queries.near_duplicates(spark, small_data).collect()) == sorted(brute_force.jaccard_groups(small_docs))
+    expected = brute_force.jaccard_groups(small_docs)
+    assert sorted(queries.near_duplicates(spark, small_data).collect()) == sorted(expected)
 
 
 def test_a_threshold_that_links_everything_is_refused(odd_table):
