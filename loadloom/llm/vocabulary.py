@@ -1,7 +1,6 @@
 """Public tokenizers, applied to a block of texts by encoding each distinct word only once."""
 
 import os
-from array import array
 from collections.abc import Callable
 from itertools import chain, pairwise
 from pathlib import Path
@@ -17,8 +16,9 @@ from loadloom.llm.blocks import per_worker
 
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
-_REMEMBERED_WORDS = 300_000
-_LONGEST_REMEMBERED = 32
+# A tokenizer remembers the first words that it meets, which include the frequent ones, up to this size.
+_REMEMBERED_BYTES = 4 * 2**20
+_WORDS_AT_ONCE = 4096
 # First bytes of the white space beyond ASCII, and the last byte of SentencePiece's mark for a space.
 _SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
 _MARK_LAST_BYTE = 0x81
@@ -38,7 +38,7 @@ class Vocabulary:
     size: int
 
     def __init__(self):
-        self._known: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), _id_lists([])
         self._partial: np.ndarray | None = None
         ids, _ = self.encode(*from_binary(pa.array(_PROBES)))
         if ids.tolist() != [token for text in self._encode_texts(_PROBES) for token in text]:
@@ -68,27 +68,30 @@ class Vocabulary:
         is_opening = np.zeros(len(parts), bool)
         is_opening[text_bounds[:-1][np.diff(offsets) > 0]] = True
 
-        words = parts.filter(~is_opening).dictionary_encode()
-        encoded = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         entries = np.empty(len(parts), np.int64)
-        entries[~is_opening] = words.indices.to_numpy()
+        encoded, entries[~is_opening] = self._recall(parts.filter(~is_opening))
         entries[is_opening] = len(encoded) + np.arange(is_opening.sum())
-        encoded += [array("I", ids).tobytes() for ids in self._encode_texts(parts.filter(is_opening).to_pylist())]
+        encoded = pa.concat_arrays([encoded, _id_lists(self._encode_texts(parts.filter(is_opening).to_pylist()))])
 
-        ids, bounds = from_binary(pa.array(encoded, pa.large_binary()), np.uint32)
+        bounds = encoded.offsets.to_numpy()
         lengths = np.diff(bounds)[entries]
-        return ids[ranges(bounds[entries], lengths)], bounds_of(lengths)[text_bounds]
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [position for position, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), 4096):
-            positions = missing[first : first + 4096]
-            for position, ids in zip(positions, self._encode_words([words[position] for position in positions])):
-                encoded[position] = array("I", ids).tobytes()
-                if len(self._known) < _REMEMBERED_WORDS and len(words[position]) <= _LONGEST_REMEMBERED:
-                    self._known[words[position]] = encoded[position]
-        return encoded
+        return encoded.values.to_numpy()[ranges(bounds[entries], lengths)], bounds_of(lengths)[text_bounds]
+
+    def _recall(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of the known words followed by those of the new ones, and each word's position among them."""
+        n_known = len(self._known_words)
+        words = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        firsts = range(n_known, len(words.dictionary), _WORDS_AT_ONCE)
+        new = (words.dictionary.slice(first, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False) for first in firsts)
+        encoded = pa.concat_arrays([self._known_ids, *(_id_lists(self._encode_words(some.tolist())) for some in new)])
+        if words.dictionary.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = words.dictionary, encoded
+        pa.default_memory_pool().release_unused()
+        return encoded, words.indices[n_known:].to_numpy()
+
+
+def _id_lists(ids: list[list[int]]) -> pa.ListArray:
+    return pa.array(ids, pa.list_(pa.uint32()))
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
