@@ -73,10 +73,10 @@ def numbered(blocks: DataFrame) -> DataFrame:
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
-    """The lower-cased words of the texts, as ``block, n_words, words, docs``.
+    """The lower-cased words of the texts, as ``block, n_words, vocabulary, words, docs``.
 
-    ``words`` packs the block's sorted word hashes, each word's position among those, and each text's bounds.
-    ``docs`` lists the other columns of its rows.
+    ``vocabulary`` packs the block's sorted word hashes, and ``words`` each word's position among those and each
+    text's bounds. ``docs`` lists the other columns of its rows.
     """
 
     def encode(block: pa.Table) -> pa.Table:
@@ -84,11 +84,12 @@ def word_blocks(docs: DataFrame) -> DataFrame:
         hashes, bounds = word_hashes(lower_ascii(data), offsets)
         examples, tokens = distinct(hashes)
         others = block.drop_columns("text").to_struct_array().combine_chunks()
-        packed = one_row(n_words=len(tokens), words=pack(hashes[examples], tokens.astype(np.int32), bounds))
+        vocabulary, words = pack(hashes[examples]), pack(tokens.astype(np.int32), bounds)
+        packed = one_row(n_words=len(tokens), vocabulary=vocabulary, words=words)
         return packed.append_column("docs", pa.ListArray.from_arrays([0, len(others)], others))
 
     others = docs.drop("text").schema.simpleString()
-    return numbered(map_blocks(docs, encode, f"n_words long, words binary, docs array<{others}>"))
+    return numbered(map_blocks(docs, encode, f"n_words long, vocabulary binary, words binary, docs array<{others}>"))
 
 
 def per_worker(spark: SparkSession, build: Callable, *arguments) -> Callable:

@@ -80,7 +80,7 @@ def _shingle_sets(docs: DataFrame, width: int, ratio: Fraction, workspace: Works
 
 
 def _holders(row: dict, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    vocabulary, tokens, bounds = unpack(row["words"])
+    (vocabulary,), (tokens, bounds) = unpack(row["vocabulary"]), unpack(row["words"])
     hashes, bounds = window_hashes(vocabulary[tokens], bounds, width)
     return postings(hashes, rows_of(bounds))
 

@@ -9,7 +9,7 @@ So the restaurant of a very frequent word is spread over all tasks like any othe
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,8 @@ from loadloom.llm.workspace import Workspace
 _END = 0
 # The random streams of a sweep.
 _STREAMS = _APPEAL, _PARENT, _PAIR_TABLES, _ROOT_APPEAL, _ROOT_TABLES = range(5)
+# Scoring shuffles everything that is stored, so it takes the blocks in this many turns to spare the disks.
+_WAVES = 2
 
 _OWNED = "block long, pair_counts binary, owned binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -98,20 +100,20 @@ def score_documents(docs: DataFrame, is_training: Column, model: PitmanYor = Pit
 
         states, totals = {}, {}
         for sweep in range(model.burn_in + model.samples + 1):
-            owners = pairs.select("block", "owned")
+            owners = pairs.select("block", "owned").join(blocks.select("block", "vocabulary"), "block")
             owners = owners.join(states[sweep - 1].select("block", "seating"), "block") if sweep else owners
-            states[sweep] = workspace.store(_sweep(owners, model, sweep, totals.get(sweep - 1), shards))
+            state = _sweep(owners, model, sweep, totals.get(sweep - 1), shards)
+            states[sweep] = workspace.store(state if sweep == model.burn_in else state.drop("counts"))
             totals[sweep] = _Totals(*(n or 0 for n in states[sweep].agg(*map(F.sum, _Totals._fields)).first()))
             if 0 < sweep <= model.burn_in:
                 workspace.release(states.pop(sweep - 1))
 
-        pair_counts = workspace.store(pairs.drop("owned"))
-        workspace.release(pairs)
-        blocks = blocks.join(pair_counts, "block").join(states[sweep].select("block", "counts"), "block")
+        blocks = blocks.join(pairs.drop("owned"), "block").join(states[model.burn_in]["block", "counts"], "block")
         for sweep, state in states.items():
             blocks = blocks.join(state.select("block", F.col("seating").alias(f"seating_{sweep}")), "block")
-        scores = map_stored_blocks(blocks, partial(_score, model=model, totals=totals), _SCORES)
-        scores = workspace.keep(workspace.store(scores))
+        score = partial(_score, model=model, totals=totals)
+        waves = (map_stored_blocks(blocks.where(F.col("block") % _WAVES == n), score, _SCORES) for n in range(_WAVES))
+        scores = reduce(DataFrame.union, (workspace.keep(workspace.store(wave)) for wave in waves))
     return scores.select(
         "doc_id",
         "n_tokens",
@@ -123,12 +125,15 @@ def score_documents(docs: DataFrame, is_training: Column, model: PitmanYor = Pit
     )
 
 
+def _vocabulary(row: dict) -> np.ndarray:
+    return np.insert(*unpack(row["vocabulary"]), 0, _END)
+
+
 class _Pairs:
     """The distinct ``(context, word)`` pairs of a block, sorted by hash, and the pair of each token."""
 
     def __init__(self, row: dict):
-        vocabulary, tokens, bounds = unpack(row["words"])
-        self.vocabulary = np.insert(vocabulary, 0, _END)
+        self.vocabulary, (tokens, bounds) = _vocabulary(row), unpack(row["words"])
         self.tokens, self.bounds = np.insert(tokens + 1, bounds[1:], 0), bounds + np.arange(len(bounds))
         before = np.roll(self.tokens, 1)
         keys = _pair_keys(self.vocabulary, before, self.tokens)
@@ -165,7 +170,6 @@ def _claim_pairs(row: dict, customers: np.ndarray, is_owned: np.ndarray) -> pa.T
     size = len(pairs.vocabulary)
     single, shared = is_owned & (customers == 1), is_owned & (customers > 1)
     owned = pack(
-        pairs.vocabulary,
         sum_by_rank(pairs.words, pairs.counts, size),
         np.bincount(pairs.contexts[single], minlength=size),
         np.bincount(pairs.words[single], minlength=size),
@@ -206,8 +210,8 @@ def _sweep(owners: DataFrame, model: PitmanYor, sweep: int, before: _Totals | No
     """The state of every block after one Gibbs sweep. Sweep 0 seats each dish at a single table."""
 
     def in_contexts(row: dict) -> Columns:
-        vocabulary, counts, context_tables, root_customers, contexts, words, customers = unpack(row["owned"])
-        tables = np.ones_like(customers)
+        counts, context_tables, root_customers, contexts, words, customers = unpack(row["owned"])
+        vocabulary, tables = _vocabulary(row), np.ones_like(customers)
         if sweep:
             seating = _Seating(sweep - 1, before, *unpack(row["seating"]))
             tables = _reseat_pairs(model, seating, vocabulary, contexts, words, customers)

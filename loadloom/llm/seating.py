@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from loadloom.llm.arrays import GOLDEN, mix
+from loadloom.llm.arrays import GOLDEN, bounds_of, mix
 
 # Up to this many customers the tables are drawn from their exact distribution, beyond from its saddle-point form.
 _TABULATED_CUSTOMERS = 64
@@ -67,14 +67,16 @@ class Level:
         """Reseat the customers of each dish and return its number of tables."""
         tables, weights = np.minimum(customers, 1), np.maximum(weights, 1e-30)
         log_stirling, crowded = np.zeros(1), np.flatnonzero(customers > 1)
+        counts = np.minimum(customers[crowded], _TABULATED_CUSTOMERS + 1).astype(np.uint8)
+        crowded, firsts = crowded[np.argsort(counts, stable=True)], bounds_of(np.bincount(counts, minlength=256))
         for count in range(2, _TABULATED_CUSTOMERS + 1):
             joins = log_stirling + np.log(count - 1 - self.discount * np.arange(1, count))
             log_stirling = np.logaddexp(np.append(joins, -np.inf), np.append(-np.inf, log_stirling))
-            has_count = customers[crowded] == count
-            dishes, crowded = crowded[has_count], crowded[~has_count]
+            dishes = crowded[firsts[count] : firsts[count + 1]]
             log_odds = log_stirling[:, None] + np.arange(count)[:, None] * np.log(weights[dishes])
             cumulative = np.exp(log_odds - log_odds.max(axis=0), dtype=np.float32).cumsum(axis=0)
             tables[dishes] += (cumulative < draw_uniform(seeds[dishes], 0) * cumulative[-1]).sum(axis=0)
+        crowded = crowded[firsts[_TABULATED_CUSTOMERS + 1] :]
         tables[crowded] = self._draw_many_tables(seeds[crowded], customers[crowded], weights[crowded])
         return tables
 
