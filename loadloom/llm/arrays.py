@@ -57,9 +57,30 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def distinct(values: np.ndarray, presorted_runs: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """One position of each distinct value, in ascending order of value, and each value's dense rank."""
-    order = np.argsort(values, stable=presorted_runs)
+def _integer_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``. Sorting values with their position in the low bits is several times as fast as numpy's.
+
+    Where there is no room for both, the high bits are sorted first, and their dense rank then takes their place.
+    """
+    bits, values = len(values).bit_length(), (values - values.min()).view(np.uint64)
+    dropped = max(int(values.max()).bit_length() + bits - 64, 0)
+    packed = values >> dropped << bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    order = (packed & (1 << bits) - 1).view(np.int64)
+    if not dropped:
+        return order
+    values = values[order]
+    if np.count_nonzero(values[1:] < values[:-1]) < 1000 or 2 * bits + dropped > 64:
+        return order[np.argsort(values, stable=True)]
+    ranks = rows_of(run_bounds(packed >> bits)).view(np.uint64)
+    return order[_integer_order(ranks << dropped | values & (1 << dropped) - 1)]
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first position of each distinct value, in ascending order of value, and each value's dense rank."""
+    is_integer = len(values) and values.dtype in (np.int64, np.uint64)
+    order = _integer_order(values) if is_integer else np.argsort(values, stable=True)
     bounds = run_bounds(values[order])
     ranks = np.empty(len(values), np.int64)
     ranks[order] = rows_of(bounds)

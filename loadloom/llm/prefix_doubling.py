@@ -138,13 +138,13 @@ def _sort_pairs(states: list[DataFrame], lookup: Lookup, respond: Callable, work
 
 
 def _rerank(shard: int, left: np.ndarray, right: np.ndarray, is_repeated: np.ndarray) -> Columns:
-    _, places = distinct(_sort_keys(left, right), presorted_runs=True)
+    _, places = distinct(_sort_keys(left, right))
     is_repeated = is_repeated | (np.bincount(places) > 1)[places]
     return [np.where(is_repeated, (shard << 32) + places + 1, _UNIQUE)]
 
 
 def _first_holders(shard: int, left: np.ndarray, right: np.ndarray, doc_ids: np.ndarray) -> Columns:
-    examples, places = distinct(_sort_keys(left, right), presorted_runs=True)
+    examples, places = distinct(_sort_keys(left, right))
     return [_least(places, doc_ids, len(examples))[places]]
 
 

@@ -42,7 +42,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if min_bytes <= FIRST_LENGTH:
         raise ValueError(f"min_bytes must be above {FIRST_LENGTH}")
     with Workspace(docs.sparkSession, "substrings") as workspace:
-        copies = workspace.store(_later_copies(docs, min_bytes))
+        copies = workspace.store(_later_copies(docs, min_bytes, workspace))
         regions = _suspect_regions(without(docs, sized(copies)), min_bytes, workspace)
         spans = repeated_spans(regions, min_bytes, workspace).union(copies.select("identity.*", F.lit(0), "n_bytes"))
         removed = workspace.keep(workspace.store(_merge(spans)))
@@ -53,13 +53,13 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     return marked.withColumn(content, whole_text().cast("binary")).withColumn("kept_bytes", kept).drop(content)
 
 
-def _later_copies(docs: DataFrame, length: int) -> DataFrame:
+def _later_copies(docs: DataFrame, length: int, workspace: Workspace) -> DataFrame:
     """``identity, n_bytes`` of the texts of at least ``length`` bytes that a smaller id has too."""
     digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
     texts = docs.select(identity(), F.octet_length(whole_text()).alias("n_bytes"), digest)
-    texts = texts.where(F.col("n_bytes") >= length)
+    texts = workspace.store(texts.where(F.col("n_bytes") >= length))
     firsts = texts.groupBy("digest").agg(F.min("identity.doc_id").alias("first"), F.count("*").alias("copies"))
-    copied = texts.join(firsts.where(F.col("copies") > 1), "digest")
+    copied = texts.join(sized(workspace.store(firsts.where(F.col("copies") > 1))), "digest")
     return copied.where(F.col("identity.doc_id") > F.col("first")).select("identity", "n_bytes")
 
 

@@ -8,7 +8,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadloom.llm.arrays import bounds_of, from_binary, from_planes, pack, row_sums, to_binary, to_planes, unpack
+from loadloom.llm.arrays import (
+    bounds_of,
+    distinct,
+    from_binary,
+    from_planes,
+    pack,
+    row_sums,
+    to_binary,
+    to_planes,
+    unpack,
+)
 from loadloom.llm.words import lower_ascii, word_hashes
 from loadloom.llm.workspace import Workspace
 from tests.llm import brute_force
@@ -25,6 +35,14 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
 
 
+@pytest.mark.parametrize("dtype", [np.int64, np.uint64])
+@pytest.mark.parametrize("mask", [0, 0xFF, 0xC00000000000FFFF, 2**64 - 1])
+def test_distinct_values_equal_numpys_whichever_bits_differ(dtype, mask):
+    values = (np.random.default_rng(0).integers(0, 2**64, 9000, np.uint64) & np.uint64(mask)).view(dtype)
+    _, firsts, ranks = np.unique(values, return_index=True, return_inverse=True)
+    np.testing.assert_equal(distinct(values), (firsts, ranks))
+
+
 def test_arrays_survive_packing_and_binary_columns():
     arrays = [np.array([2**64 - 1, 0], np.uint64), np.array([], np.int32), np.array([True, False]), np.arange(9)[::2]]
     for restored, array in zip(unpack(pack(*arrays)), arrays, strict=True):
