@@ -4,7 +4,8 @@ Each level of each tree is one Spark job that maps blocks to histograms and adds
 sums, whose size is set by depth and bins and not by the data, leave the executors.
 
 This is the one place that uses an RDD. A fit runs thousands of tiny jobs over the same numpy arrays;
-planning each as a query doubles its latency, and DataFrames have no tree-shaped reduce.
+planning each as a query doubles its latency, and DataFrames have no tree-shaped reduce. The jobs are built with
+``mapPartitionsWithIndex``, because the other methods wrap a function in closures that are slow to pickle.
 """
 
 import gc
@@ -13,7 +14,7 @@ import operator
 import pickle
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,10 @@ Run = tuple[int, int]
 # A cached block: its model, its arrays, and the residuals of those of its runs that have trees.
 Stored = tuple[int, tuple, dict[Run, np.ndarray]]
 
-# New trees are sent along with every job until this many have piled up. Then the cached residuals are
-# refreshed, and every so many refreshes the lineage is cut with a checkpoint.
-_TREES_PER_REFRESH = 4
+# Replaying a tree costs time per leaf. So new trees are sent along with every job only until they have this many
+# leaves, and a deep tree is applied just once. Then the cached residuals are refreshed, and every so many
+# refreshes the lineage is cut with a checkpoint.
+_LEAVES_PER_REFRESH = 48
 _REFRESHES_PER_CHECKPOINT = 12
 # How many partial results one reduce step adds up.
 _FAN_IN = 32
@@ -52,21 +54,28 @@ def _blocks_of(runs: Iterable[Run], stored: Stored) -> Iterator[tuple[Run, Block
     return ((run, replace(block, residuals=residuals.get(run, block.residuals))) for run in runs if run[0] == model)
 
 
-def _with_trees(new_trees: Mapping[Run, list[Leaves]], stored: Stored) -> Iterator[Stored]:
-    residuals = {}
-    for run, block in _blocks_of(new_trees, stored):
-        for leaves in new_trees[run]:
-            block.add(leaves)
-        residuals[run] = block.residuals
-    if residuals:
-        yield stored[0], block.arrays(), residuals
-
-
-def _measure(requests: Mapping[Run, Request], stored: Stored) -> dict[Run, tuple]:
-    # A worker collects garbage after every task. Walking all loaded modules would take longer than the task itself.
+def _spare_the_collector() -> None:
+    """A worker collects garbage after every task. Walking all loaded modules would take longer than the task itself."""
     if len(gc.get_objects()) > _FEW_OBJECTS:
         gc.freeze()
-    return {run: tuple(block.measure(requests[run])) for run, block in _blocks_of(requests, stored)}
+
+
+def _with_trees(new_trees: Mapping[Run, list[Leaves]], _: int, partition: Iterable[Stored]) -> Iterator[Stored]:
+    _spare_the_collector()
+    for stored in partition:
+        residuals = {}
+        for run, block in _blocks_of(new_trees, stored):
+            for leaves in new_trees[run]:
+                block.add(leaves)
+            residuals[run] = block.residuals
+        if residuals:
+            yield stored[0], block.arrays(), residuals
+
+
+def _measure(requests: Mapping[Run, Request], _: int, partition: Iterable[Stored]) -> Iterator[dict[Run, tuple]]:
+    _spare_the_collector()
+    for stored in partition:
+        yield {run: tuple(block.measure(requests[run])) for run, block in _blocks_of(requests, stored)}
 
 
 def _add(first: dict[Run, tuple], second: dict[Run, tuple]) -> dict[Run, tuple]:
@@ -93,17 +102,18 @@ class ShardedCells:
         """The totals of every requesting run, from one Spark job."""
         self._pending = {run: [*self._pending.get(run, ()), *request.new_trees] for run, request in requests.items()}
         previous = self._blocks
-        if max(map(len, self._pending.values())) >= _TREES_PER_REFRESH:
+        if max(sum(map(len, trees)) for trees in self._pending.values()) >= _LEAVES_PER_REFRESH:
             self._refresh()
         complete = {run: request._replace(new_trees=self._pending.get(run, ())) for run, request in requests.items()}
-        sums = self._blocks.map(partial(_measure, complete)).treeReduce(_add, self._depth)
+        shares = self._blocks.mapPartitionsWithIndex(partial(_measure, complete))
+        sums = shares.treeReduce(_add, self._depth) if self._depth > 1 else reduce(_add, shares.collect())
         if previous is not self._blocks:
             previous.unpersist()
         return {run: Totals(*fields) for run, fields in sums.items()}
 
     def _refresh(self) -> None:
         """Derive blocks that include the trees so far, and let go of the runs that have finished."""
-        self._blocks = self._blocks.flatMap(partial(_with_trees, self._pending)).persist(_KEPT)
+        self._blocks = self._blocks.mapPartitionsWithIndex(partial(_with_trees, self._pending)).persist(_KEPT)
         # The JVM keeps the lineage. Python's own link to earlier blocks would only keep their checkpoints alive.
         self._blocks.prev = None
         self._pending = {}

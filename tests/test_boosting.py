@@ -109,7 +109,8 @@ def test_only_models_with_training_rows_are_fitted(models):
     assert {row.model for row in models.best.collect()} == {"x", "y", "lone"}
 
 
-def test_sharded_fit_grows_the_same_trees_even_if_cached_blocks_are_lost(spark, training, models, monkeypatch):
+@pytest.mark.parametrize("fan_in", [32, 2], ids=["one reduce step", "several reduce steps"])
+def test_sharded_fit_grows_the_same_trees_even_if_cached_blocks_are_lost(spark, training, models, monkeypatch, fan_in):
     measure, calls = sharded.ShardedCells.measure, []
 
     def measure_after_losses(cells, requests):
@@ -118,7 +119,8 @@ def test_sharded_fit_grows_the_same_trees_even_if_cached_blocks_are_lost(spark,
             cells.close()
         return measure(cells, requests)
 
-    monkeypatch.setattr(sharded, "_TREES_PER_REFRESH", 2)
+    monkeypatch.setattr(sharded, "_LEAVES_PER_REFRESH", 12)
+    monkeypatch.setattr(sharded, "_FAN_IN", fan_in)
     monkeypatch.setattr(sharded, "_REFRESHES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(sharded.ShardedCells, "measure", measure_after_losses)
     with with_limits(spark, {limits.FIT_TASK_BYTES: 3000}):
