@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.values import finite_or_null, is_finite
 from loadloom.operators.ordering import folding, with_running
 from loadloom.operators.skew import join_summary
-from loadloom.sources.scratch import checkpoint
+from loadloom.sources.scratch import checkpoint, releasing_scratch, stored
 
 # The days of a leap year, so that by default every calendar feature can be split between any two of its values.
 MAX_BINS = 366
@@ -66,8 +66,9 @@ def prepare(
         F.sum(F.when(F.col("_is_test"), 0).otherwise(F.col("_n"))).alias("n_train"),
         F.sum(F.when(F.col("_is_test"), F.col("_n")).otherwise(0)).alias("n_test"),
     )
-    cuts = _cuts(cells.where(~F.col("_is_test")), keys, features, max_bins)
-    layouts = checkpoint(sizes.join(cuts, list(keys), "left"))
+    with releasing_scratch():
+        cuts = _cuts(cells.where(~F.col("_is_test")), keys, features, max_bins)
+        layouts = checkpoint(sizes.join(cuts, list(keys), "left"))
     return TrainingSet(tuple(keys), tuple(features), cells, layouts)
 
 
@@ -79,7 +80,7 @@ def _cuts(training_cells: DataFrame, keys: Sequence[str], features: Sequence[str
     """
     group, value = [*keys, "feature"], F.col("value")
     values = training_cells.select(*keys, "_n", F.posexplode(F.array(*features)).alias("feature", "value"))
-    values = checkpoint(values.where(value.isNotNull()).groupBy(*group, "value").agg(F.sum("_n").alias("weight")))
+    values = stored(values.where(value.isNotNull()).groupBy(*group, "value").agg(F.sum("_n").alias("weight")))
     totals = values.groupBy(*group).agg(F.sum("weight").alias("all_weight"), F.count("*").alias("n_values"))
     earlier = {"weight_below": "weight", "rank": "one"}
     ranked = with_running(values.withColumn("one", F.lit(1)), group, ["value"], folding(F.sum), earlier)
