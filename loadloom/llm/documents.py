@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.limits import BROADCAST_ROWS
@@ -57,11 +57,18 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def one_per_id(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Keep just one row of each ``doc_id`` in ``repeated``. The texts of all other rows are not shuffled for it."""
+    """Keep just one row of each ``doc_id`` in ``repeated``. The texts of all other rows are not shuffled for it.
+
+    The row whose text sorts first stays, with nulls last. Among equal texts the other columns decide, so the choice
+    does not depend on row order. Every input partition is cut to one row per id before the shuffle.
+    """
     if repeated.isEmpty():
         return docs
     repeated = sized(repeated)
-    return docs.join(repeated, "doc_id", "anti").union(docs.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id"]))
+    rank, by_content = unused_name(), [F.asc_nulls_last("text"), F.to_json(F.struct("*"))]
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(*by_content))
+    chosen = docs.join(repeated, "doc_id", "semi").withColumn(rank, first).where(F.col(rank) == 1).drop(rank)
+    return docs.join(repeated, "doc_id", "anti").union(chosen)
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
