@@ -4,7 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.limits import shuffle_partitions
@@ -19,6 +19,8 @@ _TOKENISED = "doc_id long, curve_key long, doc_tokens long, ids binary"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, curve_key long, ids binary"
 )
+# The places of this many consecutive rows travel as one array, in which eight weigh as much as one row of their own.
+_RUN_ROWS, _PLACES_PER_ROW = 256, 8
 
 
 def pack_documents(
@@ -36,7 +38,7 @@ def pack_documents(
     """
     if sequence_length < 1 or not 0 <= separator < 2**32 or not 2 <= dimensions <= 16:
         raise ValueError("need a positive sequence length, an unsigned 32-bit separator and 2 to 16 dimensions")
-    vocabulary = shared_vocabulary(docs.sparkSession, tokenizer_path)
+    vocabulary = shared_vocabulary(docs.sparkSession, tokenizer_path, in_bulk=True)
 
     def tokenise(block: pa.Table) -> pa.Table:
         ids, bounds = vocabulary().encode(*from_binary(block["text"]))
@@ -46,10 +48,12 @@ def pack_documents(
         return with_results(block, curve_key=keys, doc_tokens=np.diff(bounds), ids=to_binary(ids, bounds))
 
     with Workspace(docs.sparkSession, "packing") as workspace:
-        tokenised = map_blocks(docs.select(doc_id(), whole_text()), tokenise, _TOKENISED)
+        tokenised = map_blocks(docs.select(doc_id(), whole_text()), tokenise, _TOKENISED, shrink=4)
         tokenised = workspace.store(tokenised.withColumn("row", F.monotonically_increasing_id()))
-        places = workspace.store(_places(tokenised, workspace))
-        placed = workspace.keep(tokenised).join(sized(workspace.keep(places)), "row")
+        runs = workspace.keep(workspace.store(_in_runs(_places(tokenised, workspace))))
+        runs = sized(runs, F.ceil(F.size("places") / _PLACES_PER_ROW))
+        placed = workspace.keep(tokenised).withColumn("run", _run()).join(runs, "run")
+        placed = placed.withColumn("place", F.get("places", (F.col("row") % _RUN_ROWS).cast("int"))).drop("places")
     return map_blocks(placed, partial(_cut, sequence_length=sequence_length), _PIECES, column="ids")
 
 
@@ -84,6 +88,16 @@ def _places(tokenised: DataFrame, workspace: Workspace) -> DataFrame:
     return ranged.join(starts, "range").select("row", (F.col("range_start") + in_range).alias("place"))
 
 
+def _run() -> Column:
+    return F.expr(f"`row` div {_RUN_ROWS}")
+
+
+def _in_runs(places: DataFrame) -> DataFrame:
+    """``run, places``: eight bytes per document, so that the places can go to the ids instead of the reverse."""
+    in_order = F.sort_array(F.collect_list(F.struct("row", "place")))
+    return places.groupBy(_run().alias("run")).agg(in_order["place"].alias("places"))
+
+
 def _cut(block: pa.Table, sequence_length: int) -> pa.Table:
     places, sizes = block["place"].to_numpy(), block["doc_tokens"].to_numpy()
     first = places // sequence_length

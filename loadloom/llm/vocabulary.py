@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from loadloom.llm.arrays import bounds_of, from_binary, ranges, to_binary
 from loadloom.llm.blocks import per_worker
+from loadloom.llm.word_table import LONGEST_WORD, WordTable, word_keys
 
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -22,6 +23,11 @@ _WORDS_AT_ONCE = 4096
 # First bytes of the white space beyond ASCII, and the last byte of SentencePiece's mark for a space.
 _SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
 _MARK_LAST_BYTE = 0x81
+_MAY_FOLLOW = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), _SPACE_LEAD_BYTES)
+# The standard byte-level pattern never joins these marks to a letter before them.
+_MARKS = ",.;:!?\n"
+# Latin and Cyrillic letters, which every version of Unicode classes alike.
+_LETTERS = [letter for letter in map(chr, (*range(0x250), *range(0x400, 0x480))) if letter.isalpha()]
 _PROBES = [" One  day, in the café:\n it's   12.5 ▁ \t 日本 語 ", "of the"]
 
 
@@ -96,12 +102,10 @@ def _id_lists(ids: list[list[int]]) -> pa.ListArray:
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The bounds of the texts, and every space that certainly has no white space on either side."""
-    may_follow = np.arange(256) > ord(" ")
-    may_follow[list(_SPACE_LEAD_BYTES)] = False
     spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
     before = data[spaces - 1]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = (before > ord(" ")) & (before != _MARK_LAST_BYTE) & may_follow[data[spaces + 1]]
+    is_cut[spaces] = (before > ord(" ")) & (before != _MARK_LAST_BYTE) & _MAY_FOLLOW[data[spaces + 1]]
     is_cut[offsets - 1] = False
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
@@ -134,6 +138,72 @@ class _ByteVocabulary(Vocabulary):
         return ["\ufffd" in text for text in self._tokenizer.decode_batch([[token] for token in range(self.size)])]
 
 
+class _BulkByteVocabulary(_ByteVocabulary):
+    """Spends 40 MB on remembering a million words, apart from the marks after them, to call the library less."""
+
+    def __init__(self, content: bytes):
+        self._table: WordTable | None = None
+        super().__init__(content)
+        self._is_mark = np.isin(np.arange(256), list(_MARKS.encode()))
+        self._ends_letter = np.zeros((256, 256), bool)
+        for *lead, last in map(str.encode, _LETTERS):
+            self._ends_letter[lead or slice(None), last] = True
+        if self._splits_at_marks():
+            self._table = WordTable(np.min_scalar_type(self.size - 1))
+
+    def _splits_at_marks(self) -> bool:
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        return (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(token.lstrip or token.rstrip or set(token.content) & {" ", *_MARKS} for token in added)
+            and all(token.content.isascii() for token in added)
+        )
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if self._table is None or not len(data):
+            return super().encode(data, offsets)
+        cuts = self._cuts(data, offsets)
+        low, high = word_keys(data, cuts)
+        entries = self._table.find(low, high)
+        starts = self._table.bounds.take(entries)
+        lengths = self._table.bounds.take(entries + 1) - starts
+
+        unknown = np.flatnonzero(entries == 0)
+        words = to_binary(data, cuts).take(unknown).dictionary_encode()
+        new_ids, new_bounds = self._encode_parts(*from_binary(words.dictionary))
+        which, new_lengths = words.indices.to_numpy(), np.diff(new_bounds)
+        lengths[unknown] = new_lengths[which]
+        bounds = bounds_of(lengths)
+        ids = self._table.ids.take(ranges(starts, lengths), mode="clip")
+        ids[ranges(bounds[unknown], lengths[unknown])] = new_ids[ranges(new_bounds[which], lengths[unknown])]
+
+        examples = np.empty(len(new_lengths), np.intp)
+        examples[which] = unknown
+        fits = cuts[examples + 1] - cuts[examples] <= LONGEST_WORD
+        self._table.add(low[examples[fits]], high[examples[fits]], new_ids[fits.repeat(new_lengths)], new_lengths[fits])
+        return ids, bounds[np.searchsorted(cuts, offsets)]
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        marks = np.flatnonzero((data[2:] <= ord(max(_MARKS))) & (data[2:] != ord(" "))) + 2
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[marks] = self._is_mark[data[marks]] & self._ends_letter[data[marks - 2], data[marks - 1]]
+        is_cut[_word_cuts(data, offsets)] = True
+        return np.flatnonzero(is_cut)
+
+    def _encode_parts(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and bounds of the parts. One that opens with a single space is passed along with the one before."""
+        starts = cuts[:-1]
+        follows = (np.diff(cuts) > 1) & (data[starts] == ord(" ")) & (data[starts - 1] > ord(" "))
+        follows[follows] = _MAY_FOLLOW[data[starts[follows] + 1]]
+        follows[::128] = False
+        texts = to_binary(data, np.append(starts[~follows], len(data))).view(pa.string()).to_pylist()
+        ids = np.fromiter(chain.from_iterable(self._encode_texts(texts)), np.uint32)
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), cuts)
+
+
 class _PieceVocabulary(Vocabulary):
     def __init__(self, content: bytes):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=content)
@@ -152,13 +222,18 @@ class _PieceVocabulary(Vocabulary):
         return [self._processor.is_byte(token) and token not in white_space for token in range(self.size)]
 
 
-def load_vocabulary(suffix: str, content: bytes) -> Vocabulary:
-    """The tokenizer in a byte-level ``.json`` file of the tokenizers library or in a SentencePiece ``.model``."""
+def load_vocabulary(suffix: str, content: bytes, in_bulk: bool = False) -> Vocabulary:
+    """The tokenizer in a byte-level ``.json`` file of the tokenizers library or in a SentencePiece ``.model``.
+
+    With ``in_bulk``, a byte-level one gives the same ids faster and keeps more in memory.
+    """
     if suffix not in (".json", ".model"):
         raise ValueError(f"a tokenizer file must end in .json or .model, not in {suffix!r}")
-    return _ByteVocabulary(content) if suffix == ".json" else _PieceVocabulary(content)
+    if suffix == ".model":
+        return _PieceVocabulary(content)
+    return _BulkByteVocabulary(content) if in_bulk else _ByteVocabulary(content)
 
 
-def shared_vocabulary(spark: SparkSession, path: str) -> Callable[[], Vocabulary]:
+def shared_vocabulary(spark: SparkSession, path: str, in_bulk: bool = False) -> Callable[[], Vocabulary]:
     """Read a tokenizer file here and give tasks a function that returns the tokenizer. Executors need no copy."""
-    return per_worker(spark, load_vocabulary, Path(path).suffix, Path(path).read_bytes())
+    return per_worker(spark, load_vocabulary, Path(path).suffix, Path(path).read_bytes(), in_bulk)

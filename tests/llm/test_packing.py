@@ -13,12 +13,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from loadloom.limits import BROADCAST_ROWS
 from loadloom.llm import queries
 from loadloom.llm.arrays import from_binary
 from loadloom.llm.hilbert import hilbert_keys
 from loadloom.llm.packing import assemble_sequences, pack_documents
 from loadloom.llm.vocabulary import BYTE_BPE, PIECE_BPE, load_vocabulary, tokenizer_path
+from loadloom.llm.word_table import WordTable
 from tests.llm.made_up import SYLLABLES, Doc, prose, table_of
+from tests.support import plan_of, with_limits
 
 FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "▁", "'s", "'", "<|endoftext|>"]
 tricky_texts = st.lists(st.sampled_from([*FRAGMENTS, "the", "1", "é"]) | st.text(max_size=2)).map("".join)
@@ -79,3 +82,39 @@ def test_the_query_checksums_the_ids_of_each_piece(spark, small_data, small_docs
     rows = queries.packed_pieces(spark, small_data).collect()
     assert sum(row.length for row in rows) == sum(map(len, ids.values()))
     assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length]) for row in rows)
+
+
+@pytest.fixture(scope="module")
+def bulk_vocabularies():
+    """One with room for every word, and one whose table soon fills up."""
+    roomy, cramped = (load_vocabulary(".json", Path(tokenizer_path(BYTE_BPE)).read_bytes(), True) for _ in range(2))
+    cramped._table = WordTable(np.uint16, 32)
+    return roomy, cramped
+
+
+MARKED = [*FRAGMENTS, *",.;:!?\0×éя1", "the", " internationali", " internationalis", "ation"]
+
+
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.sampled_from(MARKED) | st.text(max_size=2)).map("".join), max_size=4))
+def test_encoding_in_bulk_equals_encoding_whole_texts(libraries, bulk_vocabularies, texts):
+    for vocabulary in bulk_vocabularies * 2:
+        ids, bounds = vocabulary.encode(*from_binary(pa.array(texts, pa.string())))
+        assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == list(map(libraries[BYTE_BPE], texts))
+
+
+def test_a_known_word_is_not_encoded_again_before_another_mark(libraries, bulk_vocabularies, monkeypatch):
+    vocabulary, asked = bulk_vocabularies[0], []
+    vocabulary.encode(*from_binary(pa.array(["One café, two teas."])))
+    monkeypatch.setattr(vocabulary, "_encode_texts", lambda texts: asked.extend(texts) or [])
+    ids, _ = vocabulary.encode(*from_binary(pa.array(["One teas, two café."])))
+    assert (ids.tolist(), asked) == (libraries[BYTE_BPE]("One teas, two café."), [])
+
+
+def test_ids_stay_in_place_for_more_documents_than_rows_may_be_broadcast(spark):
+    docs = spark.range(0, 2000, 1, 2).selectExpr("id as doc_id", "concat('text ', id) as text")
+    with with_limits(spark, {BROADCAST_ROWS: 300}):
+        pieces = pack_documents(docs, tokenizer_path(BYTE_BPE), sequence_length=64)
+    assert "SortMergeJoin" not in plan_of(pieces)
+    rows = pieces.sort("sequence_id", "offset").collect()
+    assert [64 * row.sequence_id + row.offset for row in rows] == [0, *accumulate(row.length for row in rows[:-1])]
