@@ -4,6 +4,7 @@ import logging
 import random
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,13 @@ from loadloom import limits
 from loadloom.boosting import Settings, analysis, error_curve, fit, fit_candidates, predict, prepare, sharded
 from loadloom.boosting.growth import boost, run_together
 from loadloom.boosting.histograms import Bins, Block, Totals
+from loadloom.boosting.thresholds import _thinned, _thresholds
 from loadloom.operators.features import CALENDAR_FEATURES, with_calendar
 from loadloom.operators.splits import from_cutoff
 from loadloom.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.made_up import HOUR, leaf, seasonal_load, split
-from tests.support import assert_same_rows, column_of, readings_of, with_limits
+from tests.support import assert_same_rows, column_of, plan_of, readings_of, with_limits
 
 FEATURES = ["a", "b", "c"]
 SMALL = Settings(max_trees=6, max_depth=3, learning_rate=0.5)
@@ -235,3 +237,33 @@ def test_a_very_deep_tree_is_scored(spark):
 def test_impossible_settings_are_rejected(wrong):
     with pytest.raises(ValueError, match="settings"):
         replace(SMALL, **wrong)
+
+
+def shared_files(spark):
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+
+def test_preparing_rows_that_all_differ_stores_no_copy_of_them(spark):
+    fine, before = spark.range(150_000).select(F.lit(0).alias("model"), F.sin("id").alias("x")), shared_files(spark)
+    prepared = prepare(fine, ["model"], ["x"], "x")
+    assert sum(path.stat().st_size for path in shared_files(spark) - before) < 20_000
+    assert len(prepared.layouts.first().cuts) == 365
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_thinning_ranges_apart_leaves_the_thresholds_as_they_are(seed):
+    chance = np.random.default_rng(seed)
+    values, weights = np.sort(chance.normal(size=900)), np.minimum(chance.zipf(1.6, 900), 10**5)
+    parts = np.split(np.arange(900), np.unique(chance.integers(1, 900, 4)))
+    kept = [_thinned(values[part], weights[part], weights[: part[0]].sum(), weights.sum(), 12) for part in parts]
+    few_values, few_weights = map(np.concatenate, zip(*kept, strict=True))
+    assert len(few_values) < 200
+    assert _thresholds(few_values, few_weights, 12).tolist() == _thresholds(values, weights, 12).tolist()
+
+
+def test_a_single_model_is_applied_without_a_shuffle(rows, models):
+    own, trees = rows.where("model = 'x'"), models.trees.where("model = 'x'")
+    in_place = predict(own, trees, keys=())
+    assert "Exchange" not in plan_of(in_place)
+    assert_same_rows(in_place, predict(own, trees, ["model"]), tolerance=0)
+    assert set(column_of(predict(own, trees.limit(0), keys=()), "prediction", "id")) == {None}
