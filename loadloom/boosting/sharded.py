@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from loadloom.boosting.histograms import Bins, Block, Leaves, Request, Totals
+from loadloom.sources.folders import Folder
 
 # One fit: the number of a model, and of the settings that it is grown with.
 Run = tuple[int, int]
@@ -97,6 +98,7 @@ class ShardedCells:
         self._depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), _FAN_IN)))
         self._pending: dict[Run, list[Leaves]] = {}
         self._refreshes = 0
+        self._spark, self._checkpoints = shards.sparkSession, []
 
     def measure(self, requests: Mapping[Run, Request]) -> dict[Run, Totals]:
         """The totals of every requesting run, from one Spark job."""
@@ -109,6 +111,8 @@ class ShardedCells:
         sums = shares.treeReduce(_add, self._depth) if self._depth > 1 else reduce(_add, shares.collect())
         if previous is not self._blocks:
             previous.unpersist()
+            if self._blocks.isCheckpointed():
+                self._replace_checkpoints([self._blocks.getCheckpointFile()])
         return {run: Totals(*fields) for run, fields in sums.items()}
 
     def _refresh(self) -> None:
@@ -121,6 +125,19 @@ class ShardedCells:
         if self._refreshes % _REFRESHES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
 
+    def _replace_checkpoints(self, paths: list[str]) -> None:
+        """Each checkpoint is a whole copy of the blocks. Left to Spark, those of a long fit would pile up."""
+        for path in self._checkpoints:
+            Folder(self._spark, path).discard()
+        self._checkpoints = paths
+
+    def __enter__(self) -> "ShardedCells":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.close()
+        self._replace_checkpoints([])
+
     def close(self) -> None:
         """Release the cached blocks."""
         self._blocks.unpersist()

@@ -8,7 +8,6 @@ import logging
 import math
 import sys
 from collections.abc import Callable, Sequence
-from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
@@ -163,7 +162,7 @@ def _fit_sharded(training: TrainingSet, group: DataFrame, candidates: Sequence[S
         for model, layout in enumerate(layouts)
         for candidate, settings in enumerate(candidates)
     }
-    with closing(ShardedCells(_shards(training, layouts, most_cells), bins)) as cells:
+    with ShardedCells(_shards(training, layouts, most_cells), bins) as cells:
         grown = run_together(boosters, cells.measure)
     rows = [layouts[model] | {"candidate": number} | tree for (model, number), trees in grown.items() for tree in trees]
     return training.cells.sparkSession.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

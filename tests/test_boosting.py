@@ -267,3 +267,21 @@ def test_a_single_model_is_applied_without_a_shuffle(rows, models):
     assert "Exchange" not in plan_of(in_place)
     assert_same_rows(in_place, predict(own, trees, ["model"]), tolerance=0)
     assert set(column_of(predict(own, trees.limit(0), keys=()), "prediction", "id")) == {None}
+
+
+def test_a_sharded_fit_keeps_only_its_newest_checkpoint(spark, training, monkeypatch):
+    measure, before, held = sharded.ShardedCells.measure, set(), []
+
+    def measure_and_count(cells, requests):
+        if not held:
+            before.update(shared_files(spark))
+        totals = measure(cells, requests)
+        held.append(shared_files(spark) - before)
+        return totals
+
+    monkeypatch.setattr(sharded, "_LEAVES_PER_REFRESH", 1)
+    monkeypatch.setattr(sharded, "_REFRESHES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(sharded.ShardedCells, "measure", measure_and_count)
+    fit(replace(training, sizes=training.sizes.where("model = 'x'")), replace(SMALL, max_trees=3, max_depth=1), 20)
+    assert len({len(files) for files in held if files}) == 1
+    assert not held[-1] & shared_files(spark)
