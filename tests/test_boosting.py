@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loadloom import limits
 from loadloom.boosting import Settings, analysis, error_curve, fit, fit_candidates, predict, prepare, sharded
+from loadloom.boosting.batches import pack_parcels, unpack_parcels
 from loadloom.boosting.growth import boost, run_together
 from loadloom.boosting.histograms import Bins, Block, Totals
 from loadloom.boosting.thresholds import _thinned, _thresholds
@@ -285,3 +286,14 @@ def test_a_sharded_fit_keeps_only_its_newest_checkpoint(spark, training, monkeyp
     fit(replace(training, sizes=training.sizes.where("model = 'x'")), replace(SMALL, max_trees=3, max_depth=1), 20)
     assert len({len(files) for files in held if files}) == 1
     assert not held[-1] & shared_files(spark)
+
+
+def test_parcels_hold_the_cells_of_each_model_whole_in_a_fraction_of_the_room():
+    numbers = np.arange(30_000)
+    load = np.where(numbers % 7, 20_000.0 + numbers * 37 % 9000, np.nan)
+    cells = pa.table({"_turn": numbers % 3, "_is_test": numbers > 25_000, "hour": numbers % 24, "load": load})
+    schema = cells.drop_columns("_turn").schema
+    parcels = pa.Table.from_batches(pack_parcels(schema.names, 9000, cells.to_batches(4000)))
+    assert parcels.nbytes < cells.nbytes / 5
+    unpacked = unpack_parcels(parcels.filter(parcels["_turn"].to_numpy() == 1), schema)
+    assert_same_rows(unpacked, cells.filter(numbers % 3 == 1).drop_columns("_turn"), tolerance=0)
