@@ -17,8 +17,8 @@ from loadloom import limits
 from loadloom.boosting import Settings, analysis, error_curve, fit, fit_candidates, predict, prepare, sharded
 from loadloom.boosting.batches import pack_parcels, unpack_parcels
 from loadloom.boosting.growth import boost, run_together
-from loadloom.boosting.histograms import Bins, Block, Totals
-from loadloom.boosting.thresholds import _thinned, _thresholds
+from loadloom.boosting.histograms import Bins, Block, Question, Request, Totals
+from loadloom.boosting.thresholds import _thinned, _thresholds, cuts_in_task
 from loadloom.operators.features import CALENDAR_FEATURES, with_calendar
 from loadloom.operators.splits import from_cutoff
 from loadloom.sources.tables import SCHEMAS
@@ -297,3 +297,19 @@ def test_parcels_hold_the_cells_of_each_model_whole_in_a_fraction_of_the_room():
     assert parcels.nbytes < cells.nbytes / 5
     unpacked = unpack_parcels(parcels.filter(parcels["_turn"].to_numpy() == 1), schema)
     assert_same_rows(unpacked, cells.filter(numbers % 3 == 1).drop_columns("_turn"), tolerance=0)
+
+
+def test_three_calendar_parts_are_summed_in_one_pass_to_the_same_histograms():
+    hours, chance = np.arange(20_000), np.random.default_rng(3)
+    days = hours // 24
+    columns = {"day": days % 365, "hour": hours % 24, "weekday": days % 7, "year": days // 365}
+    columns = {name: values * 1.0 for name, values in columns.items()} | {"lag": chance.normal(size=len(hours))}
+    labels = {"_n": hours % 3 + 1, "_mean": chance.normal(size=len(hours)), "_m2": hours * 0.0}
+    cells = pa.table(columns | labels | {"_is_test": hours > 18_000})
+    block = Block.of(cells, Bins(list(columns), cuts_in_task(cells, list(columns), 366)))
+    assert len(block.bundle[1]) == 3
+    question = Question(4, 100, True)
+    for paths in ([()], [((question, True),)], [((question, True),), ((question, False),)]):
+        request = Request(paths=paths, quantum=2.0**-30)
+        found = block.measure(request).histograms
+        assert np.array_equal(found, replace(block, bundle=None).measure(request).histograms)
