@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from loadloom import limits
@@ -313,3 +314,16 @@ def test_three_calendar_parts_are_summed_in_one_pass_to_the_same_histograms():
         request = Request(paths=paths, quantum=2.0**-30)
         found = block.measure(request).histograms
         assert np.array_equal(found, replace(block, bundle=None).measure(request).histograms)
+
+
+@pytest.fixture
+def collected_shares(monkeypatch):
+    """What each job of a sharded fit brings back."""
+    jobs, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda shares: jobs.append(collect(shares)) or jobs[-1])
+    return jobs
+
+
+def test_a_sharded_fit_reads_test_cells_only_between_trees(training, collected_shares):
+    fit(replace(training, sizes=training.sizes.where("model = 'x'")), replace(SMALL, max_trees=1), 20)
+    assert list(map(len, collected_shares)) == [2, 2, 1, 1, 2]
