@@ -327,3 +327,9 @@ def collected_shares(monkeypatch):
 def test_a_sharded_fit_reads_test_cells_only_between_trees(training, collected_shares):
     fit(replace(training, sizes=training.sizes.where("model = 'x'")), replace(SMALL, max_trees=1), 20)
     assert list(map(len, collected_shares)) == [2, 2, 1, 1, 2]
+
+
+def test_a_job_over_many_blocks_returns_one_histogram_per_node(spark, training, collected_shares):
+    with with_limits(spark, {limits.FIT_TASK_BYTES: 4000}):
+        fit(replace(training, sizes=training.sizes.where("model = 'x'")), replace(SMALL, max_trees=1))
+    assert [sum(np.ndim(share[0, 0][0]) == 2 for share in job) for job in collected_shares] == [1] * 5
