@@ -2,10 +2,14 @@
 
 from pathlib import Path
 
+import pytest
+
+from loadloom import limits
+from loadloom.operators.skew import sift, without_keys
 from loadloom.sources import meter_files
 from loadloom.sources.folders import Folder
 from loadloom.sources.tables import SCHEMAS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, with_limits
 
 
 def made_up_archive(spark):
@@ -24,3 +28,12 @@ def test_restoring_writes_one_file_per_delivery_with_the_lines_that_hadoop_would
     assert sum(path.is_file() for path in Path(folder.path).rglob("*")) == 20
     monkeypatch.setattr(Folder, "mounted_path", lambda _: None)
     assert_same_rows(direct, restored_lines(folder / "hadoop"))
+
+
+@pytest.mark.parametrize(("bitmap_rows", "most_suspects"), [(1, 5000), (1000, 110)])
+def test_sifting_sets_most_rows_aside_and_loses_no_match(spark, bitmap_rows, most_suspects):
+    rows = spark.range(-5000, 5000).selectExpr("id", "nullif(id, 7) as key")
+    unwanted = spark.range(-5000, 5000, 100).selectExpr("int(nullif(id, 0)) as key")
+    with with_limits(spark, {limits.BROADCAST_ROWS: bitmap_rows}):
+        assert 99 <= sift(rows, unwanted, ["key"])[0].count() <= most_suspects
+        assert_same_rows(without_keys(rows, unwanted, ["key"]), rows.where("id % 100 != 0 or id = 0"))
