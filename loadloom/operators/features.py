@@ -13,7 +13,7 @@ from loadloom.operators.cleaning import latest_per_instant
 from loadloom.operators.grids import future_grid, series_extent
 from loadloom.operators.lags import with_seasonal_lags, with_seasonal_lags_from
 from loadloom.operators.rolling import with_rolling
-from loadloom.operators.skew import as_join_side
+from loadloom.operators.skew import sift
 from loadloom.series import LOAD, Series
 from loadloom.sources.scratch import checkpoint
 
@@ -49,14 +49,14 @@ def with_yearly_features(history: DataFrame, series: Series = LOAD) -> DataFrame
 def with_yearly_features_from(points: DataFrame, history: DataFrame, series: Series = LOAD) -> DataFrame:
     """Compute and store the yearly features of a few points in time, given a much larger history.
 
-    Before the lookup, the history is narrowed to the days and the minutes past the hour that lags fall on.
-    That list is much shorter than the points, so it can usually be broadcast.
+    Before the lookup, the history is sifted for the days and the minutes past the hour that lags fall on.
+    The rest of it is never shuffled.
     """
     points = checkpoint(points)
     slot = {"_day": day_number(series.time), "_minute": F.minute(series.time), "_second": F.second(series.time)}
     years_back = F.explode(F.array(*(F.col("_day") - back * YEAR.days for back, _ in enumerate(YEARLY_LAGS, 1))))
-    wanted = points.withColumns(slot).select(*series.keys, *slot).withColumn("_day", years_back).distinct()
-    reachable = history.withColumns(slot).join(as_join_side(wanted), wanted.columns, "left_semi")
+    wanted = points.withColumns(slot).select(*series.keys, *slot).withColumn("_day", years_back)
+    reachable, _ = sift(history.withColumns(slot), wanted, wanted.columns)
     return with_calendar(checkpoint(with_seasonal_lags_from(points, reachable, series)), series)
 
 

@@ -92,7 +92,7 @@ def with_seasonal_lags(
 
 def with_seasonal_lags_from(points: DataFrame, history: DataFrame, series: Series = LOAD) -> DataFrame:
     """Add the yearly lags to any points in time, taking them from ``history`` alone."""
-    known = latest_per_instant(history, series).select(*series.instant, F.col(series.value).alias("_known"))
+    known = history.select(*series.instant, F.col(series.value).alias("_known"), series.recency.alias("_recency"))
     both = points.withColumn("_wanted", F.lit(True)).unionByName(known, allowMissingColumns=True)
-    lagged = with_seasonal_lags(both, replace(series, value="_known", arrival=(series.time,)), sized_by=points)
+    lagged = with_seasonal_lags(both, replace(series, value="_known", arrival=("_recency",)))
     return lagged.where("_wanted").select(*points.columns, *YEARLY_LAGS)

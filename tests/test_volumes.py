@@ -1,16 +1,20 @@
 """How many files and bytes the jobs write and shuffle, and that saving them changes no row."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from loadloom import limits
+from loadloom.operators.features import with_yearly_features_from
 from loadloom.operators.skew import sift, without_keys
 from loadloom.sources import meter_files
 from loadloom.sources.folders import Folder
 from loadloom.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, with_limits
 
+HOURS = 100_000
+
 
 def made_up_archive(spark):
     # Made up for the test, with deliberately odd line ends.
@@ -37,3 +41,37 @@ def test_sifting_sets_most_rows_aside_and_loses_no_match(spark, bitmap_rows, mos
     with with_limits(spark, {limits.BROADCAST_ROWS: bitmap_rows}):
         assert 99 <= sift(rows, unwanted, ["key"])[0].count() <= most_suspects
         assert_same_rows(without_keys(rows, unwanted, ["key"]), rows.where("id % 100 != 0 or id = 0"))
+
+
+@contextmanager
+def shuffling_under(spark, most_bytes):
+    def written():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = written()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with with_limits(spark, {limits.BROADCAST_ROWS: 50}):
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert 0 < written() - before < most_bytes
+
+
+@pytest.fixture
+def long_history(spark):
+    return spark.range(HOURS).selectExpr(
+        "id as reading_id",
+        f"id div {HOURS} as zone_id",
+        "timestamp_ntz'2005-01-01 00:00:00' + make_dt_interval(0, int(id)) as ts",
+        "double(20000 + id) as mw",
+    )
+
+
+def test_looking_up_lags_leaves_the_other_days_of_the_history_unshuffled(spark, long_history):
+    points = long_history.where(f"reading_id >= {HOURS - 480}")
+    with shuffling_under(spark, 3 * HOURS):
+        found = with_yearly_features_from(points, long_history).collect()
+    assert [(row.mw - row.lag1, row.mw - row.lag3) for row in found] == [(8736, 3 * 8736)] * 480
