@@ -11,7 +11,7 @@ from loadloom.operators.skew import sift, without_keys
 from loadloom.sources import meter_files
 from loadloom.sources.folders import Folder
 from loadloom.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, with_limits
+from tests.support import assert_same_rows, plan_of, with_limits
 
 HOURS = 100_000
 
@@ -75,3 +75,8 @@ def test_looking_up_lags_leaves_the_other_days_of_the_history_unshuffled(spark,
     with shuffling_under(spark, 3 * HOURS):
         found = with_yearly_features_from(points, long_history).collect()
     assert [(row.mw - row.lag1, row.mw - row.lag3) for row in found] == [(8736, 3 * 8736)] * 480
+
+
+def test_numbered_lines_are_read_again_without_joining_them_again(spark, folder):
+    identify = meter_files.restore_files(made_up_archive(spark), folder / "landing")
+    assert "Join" not in plan_of(meter_files.number_lines(meter_files.read_lines(folder / "landing"), identify))
