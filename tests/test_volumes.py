@@ -3,11 +3,13 @@
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from loadloom import limits
 from loadloom.operators.features import with_yearly_features_from
 from loadloom.operators.skew import sift, without_keys
+from loadloom.plans.features import publish_rolling_features
 from loadloom.sources import meter_files
 from loadloom.sources.folders import Folder
 from loadloom.sources.tables import SCHEMAS
@@ -80,3 +82,9 @@ def test_looking_up_lags_leaves_the_other_days_of_the_history_unshuffled(spark,
 def test_numbered_lines_are_read_again_without_joining_them_again(spark, folder):
     identify = meter_files.restore_files(made_up_archive(spark), folder / "landing")
     assert "Join" not in plan_of(meter_files.number_lines(meter_files.read_lines(folder / "landing"), identify))
+
+
+def test_feature_tables_are_stored_tightly(long_history, folder):
+    publish_rolling_features(long_history.where("reading_id % 100 = 0"), folder.path)
+    footers = map(pq.read_metadata, Path(folder.path).rglob("part-*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
