@@ -1,17 +1,33 @@
 """How closely a series follows itself over the past week and around one year back."""
 
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.functions import moments
 from loadloom.functions.clock import hour_number, hour_start
 from loadloom.operators.cleaning import latest_per_instant
 from loadloom.operators.skew import at_full_width
 from loadloom.series import LOAD, Series
 
+# The code that runs inside tasks travels with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _WEEK_HOURS = 168
 # Every hour of the past week, and the whole days from 51 to 53 weeks back.
 LAG_HOURS = (*range(1, _WEEK_HOURS + 1), *range(51 * _WEEK_HOURS, 53 * _WEEK_HOURS + 1, 24))
 
+_WEEKS_AT_ONCE = 128
+_SUMMARY_NAMES = ["n", "total", "m2", "low", "high"]
+_SUMMARY = "struct<n: long, total: double, m2: double, low: double, high: double>"
+_PAIR_SUMS = f"lag_hours int, products double, earlier {_SUMMARY}, later {_SUMMARY}"
+
 
 def autocorrelation(history: DataFrame, lag_hours: tuple[int, ...] = LAG_HOURS, series: Series = LOAD) -> DataFrame:
     """Per series and ``lag_hours``: the ``n_pairs`` of instants exactly so far apart, and their ``correlation``.
@@ -20,36 +36,83 @@ def autocorrelation(history: DataFrame, lag_hours: tuple[int, ...] = LAG_HOURS,
 
     Instants whole hours apart share their place in the hour. Those of one place are packed into one row per week,
     and each week is sent to the few later weeks that look back to it. The pairs are then formed and summed up within
-    a task, so the shuffles do not grow with the number of lags.
+    a task, as arrays, so the shuffles do not grow with the number of lags.
     """
     weeks_back = sorted({0, *(back for lag in lag_hours for back in (lag // _WEEK_HOURS, -(-lag // _WEEK_HOURS)))})
     hour, week = hour_number(series.time), [*series.keys, "_place", "_week"]
     placed = latest_per_instant(history, series).withColumns(
         {"_place": F.col(series.time) - hour_start(hour), "_week": F.floor(hour / _WEEK_HOURS)}
     )
-    entry = F.struct(F.pmod(hour, F.lit(_WEEK_HOURS)).cast("int"), series.value)
-    sent = placed.groupBy(*week).agg(F.map_from_entries(F.collect_list(entry)).alias("hours"))
+    slot = F.pmod(hour, F.lit(_WEEK_HOURS)).cast("short")
+    entry = F.struct(slot.alias("slot"), F.col(series.value).cast("double").alias("value"))
+    sent = placed.groupBy(*week).agg(F.collect_list(entry).alias("hours")).select(*week, "hours.slot", "hours.value")
     sent = sent.withColumn("back", F.explode(F.lit(weeks_back))).withColumn("_week", F.col("_week") + F.col("back"))
     gathered = at_full_width(sent, week).groupBy(*week)
-    gathered = gathered.agg(F.map_from_entries(F.collect_list(F.struct("back", "hours"))).alias("weeks"))
-
-    # The gathered weeks as one array, oldest first, in which a lag is a fixed distance.
-    slots = F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))
-    weeks = F.array(*(F.col("weeks")[back] for back in reversed(weeks_back)))
-    known = F.flatten(F.transform(weeks, lambda hours: F.transform(slots, lambda slot: hours[slot])))
-    skipped = {back: (back - position) * _WEEK_HOURS for position, back in enumerate(weeks_back)}
-    distances = (f"({lag}, {lag - skipped[lag // _WEEK_HOURS]})" for lag in lag_hours)
-    earlier_slot = (len(weeks_back) - 1) * _WEEK_HOURS + F.col("slot") - F.col("distance")
-    pairs = (
-        gathered.where(F.map_contains_key("weeks", 0))
-        .select(*series.keys, known.alias("known"))
-        .select("*", F.posexplode_outer(F.slice("known", -_WEEK_HOURS, _WEEK_HOURS)).alias("slot", "later"))
-        .where(F.col("later").isNotNull())
-        .select("*", F.inline(F.expr(f"array({', '.join(distances)})")).alias("lag_hours", "distance"))
-        .withColumn("earlier", F.get("known", earlier_slot))
-        .withColumn("later", F.when(F.col("earlier").isNotNull(), F.col("later")))
+    gathered = gathered.agg(F.collect_list(F.struct("back", "slot", "value")).alias("weeks"))
+    gathered = gathered.where(F.array_contains("weeks.back", 0)).select(*series.keys, "weeks")
+
+    schema = f"{gathered.drop('weeks').schema.toNullable().toDDL()}, {_PAIR_SUMS}"
+    parts = gathered.mapInArrow(partial(_sum_pairs, list(series.keys), lag_hours, weeks_back), schema)
+    later_mean = moments.mean("later")
+    # As in `moments.pool`: the products within the parts, and those between them.
+    between = F.regr_sxy("earlier.total", later_mean)
+    between -= F.sum("earlier.total") / F.sum("earlier.n") * F.regr_sxy("earlier.n", later_mean)
+    pooled = parts.groupBy(*series.keys, "lag_hours").agg(
+        *(moments.pool(side).alias(side) for side in ("earlier", "later")), (F.sum("products") + between).alias("sxy")
     )
-    both_vary = (F.min("earlier") < F.max("earlier")) & (F.min("later") < F.max("later"))
-    pearson = F.try_divide(F.covar_pop("earlier", "later"), F.stddev_pop("earlier") * F.stddev_pop("later"))
-    figures = F.count("earlier").alias("n_pairs"), F.when(both_vary, pearson).alias("correlation")
-    return pairs.groupBy(*series.keys, "lag_hours").agg(*figures)
+    both_vary = (F.col("earlier.low") < F.col("earlier.high")) & (F.col("later.low") < F.col("later.high"))
+    pearson = F.try_divide("sxy", F.sqrt("earlier.m2") * F.sqrt("later.m2"))
+    n_pairs = F.coalesce("earlier.n", F.lit(0)).alias("n_pairs")
+    return pooled.select(*series.keys, "lag_hours", n_pairs, F.when(both_vary, pearson).alias("correlation"))
+
+
+def _sum_pairs(
+    keys: list[str], lag_hours: Sequence[int], weeks_back: list[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn gathered weeks into ``_PAIR_SUMS``: a row per lag for each run of weeks of one series."""
+    for rows in (batch.slice(at, _WEEKS_AT_ONCE) for batch in batches for at in range(0, len(batch), _WEEKS_AT_ONCE)):
+        is_first = np.arange(len(rows)) == 0
+        for key in keys:
+            is_first[1:] |= np.diff(rows[key].dictionary_encode("encode").indices.to_numpy()) != 0
+        named = rows.select(keys).filter(pa.array(is_first))
+        values, is_known = _timelines(rows["weeks"], weeks_back)
+        row, slot = np.nonzero(is_known[:, -1])
+        later, firsts = (row + 1) * values[0].size - _WEEK_HOURS + slot, row.searchsorted(np.flatnonzero(is_first))
+        found = []
+        for lag in lag_hours:
+            distance = weeks_back.index(lag // _WEEK_HOURS) * _WEEK_HOURS + lag % _WEEK_HOURS
+            paired = np.flatnonzero(is_known.take(later - distance))
+            places, counts = later.take(paired), np.diff(paired.searchsorted(firsts), append=len(paired))
+            found.append(_summaries(values.take(places - distance), values.take(places), counts))
+        counts, products, *sides = np.concatenate(found, axis=1)
+        fields = ([counts.astype(np.int64), *side] for side in (sides[:4], sides[4:]))
+        summaries = (pa.StructArray.from_arrays(side, _SUMMARY_NAMES, mask=pa.array(counts == 0)) for side in fields)
+        lags = np.repeat(np.array(lag_hours, np.int32), len(named))
+        columns = [*named.take(np.arange(len(lags)) % len(named)).columns, lags, products, *summaries]
+        yield pa.record_batch(columns, names=[*keys, "lag_hours", "products", "earlier", "later"])
+
+
+def _timelines(weeks: pa.ListArray, weeks_back: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The values by row, week and hour, and which are known. The oldest week is first, so a lag is a fixed distance."""
+    gathered = weeks.flatten()
+    slots, found = gathered.field("slot"), gathered.field("value").flatten()
+    row = np.repeat(np.arange(len(weeks)), weeks.value_lengths().to_numpy())
+    week = (row + 1) * len(weeks_back) - 1 - np.searchsorted(weeks_back, gathered.field("back").to_numpy())
+    places = np.repeat(week * _WEEK_HOURS, slots.value_lengths().to_numpy()) + slots.flatten().to_numpy()
+    values, is_known = (np.zeros((len(weeks), len(weeks_back), _WEEK_HOURS), kind) for kind in (float, bool))
+    values.put(places, found.to_numpy(zero_copy_only=False))
+    is_known.put(places, found.is_valid().to_numpy(zero_copy_only=False))
+    return values, is_known
+
+
+def _summaries(earlier: np.ndarray, later: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Per run of ``counts`` pairs: the count, the products around the means, and each side's total, m2, low, high."""
+    sizes, figures, apart = counts[counts > 0], [], []
+    firsts = sizes.cumsum() - sizes
+    for values in (earlier, later):
+        total, low, high = (fold.reduceat(values, firsts) for fold in (np.add, np.minimum, np.maximum))
+        apart.append(values - (total / sizes).repeat(sizes))
+        figures += [total, np.add.reduceat(apart[-1] ** 2, firsts), low, high]
+    summaries = np.zeros((len(figures) + 2, len(counts)))
+    summaries[:, counts > 0] = [sizes, np.add.reduceat(apart[0] * apart[1], firsts), *figures]
+    return summaries

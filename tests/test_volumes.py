@@ -3,10 +3,13 @@
 from contextlib import contextmanager
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loadloom import limits
+from loadloom.operators.autocorrelation import autocorrelation
 from loadloom.operators.features import with_yearly_features_from
 from loadloom.operators.skew import sift, without_keys
 from loadloom.plans.features import publish_rolling_features
@@ -88,3 +91,16 @@ def test_feature_tables_are_stored_tightly(long_history, folder):
     publish_rolling_features(long_history.where("reading_id % 100 = 0"), folder.path)
     footers = map(pq.read_metadata, Path(folder.path).rglob("part-*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_autocorrelation_makes_no_row_per_pair(long_history):
+    gappy = long_history.where("reading_id % 11 > 0").withColumn("mw", F.expr("1e6 + reading_id % 1009"))
+    found = autocorrelation(gappy, (1, 168, 8736, 2 * HOURS))
+    assert plan_of(found).count("Generate") == 1
+    *paired, unpaired = found.orderBy("lag_hours").collect()
+    assert (len(paired), unpaired.n_pairs, unpaired.correlation) == (3, 0, None)
+    for row in paired:
+        later = np.arange(row.lag_hours, HOURS)
+        later = later[(later % 11 > 0) & ((later - row.lag_hours) % 11 > 0)]
+        expected = np.corrcoef(later % 1009, (later - row.lag_hours) % 1009)[0, 1]
+        assert (row.n_pairs, row.correlation) == (len(later), pytest.approx(expected, rel=1e-9))
