@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadloom.defaults import OUTLIER_FLOOR_MW, YEARLY_LAGS
 from loadloom.operators.cleaning import is_clean, latest_per_instant
 from loadloom.operators.lags import cycle_and_phase, with_seasonal_lags
+from loadloom.operators.skew import sift
 from loadloom.series import LOAD, Series
 from loadloom.sources.scratch import checkpoint
 
@@ -17,7 +18,8 @@ _ONE_ROW_PER_INSTANT = Series(arrival=("ts",))
 
 def lag_table(history: DataFrame) -> DataFrame:
     """One row per instant of a clean history: ``zone_id, ts, mw, lag1, lag2, lag3``."""
-    return with_seasonal_lags(latest_per_instant(history), has_repeats=False).select(*LOAD.instant, *LAG_VALUES)
+    instants = latest_per_instant(history).select(*LOAD.instant, "mw")
+    return with_seasonal_lags(instants, _ONE_ROW_PER_INSTANT, has_repeats=False)
 
 
 def lag_changes(stored: DataFrame, revisions: DataFrame, floor: float = OUTLIER_FLOOR_MW) -> DataFrame:
@@ -32,7 +34,8 @@ def lag_changes(stored: DataFrame, revisions: DataFrame, floor: float = OUTLIER_
 
     _, phase = cycle_and_phase("ts")
     reached = verdicts.select("zone_id", phase.alias("phase"))
-    affected = stored.withColumn("phase", phase).join(reached, ["zone_id", "phase"], "left_semi")
+    suspects, _ = sift(stored.withColumn("phase", phase), reached, reached.columns)
+    affected = suspects.join(reached, reached.columns, "left_semi")
     before = affected.select(*LOAD.instant, F.struct(*LAG_VALUES).alias("old"))
 
     old, new = F.col("old"), F.col("new")

@@ -16,6 +16,7 @@ from loadloom.plans.features import publish_rolling_features
 from loadloom.sources import meter_files
 from loadloom.sources.folders import Folder
 from loadloom.sources.tables import SCHEMAS
+from loadloom.stores import LagStore
 from tests.support import assert_same_rows, plan_of, with_limits
 
 HOURS = 100_000
@@ -104,3 +105,16 @@ def test_autocorrelation_makes_no_row_per_pair(long_history):
         later = later[(later % 11 > 0) & ((later - row.lag_hours) % 11 > 0)]
         expected = np.corrcoef(later % 1009, (later - row.lag_hours) % 1009)[0, 1]
         assert (row.n_pairs, row.correlation) == (len(later), pytest.approx(expected, rel=1e-9))
+
+
+@pytest.fixture
+def few_revisions(long_history):
+    revised = long_history.where("reading_id < 20")
+    return revised.selectExpr("reading_id as revision_id", "zone_id", "ts", "mw + 1 as mw", "false as withdrawn")
+
+
+def test_refreshing_lags_shuffles_only_the_rows_in_reach(spark, folder, long_history, few_revisions):
+    store = LagStore(folder)
+    store.start_from(long_history)
+    with shuffling_under(spark, 2 * HOURS):
+        assert store.refresh(few_revisions, "monday").count() == 4 * 20
