@@ -16,7 +16,7 @@ from loadloom.plans.features import publish_rolling_features
 from loadloom.sources import meter_files
 from loadloom.sources.folders import Folder
 from loadloom.sources.tables import SCHEMAS
-from loadloom.stores import LagStore
+from loadloom.stores import LagStore, RevisedHistory
 from tests.support import assert_same_rows, plan_of, with_limits
 
 HOURS = 100_000
@@ -118,3 +118,11 @@ def test_refreshing_lags_shuffles_only_the_rows_in_reach(spark, folder, long_his
     store.start_from(long_history)
     with shuffling_under(spark, 2 * HOURS):
         assert store.refresh(few_revisions, "monday").count() == 4 * 20
+
+
+def test_reading_a_revised_history_leaves_untouched_rows_unshuffled(spark, folder, long_history, few_revisions):
+    history = RevisedHistory(folder)
+    history.start_from(long_history)
+    history.merge(few_revisions, "monday")
+    with shuffling_under(spark, 2 * HOURS):
+        assert dict(history.with_origin().groupBy("origin").count().collect()) == {"kept": HOURS - 20, "updated": 20}
