@@ -333,3 +333,17 @@ def test_a_job_over_many_blocks_returns_one_histogram_per_node(spark, training,
     with with_limits(spark, {limits.FIT_TASK_BYTES: 4000}):
         fit(replace(training, sizes=training.sizes.where("model = 'x'")), replace(SMALL, max_trees=1))
     assert [sum(np.ndim(share[0, 0][0]) == 2 for share in job) for job in collected_shares] == [1] * 5
+
+
+def test_more_blocks_than_cores_are_measured_in_one_wave_of_tasks(spark, training, models, monkeypatch):
+    added_up, widths = sharded._added_up, []
+
+    def count_and_add_up(shares, n_sums):
+        widths.append(shares.getNumPartitions())
+        return added_up(shares, n_sums)
+
+    monkeypatch.setattr(sharded, "_added_up", count_and_add_up)
+    with with_limits(spark, {limits.FIT_TASK_BYTES: 1000}):
+        spread = fit(training, replace(SMALL, max_trees=2))
+    assert set(widths) == {spark.sparkContext.defaultParallelism}
+    assert trees_of(spread, model="x") == trees_of(models, model="x")[:2]
