@@ -347,3 +347,10 @@ def test_more_blocks_than_cores_are_measured_in_one_wave_of_tasks(spark, trainin
         spread = fit(training, replace(SMALL, max_trees=2))
     assert set(widths) == {spark.sparkContext.defaultParallelism}
     assert trees_of(spread, model="x") == trees_of(models, model="x")[:2]
+
+
+def test_the_jobs_of_a_sharded_fit_do_not_carry_the_query_that_made_the_blocks(training, monkeypatch):
+    lineages, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda shares: lineages.append(shares.toDebugString()) or collect(shares))
+    fit(replace(training, sizes=training.sizes.where("model = 'x'")), replace(SMALL, max_trees=1), 20)
+    assert [b"javaToPython" in lineage for lineage in lineages] == [True, False, False, False, False]
