@@ -2,6 +2,7 @@
 
 import logging
 import random
+import tracemalloc
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from loadloom import limits
 from loadloom.boosting import Settings, analysis, error_curve, fit, fit_candidates, predict, prepare, sharded
 from loadloom.boosting.batches import pack_parcels, unpack_parcels
-from loadloom.boosting.growth import boost, run_together
+from loadloom.boosting.growth import _best_splits, boost, run_together
 from loadloom.boosting.histograms import Bins, Block, Question, Request, Totals
 from loadloom.boosting.thresholds import _thinned, _thresholds, cuts_in_task
 from loadloom.operators.features import CALENDAR_FEATURES, with_calendar
@@ -354,3 +355,17 @@ def test_the_jobs_of_a_sharded_fit_do_not_carry_the_query_that_made_the_blocks(t
     monkeypatch.setattr(RDD, "collect", lambda shares: lineages.append(shares.toDebugString()) or collect(shares))
     fit(replace(training, sizes=training.sizes.where("model = 'x'")), replace(SMALL, max_trees=1), 20)
     assert [b"javaToPython" in lineage for lineage in lineages] == [True, False, False, False, False]
+
+
+def test_missing_values_in_one_node_do_not_double_the_search_in_all_others():
+    bins = Bins(["x"], [{"feature": 0, "threshold": float(value)} for value in range(5000)])
+    histograms = np.tile(np.r_[0, np.full(2000, 3 + 1j), np.full(3001, -2 + 1j)], (32, 1))
+    histograms[0, 0], histograms[1, 0] = 30 + 10j, -20 + 10j
+    tracemalloc.start()
+    try:
+        questions = [question for _, question, _ in _best_splits(histograms, bins, 1.0)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert questions == [Question(0, 2000, True), *[Question(0, 2000, False)] * 31]
+    assert peak < 5 * histograms.nbytes
