@@ -46,6 +46,11 @@ def hour_number(time: Column | str) -> Column:
     return day_number(time) * 24 + F.hour(time)
 
 
+def microsecond_number(time: Column | str) -> Column:
+    """Microseconds since 1970, negative before."""
+    return (seconds_between(at(_EPOCH), time) * 10**6).cast("long")
+
+
 def hour_start(number: Column | str) -> Column:
     """The beginning of the hour with this :func:`hour_number`."""
     return at(_EPOCH) + duration(HOUR) * column(number)

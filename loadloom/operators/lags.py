@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.defaults import YEAR, YEARLY_LAGS
-from loadloom.functions.clock import DAY, day_number, duration, months
+from loadloom.functions.clock import DAY, day_number, duration, microsecond_number, months
 from loadloom.operators.cleaning import latest_per_instant
 from loadloom.operators.skew import by_group_size, join_lookup, join_summary
 from loadloom.series import LOAD, Series
 
+# The microseconds of a year fit into this many bits.
+_PHASE_BITS = 45
+
 
 def with_lags(rows: DataFrame, history: DataFrame, offsets: Mapping[str, Column], series: Series = LOAD) -> DataFrame:
     """Add, for each ``{name: interval}``, the value of ``history`` that long before the row. One join per lag."""
@@ -65,10 +68,13 @@ def with_seasonal_lags(
     spreads even the largest series over all tasks. Rows without a value get lags but never serve as one.
     Only a heavily repeated instant can crowd a phase; ``has_repeats=False`` skips the search for one,
     and ``sized_by`` names a cheaper table in which to search.
+
+    Within a partition the rows of a series stay together, so later steps can handle them in runs.
     """
     cycle, phase = cycle_and_phase(series.time, period)
-    # Spark sorts on a prefix of the first key, so the most varied one leads.
     keys = ["_phase", *series.keys]
+    # Spark sorts on a prefix of the first key, so one number tells both the series and their phases apart.
+    phase = F.shiftleft(F.xxhash64(*series.keys), _PHASE_BITS).bitwiseXOR(microsecond_number(phase))
     can_serve = F.col(series.value).isNotNull() & F.col(series.time).isNotNull()
     latest = F.max_by(series.value, F.when(can_serve, series.recency))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadloom import limits
 from loadloom.operators.autocorrelation import autocorrelation
 from loadloom.operators.features import with_yearly_features_from
+from loadloom.operators.lags import with_seasonal_lags
 from loadloom.operators.skew import sift, without_keys
 from loadloom.plans.features import publish_rolling_features
 from loadloom.sources import meter_files
@@ -126,3 +127,11 @@ def test_reading_a_revised_history_leaves_untouched_rows_unshuffled(spark, folde
     history.merge(few_revisions, "monday")
     with shuffling_under(spark, 2 * HOURS):
         assert dict(history.with_origin().groupBy("origin").count().collect()) == {"kept": HOURS - 20, "updated": 20}
+
+
+def test_seasonal_lags_leave_the_rows_of_a_zone_together_in_each_partition(long_history):
+    many_zones = long_history.withColumn("zone_id", F.col("reading_id") % 48)
+    lagged = with_seasonal_lags(many_zones).select("zone_id", "mw", "lag1", F.spark_partition_id().alias("part"))
+    lagged = lagged.toPandas()
+    assert np.count_nonzero(np.diff(lagged["zone_id"])) < 48 * lagged["part"].nunique()
+    assert (lagged["mw"] - lagged["lag1"]).dropna().tolist() == [8736] * (HOURS - 8736)
