@@ -1,5 +1,6 @@
 """How many files and bytes the jobs write and shuffle, and that saving them changes no row."""
 
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadloom import limits
+from loadloom.boosting.breakdown import explain
 from loadloom.operators.autocorrelation import autocorrelation
 from loadloom.operators.features import with_yearly_features_from
 from loadloom.operators.lags import with_seasonal_lags
@@ -18,6 +20,7 @@ from loadloom.sources import meter_files
 from loadloom.sources.folders import Folder
 from loadloom.sources.tables import SCHEMAS
 from loadloom.stores import LagStore, RevisedHistory
+from tests.made_up import leaf, split
 from tests.support import assert_same_rows, plan_of, with_limits
 
 HOURS = 100_000
@@ -135,3 +138,13 @@ def test_seasonal_lags_leave_the_rows_of_a_zone_together_in_each_partition(long_
     lagged = lagged.toPandas()
     assert np.count_nonzero(np.diff(lagged["zone_id"])) < 48 * lagged["part"].nunique()
     assert (lagged["mw"] - lagged["lag1"]).dropna().tolist() == [8736] * (HOURS - 8736)
+
+
+def test_explaining_shuffles_the_rows_once_for_both_passes(spark, long_history):
+    stumps = [(tree, 0, [split("mw", 20_000.0 + tree * HOURS / 10, 1, 2), leaf(0), leaf(10)]) for tree in range(10)]
+    rows, trees = long_history.select("zone_id", "mw"), spark.createDataFrame(stumps, SCHEMAS["saved_trees"])
+    explained = explain(rows, trees, ["zone_id"], ["mw"])
+    _, load, prediction, base, credit = np.array(explained.collect()).T
+    assert re.search(r"ReusedExchange \[zone_id#\w+, mw#", plan_of(explained))
+    assert len(load) == HOURS and np.array_equal(prediction, 10.5 + (load - 20_000) // (HOURS / 10) * 10)
+    np.testing.assert_allclose([base, prediction - credit], 55.5, rtol=1e-12)
