@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadloom.defaults import OUTLIER_FLOOR_MW
 from loadloom.functions.values import finite_or_null, is_finite
+from loadloom.operators.skew import aggregate_tiny_groups
 from loadloom.series import LOAD, Series
 
 
@@ -41,4 +42,4 @@ def below_floor(readings: DataFrame, floor: float = OUTLIER_FLOOR_MW, series: Se
 def latest_per_instant(readings: DataFrame, series: Series = LOAD, also: tuple[Column, ...] = ()) -> DataFrame:
     """One row per instant: the reading that arrived last, and ``also`` any aggregates over all of them."""
     winner = (F.max_by(name, series.recency).alias(name) for name in (*series.arrival, series.value))
-    return readings.groupBy(*series.instant).agg(*winner, *also)
+    return aggregate_tiny_groups(readings, series.instant, [*winner, *also])

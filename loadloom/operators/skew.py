@@ -4,6 +4,7 @@ Most groups are small and are best served by a plain window or join. The helpers
 and send only the crowded groups down a second plan that gives the same rows.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
@@ -18,6 +19,8 @@ Step = Callable[[DataFrame], DataFrame]
 _SIGHTINGS = 400
 # A compute-heavy co-group gets at most this many tasks per shuffle partition.
 _TASKS_PER_PARTITION = 16
+# A task that aggregates narrow rows may get this many times ``GROUP_ROWS``.
+_AGGREGATED_PER_TASK = 5
 # The 64-bit words in each row of a bitmap of keys.
 _BITMAP_WORDS = 4
 
@@ -29,6 +32,11 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     never more of them than shuffle partitions. The sizes are estimates: they pick a plan, and every row
     is processed under either one.
     """
+    return _census(rows, keys)[0]
+
+
+def _census(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
+    """The :func:`crowded_groups`, and the estimated number of rows, which is 0 unless they exceed ``GROUP_ROWS``."""
     spark = rows.sparkSession
     limit, partitions = GROUP_ROWS.of(spark), shuffle_partitions(spark)
     fraction = min(1.0, _SIGHTINGS / limit)
@@ -37,7 +45,7 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     # The first row is the total over all groups.
     largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"), "group").take(partitions + 1)
     crowded = [row["group"] for row in largest[1:] if row["count"] > largest[0]["count"] / partitions]
-    return group.isin(crowded) if crowded else None
+    return group.isin(crowded) if crowded else None, round(largest[0]["count"] / fraction) if largest else 0
 
 
 def by_group_size(
@@ -53,6 +61,23 @@ def by_group_size(
     return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
 
 
+def aggregate_tiny_groups(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """``groupBy(keys).agg(aggregates)`` for tables with nearly as many groups as rows.
+
+    Aggregating such rows ahead of the shuffle saves nothing, and spills once a scan's partition outgrows memory. So
+    they are shuffled as they are, into partitions of bounded size. Only crowded groups are reduced where they lie.
+    """
+    is_crowded, n_rows = _census(rows, keys)
+    if not n_rows:
+        return rows.groupBy(*keys).agg(*aggregates)
+    spark = rows.sparkSession
+    tasks = max(shuffle_partitions(spark), math.ceil(n_rows / (_AGGREGATED_PER_TASK * GROUP_ROWS.of(spark))))
+    if is_crowded is None:
+        return rows.repartition(tasks, *keys).groupBy(*keys).agg(*aggregates)
+    ordinary = rows.where(~is_crowded).repartition(tasks, *keys).groupBy(*keys).agg(*aggregates)
+    return ordinary.unionByName(rows.where(is_crowded).groupBy(*keys).agg(*aggregates))
+
+
 def _extend(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join, keeping the columns of ``rows`` in their places."""
     return rows.join(lookup, list(keys), how).select(*rows.columns, *lookup.drop(*keys).columns)

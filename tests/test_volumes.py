@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loadloom import limits
 from loadloom.boosting.breakdown import explain
 from loadloom.operators.autocorrelation import autocorrelation
+from loadloom.operators.cleaning import latest_per_instant
 from loadloom.operators.features import with_yearly_features_from
 from loadloom.operators.lags import with_seasonal_lags
 from loadloom.operators.skew import sift, without_keys
@@ -148,3 +149,12 @@ def test_explaining_shuffles_the_rows_once_for_both_passes(spark, long_history):
     assert re.search(r"ReusedExchange \[zone_id#\w+, mw#", plan_of(explained))
     assert len(load) == HOURS and np.array_equal(prediction, 10.5 + (load - 20_000) // (HOURS / 10) * 10)
     np.testing.assert_allclose([base, prediction - credit], 55.5, rtol=1e-12)
+
+
+@pytest.mark.parametrize("copies", [0, 50_000], ids=["no repeats", "one crowded instant"])
+def test_instants_are_reduced_in_partitions_of_bounded_size(spark, long_history, copies):
+    resent = spark.range(HOURS, HOURS + copies).selectExpr("id", "0L", "timestamp_ntz'2005-01-01'", "double(id)")
+    with with_limits(spark, {limits.GROUP_ROWS: 1000}):
+        latest = latest_per_instant(long_history.union(resent)).withColumn("part", F.spark_partition_id()).toPandas()
+    assert latest["part"].value_counts().max() < 6000
+    assert latest.sort_values("ts")["reading_id"].tolist() == [HOURS + copies - 1 if copies else 0, *range(1, HOURS)]
