@@ -11,7 +11,7 @@ from loadloom.functions.calendar import CALENDAR_PARTS, calendar_parts
 from loadloom.functions.clock import day_number
 from loadloom.operators.cleaning import latest_per_instant
 from loadloom.operators.grids import future_grid, series_extent
-from loadloom.operators.lags import with_seasonal_lags, with_seasonal_lags_from
+from loadloom.operators.lags import future_with_lags, with_seasonal_lags, with_seasonal_lags_from
 from loadloom.operators.rolling import with_rolling
 from loadloom.operators.skew import sift
 from loadloom.series import LOAD, Series
@@ -93,5 +93,4 @@ def history_and_future(history: DataFrame, horizon: timedelta = HORIZON, series:
 def future_rows(history: DataFrame, horizon: timedelta = HORIZON, series: Series = LOAD) -> DataFrame:
     """Only the hourly future, with ``step_no`` and yearly features."""
     check_horizon(horizon)
-    future = future_grid(series_extent(history, series), horizon, series=series)
-    return with_yearly_features_from(future, history, series)
+    return with_calendar(checkpoint(future_with_lags(history, horizon, series)), series)

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.defaults import YEAR, YEARLY_LAGS
-from loadloom.functions.clock import DAY, day_number, duration, microsecond_number, months
+from loadloom.functions.clock import DAY, HOUR, day_number, duration, microsecond_number, months
 from loadloom.operators.cleaning import latest_per_instant
-from loadloom.operators.skew import by_group_size, join_lookup, join_summary
+from loadloom.operators.grids import future_grid, series_extent
+from loadloom.operators.skew import at_full_width, by_group_size, join_lookup, join_summary
 from loadloom.series import LOAD, Series
+from loadloom.sources.scratch import checkpoint
 
 # The microseconds of a year fit into this many bits.
 _PHASE_BITS = 45
@@ -102,3 +104,34 @@ def with_seasonal_lags_from(points: DataFrame, history: DataFrame, series: Serie
     both = points.withColumn("_wanted", F.lit(True)).unionByName(known, allowMissingColumns=True)
     lagged = with_seasonal_lags(both, replace(series, value="_known", arrival=("_recency",)))
     return lagged.where("_wanted").select(*points.columns, *YEARLY_LAGS)
+
+
+def future_with_lags(history: DataFrame, horizon: timedelta, series: Series = LOAD) -> DataFrame:
+    """The hourly :func:`~loadloom.operators.grids.future_grid` of a history, with the yearly lags of every step.
+
+    A reading's distance from the end of its series tells which steps it is a lag of, so nothing has to be searched
+    or sorted, and readings that serve no step are never shuffled.
+    """
+    extent, time = checkpoint(series_extent(history, series)), F.col(series.time)
+    identity = F.struct(*series.keys).alias("_series")
+    ends = extent.select(identity, (F.col("last_ts") - duration(len(YEARLY_LAGS) * YEAR)).alias("_earliest"))
+    known = history.where(F.col(series.value).isNotNull()).select(*dict.fromkeys(series.columns))
+    known = by_group_size(known, series.instant, lambda part: part, lambda part: latest_per_instant(part, series))
+    known = known.select(identity, time, F.col(series.value).alias("_known"), series.recency.alias("_recency"))
+    known = join_summary(known, ends, ["_series"], n_rows=extent.count()).where(time >= F.col("_earliest"))
+
+    known = known.withColumn("_hours", F.floor((time - F.col("_earliest")).cast("long") / HOUR.seconds))
+    year, last_step, hours = YEAR // HOUR, horizon // HOUR, F.col("_hours")
+    # The oldest lags of the steps start at hour 0, and each newer lag a year later.
+    first, last = F.greatest(F.ceil((hours - last_step) / year), F.lit(0)), F.floor(hours / year)
+    serves = (first <= last) & (F.col("_earliest") + duration(HOUR) * hours == time)
+    lags = known.withColumn("_year", F.explode(F.when(serves, F.sequence(first, last))))
+    lags = lags.select("_series.*", (hours - F.col("_year") * year).alias("step_no"), "_year", "_known", "_recency")
+
+    both = future_grid(extent, horizon, series=series).unionByName(lags, allowMissingColumns=True)
+    latest = (
+        F.max_by("_known", F.when(F.col("_year") == len(YEARLY_LAGS) - back, F.col("_recency"))).alias(name)
+        for back, name in enumerate(YEARLY_LAGS, 1)
+    )
+    step = [*series.keys, "step_no"]
+    return at_full_width(both, step).groupBy(*step).agg(F.max(time).alias(series.time), *latest)

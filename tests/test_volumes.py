@@ -2,6 +2,7 @@
 
 import re
 from contextlib import contextmanager
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,8 @@ from loadloom.boosting.breakdown import explain
 from loadloom.operators.autocorrelation import autocorrelation
 from loadloom.operators.cleaning import latest_per_instant
 from loadloom.operators.features import with_yearly_features_from
-from loadloom.operators.lags import with_seasonal_lags
+from loadloom.operators.grids import future_grid, series_extent
+from loadloom.operators.lags import future_with_lags, with_seasonal_lags
 from loadloom.operators.skew import sift, without_keys
 from loadloom.plans.features import publish_rolling_features
 from loadloom.sources import meter_files
@@ -158,3 +160,18 @@ def test_instants_are_reduced_in_partitions_of_bounded_size(spark, long_history,
         latest = latest_per_instant(long_history.union(resent)).withColumn("part", F.spark_partition_id()).toPandas()
     assert latest["part"].value_counts().max() < 6000
     assert latest.sort_values("ts")["reading_id"].tolist() == [HOURS + copies - 1 if copies else 0, *range(1, HOURS)]
+
+
+@pytest.mark.parametrize("days", [0, 2, 364])
+def test_future_lags_need_no_sort_and_equal_those_that_are_looked_up(spark, long_history, days):
+    recent = long_history.where(f"reading_id > {HOURS - 30_000} and reading_id % 3 = 0")
+    off_the_hour = recent.withColumn("ts", F.expr("ts - interval '0.5' second")).withColumn("mw", F.lit(1.0))
+    resent = recent.where("mw % 2 = 1").selectExpr(f"reading_id + {HOURS}", "zone_id", "ts", "nullif(mw % 5, 0)")
+    crowd = spark.range(2 * HOURS, 2 * HOURS + 9000).crossJoin(recent.where(f"reading_id = {HOURS - 1 - 8736}"))
+    history = recent.union(off_the_hour).union(resent).union(crowd.selectExpr("id", "zone_id", "ts", "double(id)"))
+    history = history.union(off_the_hour.withColumn("zone_id", F.lit(None)))
+    with with_limits(spark, {limits.GROUP_ROWS: 1000}):
+        found = future_with_lags(history, timedelta(days))
+    assert "Sort" not in plan_of(found)
+    expected = with_yearly_features_from(future_grid(series_extent(history), timedelta(days)), history)
+    assert_same_rows(found, expected.select(*found.columns), tolerance=0)
