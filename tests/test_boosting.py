@@ -369,3 +369,23 @@ def test_missing_values_in_one_node_do_not_double_the_search_in_all_others():
         tracemalloc.stop()
     assert questions == [Question(0, 2000, True), *[Question(0, 2000, False)] * 31]
     assert peak < 5 * histograms.nbytes
+
+
+def test_a_large_model_is_sharded_only_if_its_bins_do_not_fit_a_task(spark, monkeypatch):
+    rows = spark.range(12_000).selectExpr(
+        "id",
+        "id % 2 as model",
+        "if(id % 13 = 0, null, sin(id)) as lag",
+        "if(model = 0, 0, cos(id * 7)) as second",
+        "if(model = 0, 0, cos(id * id)) as third",
+        "30000 + 900 * sin(id) + 99 * cos(id * 3) as mw",
+    )
+    features, config = ["lag", "second", "third"], Settings(3, 2, 0.1, start_at_mean=True)
+    training = prepare(rows, ["model"], features, "mw", F.col("id") >= 10_000, max_bins=32)
+    expected, measure, seen = fit(training, config), sharded.ShardedCells.measure, []
+    monkeypatch.setattr(sharded.ShardedCells, "measure", lambda own, runs: seen.append(len(runs)) or measure(own, runs))
+    with with_limits(spark, {limits.FIT_TASK_BYTES: 100_000}):
+        found = fit(training, config)
+    assert set(seen) == {1}
+    assert_same_rows(found.curve, expected.curve)
+    assert_same_rows(predict(rows, found.trees, ["model"]), predict(rows, expected.trees, ["model"]))

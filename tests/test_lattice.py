@@ -44,3 +44,11 @@ def test_dates_by_hours_grow_the_same_trees_as_a_matrix():
 def test_scattered_cells_and_those_that_share_their_bins_stay_a_block(features, max_bins):
     block, _ = calendar_block(features, max_bins)
     assert densest_form(block) is block
+
+
+def test_a_feature_without_values_does_not_make_a_matrix_of_one_column():
+    days, hour = np.divmod(np.arange(4000), 24.0)
+    columns = {"day": days, "hour": hour, "lag": np.sin(days * hour), "absent": hour * np.nan}
+    cells = pa.table(columns | {"_is_test": days < 0, "_n": np.ones(4000, int), "_mean": hour, "_m2": hour * 0})
+    block = Block.of(cells, Bins(list(columns), cuts_in_task(cells, list(columns), 366)))
+    assert densest_form(block) is block

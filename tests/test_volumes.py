@@ -1,6 +1,7 @@
 """How many files and bytes the jobs write and shuffle, and that saving them changes no row."""
 
 import re
+import threading
 from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
@@ -19,6 +20,7 @@ from loadloom.operators.grids import future_grid, series_extent
 from loadloom.operators.lags import future_with_lags, with_seasonal_lags
 from loadloom.operators.skew import sift, without_keys
 from loadloom.plans.features import publish_rolling_features
+from loadloom.plans.ingest import restored_archive
 from loadloom.sources import meter_files
 from loadloom.sources.folders import Folder
 from loadloom.sources.tables import SCHEMAS
@@ -95,6 +97,38 @@ def test_numbered_lines_are_read_again_without_joining_them_again(spark, folder)
     assert "Join" not in plan_of(meter_files.number_lines(meter_files.read_lines(folder / "landing"), identify))
 
 
+def test_many_short_files_are_read_by_few_tasks(spark, folder, monkeypatch):
+    # Made up for the test: every file names itself in its second line.
+    archive = spark.range(2000).selectExpr("id as file_id", "0L as zone_id", "concat('head\n', id) as content")
+    identify, store, widths = meter_files.restore_files(archive, folder / "landing"), meter_files.stored, []
+    monkeypatch.setattr(meter_files, "stored", lambda rows: widths.append(rows.rdd.getNumPartitions()) or store(rows))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    try:
+        lines = meter_files.number_lines(meter_files.read_lines(folder / "landing"), identify).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert max(widths) <= 4 * spark.sparkContext.defaultParallelism
+    assert sorted(lines) == [(file, n, 0, line) for file in range(2000) for n, line in ((1, "head"), (2, str(file)))]
+
+
+def test_restored_files_are_cleared_by_several_threads(spark, folder, monkeypatch):
+    (folder / "load_files.parquet").write(made_up_archive(spark))
+    discard, threads, joined = Folder.discard, set(), threading.Event()
+
+    def discard_in_company(own):
+        threads.add(threading.get_ident())
+        if len(threads) > 1:
+            joined.set()
+        joined.wait(5)
+        discard(own)
+
+    monkeypatch.setattr(Folder, "discard", discard_in_company)
+    with restored_archive(spark, folder.path) as (landing, _):
+        assert landing.exists()
+    assert joined.is_set() and not landing.exists()
+    assert folder.names() == ["load_files.parquet"]
+
+
 def test_feature_tables_are_stored_tightly(long_history, folder):
     publish_rolling_features(long_history.where("reading_id % 100 = 0"), folder.path)
     footers = map(pq.read_metadata, Path(folder.path).rglob("part-*.parquet"))
